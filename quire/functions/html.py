@@ -1,0 +1,105 @@
+"""Regex-based element selection over raw HTML strings.
+
+Spark has no HTML parser (its ``xpath`` needs well-formed XML and fails on
+real pages), so a selector is expressed as one regular expression that cuts
+out the scope element and captures inside it.  Class names are matched as
+whitespace-separated tokens and either quote style is accepted.  Scopes
+end at the scope element's first closing tag (or the end of a cut-off
+page), which is exact for the flat markup these pages use.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quire.functions.text import decode_entities, ustrip
+
+
+def has_class(token: str) -> str:
+    """Lookahead: the tag has ``token`` among its class names."""
+    t = re.escape(token)
+    return (
+        r"""(?=[^>]*\sclass\s*=\s*(?:"(?:[^"]*\s)?"""
+        + t
+        + r"""(?:\s[^"]*)?"|'(?:[^']*\s)?"""
+        + t
+        + r"""(?:\s[^']*)?'))"""
+    )
+
+
+def has_id(value: str) -> str:
+    """Lookahead: the tag's id attribute is ``value``."""
+    v = re.escape(value)
+    return r"""(?=[^>]*\sid\s*=\s*(?:"\s*""" + v + r"""\s*"|'\s*""" + v + r"""\s*'))"""
+
+
+def has_attr_containing(attr: str, needle: str) -> str:
+    """Lookahead: the tag has attribute ``attr`` whose value contains ``needle``."""
+    n = re.escape(needle)
+    return r"""(?=[^>]*\s""" + attr + r"""\s*=\s*(?:"[^"]*""" + n + r"""[^"]*"|'[^']*""" + n + r"""[^']*'))"""
+
+
+def open_tag(name: str, *conditions: str) -> str:
+    """Opening tag ``<name ...>`` (name case-insensitive) meeting every condition."""
+    return r"<(?i:" + name + r")(?=[\s>/])" + "".join(conditions) + r"[^>]*>"
+
+
+def within(name: str) -> str:
+    """Lazy run of characters that does not leave the current ``name`` element."""
+    return r"(?:(?!</(?i:" + name + r")\s*>).)*?"
+
+
+def element_body(name: str, *conditions: str) -> str:
+    """Group 1: content of a matching element up to its first closing tag or the end."""
+    return r"(?s)" + open_tag(name, *conditions) + r"(.*?)(?:</(?i:" + name + r")\s*>|$)"
+
+
+# An <a> start tag up to and including its href attribute value.
+ANCHOR_HREF = r"""(?is)<a(?=\s)(?:[^>]*?\s)?href\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)"""
+
+_HREF_VALUE = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))$"""
+
+
+def attribute_value(tag_text: Column, pattern: str = _HREF_VALUE) -> Column:
+    """Value of the attribute matched at the end of ``tag_text``, without quotes."""
+    return F.concat(
+        F.regexp_extract(tag_text, pattern, 1),
+        F.regexp_extract(tag_text, pattern, 2),
+        F.regexp_extract(tag_text, pattern, 3),
+    )
+
+
+def clean_href(raw: Column) -> Column:
+    return ustrip(decode_entities(raw))
+
+
+def anchor_hrefs(fragment: Column) -> Column:
+    """Hrefs of every ``<a href>`` in document order, entities decoded, white space stripped."""
+    tags = F.regexp_extract_all(fragment, F.lit(ANCHOR_HREF), F.lit(0))
+    return F.transform(tags, lambda t: clean_href(attribute_value(t)))
+
+
+def first_href(fragment: Column) -> Column:
+    """Href of the first ``<a href>`` in a fragment, cleaned; NULL when there is none."""
+    tag = F.get(F.regexp_extract_all(fragment, F.lit(ANCHOR_HREF), F.lit(0)), 0)
+    return F.when(tag.isNotNull(), clean_href(attribute_value(tag)))
+
+
+def base_href(html: Column) -> Column:
+    """Href of the page's first ``<base href>`` element, or NULL."""
+    pattern = r"""(?is)<base(?=\s)(?:[^>]*?\s)?href\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)"""
+    tag = F.get(F.regexp_extract_all(html, F.lit(pattern), F.lit(0)), 0)
+    return F.when(tag.isNotNull(), clean_href(attribute_value(tag)))
+
+
+def scope(html: Column, pattern: str) -> Column:
+    """Group 1 of the first match of ``pattern``, NULL when it does not occur."""
+    return F.get(F.regexp_extract_all(html, F.lit(pattern), F.lit(1)), 0)
+
+
+def scopes(html: Column, pattern: str) -> Column:
+    """Group 1 of every match of ``pattern``, in document order."""
+    return F.regexp_extract_all(html, F.lit(pattern), F.lit(1))
