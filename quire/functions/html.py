@@ -48,8 +48,13 @@ def open_tag(name: str, *conditions: str) -> str:
 
 
 def within(name: str) -> str:
-    """Lazy run of characters that does not leave the current ``name`` element."""
-    return r"(?:(?!</(?i:" + name + r")\s*>).)*?"
+    """Lazy run of characters that does not leave the current ``name`` element.
+
+    Written as an unrolled loop: runs without '<' are consumed at once and
+    the closing-tag test happens only at each '<'.  Must be followed by a
+    token that starts with '<'.
+    """
+    return r"[^<]*+(?:<(?!/(?i:" + name + r")\s*>)[^<]*+)*?"
 
 
 def element_body(name: str, *conditions: str) -> str:

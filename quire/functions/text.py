@@ -51,6 +51,14 @@ def first_group(col: Column, pattern: str, group: int = 1) -> Column:
     return F.get(F.regexp_extract_all(col, F.lit(pattern), F.lit(group)), 0)
 
 
+def first_match(col: Column, pattern: str, group: int = 1) -> Column:
+    """Group of the first match, '' when there is none (scans only up to the first match).
+
+    Use where an empty value and a missing one mean the same thing.
+    """
+    return F.regexp_extract(col, pattern, group)
+
+
 def _char_from_code_point(cp: Column) -> Column:
     """The one-character string for a Unicode code point, via UTF-16BE bytes."""
     bmp = F.decode(F.unhex(F.lpad(F.hex(cp), 4, "0")), "UTF-16BE")

@@ -159,3 +159,48 @@ def approx_distinct_requests(captures: DataFrame, exact_below: int = 10_000, rsd
         F.count_distinct("canonical_url").alias("distinct_requests")
     )
     return estimates.filter(~F.col("kind").isin(small)).unionByName(exact)
+
+
+# DuckDB SQL stating the same results over the raw tables (used as test oracles).
+COUNT_BOOKS_SQL = "SELECT count(*) AS total FROM books"
+
+TOP_RATED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rating_score DESC NULLS LAST, book_id) AS INTEGER) AS rank,
+       book_id, title, rating_score, rating_people
+FROM books ORDER BY rank LIMIT 5
+"""
+
+MOST_RECENT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY crawl_time DESC NULLS LAST, book_id) AS INTEGER) AS rank,
+       book_id, title, crawl_time
+FROM books ORDER BY rank LIMIT 5
+"""
+
+CATALOGUE_STATS_SQL = """
+SELECT 'total' AS section, 0 AS rank, count(*) AS total, NULL::VARCHAR AS book_id, NULL::VARCHAR AS title,
+       NULL::VARCHAR AS rating_score, NULL::BIGINT AS rating_people, NULL::VARCHAR AS crawl_time FROM books
+UNION ALL
+SELECT * FROM (SELECT 'top_rated', CAST(row_number() OVER (ORDER BY rating_score DESC NULLS LAST, book_id) AS INTEGER) AS r,
+       NULL::BIGINT, book_id, title, rating_score, rating_people, crawl_time FROM books QUALIFY r <= 5)
+UNION ALL
+SELECT * FROM (SELECT 'most_recent', CAST(row_number() OVER (ORDER BY crawl_time DESC NULLS LAST, book_id) AS INTEGER) AS r,
+       NULL::BIGINT, book_id, title, rating_score, rating_people, crawl_time FROM books QUALIFY r <= 5)
+"""
+
+SEARCH_SOL_SQL = """
+SELECT book_id, title, author, rating_score, rating_people, array_to_string(js_tags, ', ') AS tags
+FROM books WHERE regexp_matches(title, 'sol', 'i')
+"""
+
+ERROR_SUMMARY_SQL = """
+SELECT error_info, count(*) AS records,
+       count(*) FILTER (WHERE title IN ('请求失败', '解析出错')) AS damaged
+FROM books WHERE error_info IS NOT NULL GROUP BY error_info
+"""
+
+BOOKS_PER_TAG_SQL = """
+SELECT tag, count(DISTINCT book_id) AS books, count(*) AS occurrences
+FROM (SELECT book_id, unnest(js_tags) AS tag FROM books) WHERE tag IS NOT NULL GROUP BY tag
+"""
+
+SCAN_BOOKS_SQL = "SELECT * FROM books"

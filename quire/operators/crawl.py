@@ -48,20 +48,22 @@ def answers(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
 
 
 def edges(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
-    """Links of every decodable capture: (src_seq, via, canonical target, target kind, dedupe flag, next-link flag)."""
+    """Links of every decodable capture: (src_seq, via, canonical target, target kind, dedupe flag, next-link flag).
+
+    Each page is read both as an index page and as a list page in one pass,
+    since the request type comes from the link that reaches it.
+    """
     rows = routed_rows(captures, profile).filter(F.col("html").isNotNull())
     pages = L.with_page_base(rows.select("seq", "url", "html"))
-    tag = L.tag_links_of(pages).withColumn("via", F.lit("index")).withColumn("is_next", F.lit(False))
-    book = L.book_links_of(pages).withColumn("via", F.lit("list")).withColumn("is_next", F.lit(False))
-    nxt = L.next_links_of(pages).withColumn("via", F.lit("list")).withColumn("is_next", F.lit(True))
-    found = with_canonical(L.filter_onsite(tag.unionByName(book).unionByName(nxt), profile=profile), "url", "target")
+    found = L.filter_onsite(L.page_requests(pages, F.lit(True), F.lit(True)), profile=profile)
+    found = with_canonical(found, "url", "target")
     return found.select(
         "src_seq",
         "via",
         "target",
         F.col("kind").alias("target_kind"),
         F.col("dont_filter").alias("target_dont_filter"),
-        "is_next",
+        ((F.col("via") == "list") & (F.col("kind") == "list")).alias("is_next"),
     ).distinct()
 
 

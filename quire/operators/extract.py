@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.html import attribute_value, has_attr_containing, has_class, has_id, open_tag, within
-from quire.functions.text import WS, decode_entities, digits_to_ascii, first_group, parse_int, remove_spaces, strip_tags, ustrip
+from quire.functions.text import WS, decode_entities, digits_to_ascii, first_group, first_match, parse_int, remove_spaces, strip_tags, ustrip
 from quire.operators.triage import crawl_time_of, fallback_book_id, routed_rows
 from quire.profile import BOOK_SITE, SiteProfile
 
@@ -54,9 +54,9 @@ def book_ids(url: Column, profile: SiteProfile = BOOK_SITE) -> Column:
 
 
 def title_cover(html: Column, profile: SiteProfile = BOOK_SITE) -> list[Column]:
-    title = ustrip(decode_entities(first_group(html, _TITLE)))
-    cover_tag = first_group(html, _COVER, 0)
-    cover = F.when(cover_tag.isNotNull(), decode_entities(attribute_value(cover_tag, _SRC_VALUE)))
+    title = ustrip(decode_entities(first_match(html, _TITLE)))
+    cover_tag = first_match(html, _COVER, 0)
+    cover = F.when(cover_tag != "", decode_entities(attribute_value(cover_tag, _SRC_VALUE)))
     return [
         F.when(F.coalesce(title, F.lit("")) == "", F.lit(profile.unknown_title)).otherwise(title).alias("title"),
         F.coalesce(cover, F.lit("")).alias("cover_url"),
@@ -70,12 +70,12 @@ def ratings(html: Column) -> list[Column]:
     must then be an integer or both values reset to (NULL, 0); otherwise from
     the first digit run of the first span text in ``div.rating_sum``.
     """
-    score_text = ustrip(decode_entities(first_group(html, _SCORE)))
+    score_text = ustrip(decode_entities(first_match(html, _SCORE)))
     score = F.when(F.coalesce(score_text, F.lit("")) != "", score_text)
-    primary = first_group(html, _RATERS_SPAN)
+    primary = first_match(html, _RATERS_SPAN)
     has_primary = F.coalesce(primary, F.lit("")) != ""
     primary_value = parse_int(decode_entities(primary))
-    fallback_text = digits_to_ascii(ustrip(decode_entities(first_group(html, _RATING_SUM_TEXT))))
+    fallback_text = digits_to_ascii(ustrip(decode_entities(first_match(html, _RATING_SUM_TEXT))))
     fallback = F.coalesce(F.regexp_extract(fallback_text, r"([0-9]+)", 1).try_cast("long"), F.lit(0))
     broken = has_primary & primary_value.isNull()
     return [
@@ -90,12 +90,12 @@ def ratings(html: Column) -> list[Column]:
 
 def info_scope(html: Column) -> Column:
     """HTML of the ``#info`` element as served, with '&nbsp;' read as U+00A0."""
-    return F.replace(first_group(html, _INFO), F.lit("&nbsp;"), F.lit("\u00a0"))
+    return F.replace(first_match(html, _INFO), F.lit("&nbsp;"), F.lit("\u00a0"))
 
 
 def labelled(info: Column, label: str, stop: str = "<br") -> Column:
     """Shortest text after '<label>:</span>' up to ``stop``, stripped; NULL when the label is missing."""
-    return ustrip(first_group(info, r"(?s)" + re.escape(label) + r":</span>(.*?)(?:" + stop + r")"))
+    return ustrip(first_match(info, r"(?s)" + re.escape(label) + r":</span>(.*?)(?:" + stop + r")"))
 
 
 def info_fields(info: Column, profile: SiteProfile = BOOK_SITE) -> list[Column]:
@@ -113,8 +113,8 @@ def publisher(info: Column, profile: SiteProfile = BOOK_SITE) -> Column:
 
 def series(info: Column, profile: SiteProfile = BOOK_SITE) -> Column:
     lead = re.escape(profile.series_label) + r":</span>" + WS + r"*"
-    in_span = ustrip(first_group(info, r"(?s)" + lead + r"<span[^>]*>(.*?)</span>"))
-    in_link = ustrip(first_group(info, r"(?s)" + lead + r"<a[^>]*>(.*?)</a>"))
+    in_span = ustrip(first_match(info, r"(?s)" + lead + r"<span[^>]*>(.*?)</span>"))
+    in_link = ustrip(first_match(info, r"(?s)" + lead + r"<a[^>]*>(.*?)</a>"))
     return F.coalesce(F.when(in_span != "", in_span), in_link, F.lit("")).alias("series")
 
 
@@ -136,13 +136,13 @@ def people(info: Column, label: str, default: str, same_line: bool = False) -> C
     tags removed.
     """
     label_re = re.escape(label)
-    after = first_group(info, r"(?s)" + open_tag("span", has_class("pl")) + r"[^<]*" + label_re + r"[^<]*</(?i:span)\s*>(.*)")
+    after = first_match(info, r"(?s)" + open_tag("span", has_class("pl")) + r"[^<]*" + label_re + r"[^<]*</(?i:span)\s*>(.*)")
     pruned = F.regexp_replace(F.regexp_replace(after, _INNERMOST_SPAN, ""), _INNERMOST_SPAN, "")
     stop = r"</(?i:span)\s*>|</(?i:div)\s*>" + (r"|<(?i:br)(?=[\s>/])" if same_line else "")
     siblings = F.regexp_extract(pruned, r"(?s)^(.*?)(?:" + stop + r"|$)", 1)
     method1 = _clean_names(F.transform(F.regexp_extract_all(siblings, F.lit(_ANCHOR_TEXT), F.lit(1)), decode_entities))
 
-    stretch = ustrip(first_group(info, r"(?s)" + label_re + r':</span>(.*?)(?:<br|<span class="pl">)'))
+    stretch = ustrip(first_match(info, r"(?s)" + label_re + r':</span>(.*?)(?:<br|<span class="pl">)'))
     anchors = F.regexp_extract_all(stretch, F.lit(r"<a[^>]*>(.*?)</a>"), F.lit(1))
     method2 = _clean_names(
         F.when(F.coalesce(stretch, F.lit("")) == "", F.array().cast("array<string>"))
@@ -164,7 +164,7 @@ def people_fields(info: Column, profile: SiteProfile = BOOK_SITE, same_line: boo
 def tags(html: Column) -> Column:
     """Tags from the first script mentioning 'criteria': pieces with ':' not starting '3:/', text after the last ':'."""
     script = F.get(F.filter(F.regexp_extract_all(html, F.lit(_SCRIPT), F.lit(0)), lambda s: s.contains("criteria")), 0)
-    value = first_group(script, _CRITERIA)
+    value = F.nullif(first_match(script, _CRITERIA), F.lit(""))
     pieces = F.filter(F.split(value, r"\|"), lambda p: (F.instr(p, ":") > 0) & ~p.startswith("3:/"))
     picked = F.transform(pieces, lambda p: F.substring_index(p, ":", -1))
     return F.when(value.isNull(), F.array().cast("array<string>")).otherwise(picked).alias("js_tags")
@@ -172,19 +172,19 @@ def tags(html: Column) -> Column:
 
 def engagement(html: Column) -> list[Column]:
     def count_of(needle: str) -> Column:
-        text = digits_to_ascii(decode_entities(first_group(html, _engagement_pattern(needle))))
-        return first_group(text, r"全部([0-9]+)条").try_cast("long")
+        text = digits_to_ascii(decode_entities(first_match(html, _engagement_pattern(needle))))
+        return F.nullif(first_match(text, r"全部([0-9]+)条"), F.lit("")).try_cast("long")
 
     return [count_of("comments").alias("comments_count"), count_of("reviews").alias("reviews_count")]
 
 
 def ebook(html: Column) -> list[Column]:
-    scope_html = first_group(html, _EBOOK_SCOPE)
-    anchor_tag = first_group(scope_html, _EBOOK_ANCHOR, 1)
-    anchor_text = decode_entities(first_group(scope_html, _EBOOK_ANCHOR, 2))
-    price = first_group(anchor_text, _EBOOK_PRICE)
-    href_tag = first_group(anchor_tag, r"(?is)\shref\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", 0)
-    href = F.when(href_tag.isNotNull(), decode_entities(attribute_value(href_tag, _HREF_IN_TAG + "$")))
+    scope_html = first_match(html, _EBOOK_SCOPE)
+    anchor_tag = first_match(scope_html, _EBOOK_ANCHOR, 1)
+    anchor_text = decode_entities(first_match(scope_html, _EBOOK_ANCHOR, 2))
+    price = F.nullif(first_match(anchor_text, _EBOOK_PRICE), F.lit(""))
+    href_tag = first_match(anchor_tag, r"(?is)\shref\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", 0)
+    href = F.when(href_tag != "", decode_entities(attribute_value(href_tag, _HREF_IN_TAG + "$")))
     return [price.alias("ebook_price"), href.alias("ebook_url")]
 
 

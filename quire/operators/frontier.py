@@ -176,3 +176,11 @@ def advance_frontier(
         new_seen.select("url", "kind", F.localtimestamp().alias("seen_at"))
     )
     return next_frontier, next_seen
+
+
+# DuckDB SQL stating the same result over the raw table (used as a test oracle).
+NEXT_BATCH_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY priority DESC, depth, url, enqueued_at, referer NULLS FIRST, dont_filter) AS INTEGER)
+         AS rank, url, kind, priority, depth, referer, dont_filter, enqueued_at
+FROM (SELECT DISTINCT * FROM frontier) ORDER BY rank LIMIT 100
+"""

@@ -121,16 +121,64 @@ def extract_next_page(captures: DataFrame, profile: SiteProfile = BOOK_SITE) ->
     return next_links_of(parsed_pages(captures, "list", profile)).select(*LINK_COLUMNS).drop("pos").distinct()
 
 
+_EMPTY = "array<string>"
+
+
+def _requests(resolved: Column, kind: str, priority: int, dont_filter: bool, numbered: bool, via: str) -> Column:
+    def row(x: Column, i: Column) -> Column:
+        return F.struct(
+            (i.cast("int") if numbered else F.lit(None).cast("int")).alias("pos"),
+            x["href"].alias("href"),
+            x["url"].alias("url"),
+            F.lit(kind).alias("kind"),
+            F.lit(priority).alias("priority"),
+            F.lit(dont_filter).alias("dont_filter"),
+            F.lit(via).alias("via"),
+        )
+
+    return F.transform(resolved, row)
+
+
+def page_requests(pages: DataFrame, as_index: Column, as_list: Column) -> DataFrame:
+    """Every request a page yields, in one pass over the page.
+
+    ``as_index`` / ``as_list`` say whether to read the page as an index page
+    (tag links) or a list page (book links, and the next-page link when it
+    lists a book).  Output: src_seq, referer, pos, href, url, kind, priority,
+    dont_filter, via (the request type the page was read as).
+    """
+    html = F.col("html")
+    empty = F.array().cast(_EMPTY)
+    based = pages.withColumn("_bp", url_parts(F.col("_base"))).withColumn(
+        "_books", F.when(as_list, book_hrefs(html)).otherwise(empty)
+    )
+    nxt = next_href(html)
+    arrays = based.select(
+        "seq",
+        "url",
+        "_bp",
+        "_books",
+        F.when(as_index, tag_hrefs(html)).otherwise(empty).alias("_tags"),
+        F.when(as_list & (F.size("_books") > 0) & nxt.isNotNull(), F.array(nxt)).otherwise(empty).alias("_next"),
+    )
+    bp = F.col("_bp")
+    every = F.concat(
+        _requests(resolve_many(F.col("_tags"), bp), "list", 0, True, True, "index"),
+        _requests(resolve_many(F.col("_books"), bp), "detail", 1, False, True, "list"),
+        _requests(resolve_many(F.col("_next"), bp), "list", 0, False, False, "list"),
+    )
+    exploded = arrays.select(F.col("seq").alias("src_seq"), F.col("url").alias("referer"), F.explode(every).alias("r"))
+    return exploded.select("src_seq", "referer", "r.*")
+
+
 def extracted_requests(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
-    """Union of tag, book and next-page requests (next-page rows have NULL ``pos``), with ``referer``."""
-    index_pages = parsed_pages(captures, "index", profile)
-    list_pages = parsed_pages(captures, "list", profile)
-    return (
-        tag_links_of(index_pages)
-        .unionByName(book_links_of(list_pages))
-        .unionByName(next_links_of(list_pages))
-        .distinct()
+    """Tag, book and next-page requests (next-page rows have NULL ``pos``), with ``referer``; one pass."""
+    rows = routed_rows(captures, profile).filter(
+        F.col("kind").isin("index", "list") & (F.col("outcome") == "parse") & F.col("html").isNotNull()
     )
+    pages = with_page_base(rows.select("seq", "url", "kind", "html"))
+    found = page_requests(pages, F.col("kind") == "index", F.col("kind") == "list")
+    return found.select(*LINK_COLUMNS, "referer").distinct()
 
 
 def onsite(url: Column, dont_filter: Column, domains: tuple[str, ...]) -> Column:

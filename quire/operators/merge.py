@@ -207,3 +207,11 @@ def catalogue_changes(books: DataFrame, writes: DataFrame, run_time=None) -> Dat
 def duplicate_ids(books: DataFrame) -> DataFrame:
     """Book ids that occur more than once (exact text)."""
     return books.groupBy("book_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+
+
+# DuckDB SQL stating the same results over the raw tables (used as test oracles).
+APPLY_STAGES_SQL = """
+SELECT DISTINCT seq, book_id, record_kind, title, rating_score, crawl_time, error_info FROM book_writes
+"""
+
+WRITE_BOOKS_SQL = "SELECT count(*) AS rows_written, count(DISTINCT book_id) AS distinct_ids FROM books"

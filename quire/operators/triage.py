@@ -282,3 +282,26 @@ def capture_outcome_daily(captures: DataFrame, profile: SiteProfile = BOOK_SITE)
         F.count(F.lit(1)).alias("captures"),
         F.coalesce(F.sum(F.coalesce(F.col("body_bytes"), F.lit(0)).cast("long")), F.lit(0)).cast("long").alias("bytes"),
     )
+
+
+# DuckDB SQL stating the same results over the raw tables (used as test oracles).
+FLAG_LOGIN_REDIRECTS_SQL = """
+SELECT DISTINCT seq, url, final_url,
+       coalesce(contains(final_url, 'login') OR contains(final_url, 'accounts.example.com'), false) AS login_redirect
+FROM captures
+"""
+
+FLAG_SHORT_PAGES_SQL = """
+SELECT seq, kind, body_bytes, body_bytes < 1000 AS is_short,
+       CASE WHEN kind = 'detail' AND body_bytes < 1000 THEN 'retry'
+            WHEN kind = 'index' AND body_bytes < 1000 THEN 'warn' ELSE 'none' END AS action
+FROM (SELECT DISTINCT seq, kind, CAST(coalesce(octet_length(body), 0) AS INTEGER) AS body_bytes
+      FROM captures WHERE error_kind IS NULL)
+"""
+
+FETCH_SUCCESS_RATE_SQL = """
+SELECT node, count(*) AS attempts, count(*) FILTER (WHERE ok) AS successes,
+       CAST(round(CAST(count(*) FILTER (WHERE ok) AS DECIMAL(20, 0)) * 100 / count(*), 1) AS DOUBLE) AS pct
+FROM (SELECT DISTINCT seq, node, error_kind IS NULL AND coalesce(status, 200) = 200 AS ok FROM captures)
+GROUP BY node
+"""
