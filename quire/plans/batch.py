@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import catalog, crawl as crawl_ops, extract, frontier as fr, links, merge, triage
+from quire.operators import catalog, crawl as crawl_ops, extract, frontier as fr, links, merge, similar, triage
 from quire.sources import snapshots, tables
 from quire.sources.schemas import BOOK_COLUMNS, BOOKS, CAPTURES, FRONTIER, SEEN_REQUESTS
 from quire.sources.workspace import new_run_dir
@@ -156,6 +156,11 @@ def extract_ebook(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.extract_ebook(tables.captures(spark, tables_dir))
 
 
+def near_duplicate_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of book ids whose latest detail pages are nearly the same (editions, mirrors)."""
+    return similar.near_duplicate_detail_pages(tables.captures(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- links
 
 
