@@ -26,6 +26,7 @@ from quire.operators import links as L
 from quire.operators.frontier import seed_crawl_queue
 from quire.operators.triage import capture_signals, outcome, routed_rows
 from quire.profile import BOOK_SITE, SiteProfile
+from quire.sources.workspace import new_run_dir, write_table
 
 
 
@@ -104,15 +105,20 @@ def crawl_visits(
     captures: DataFrame,
     profile: SiteProfile = BOOK_SITE,
     max_rounds: int | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Every canonical URL the crawl reaches: kind, depth, outcome, answering capture and pagination chain.
 
     ``chain`` is the first list page (reached from an index page) of the
-    next-page chain a list or detail page was reached through.
+    next-page chain a list or detail page was reached through.  Each round
+    writes only its own visits and next requests, once, to ``work_dir``
+    (a new folder under the shared checkpoint folder by default); the
+    visited set is read back as the folder of all rounds so far.
     """
     spark = start_urls.sparkSession
-    answered = answers(captures, profile).checkpoint()
-    links = edges(captures, profile).checkpoint()
+    work = (work_dir or new_run_dir(spark, "crawl")).rstrip("/")
+    answered = write_table(answers(captures, profile), f"{work}/answers")
+    links = write_table(edges(captures, profile), f"{work}/edges")
     seeds = with_canonical(seed_crawl_queue(start_urls)).select(
         "canonical_url",
         "kind",
@@ -120,15 +126,14 @@ def crawl_visits(
         "depth",
         F.lit(None).cast("string").alias("chain"),
     )
-    frontier = _pick_per_url(seeds).checkpoint()
-    visited = None
+    frontier = write_table(_pick_per_url(seeds), f"{work}/requests/round=0")
     rounds = 0
     while True:
-        routed = _route(frontier, answered, profile).checkpoint()
-        visited = routed if visited is None else visited.unionByName(routed).checkpoint()
+        routed = write_table(_route(frontier, answered, profile), f"{work}/visits/round={rounds}")
         rounds += 1
         if max_rounds is not None and rounds >= max_rounds:
             break
+        visited = spark.read.parquet(f"{work}/visits")
         parsed = routed.filter(F.col("outcome") == "parse").select(
             F.col("seq").alias("src_seq"), F.col("kind").alias("via"), "depth", F.col("chain").alias("parent_chain")
         )
@@ -141,11 +146,11 @@ def crawl_visits(
             .otherwise(F.col("parent_chain"))
             .alias("chain"),
         )
-        fresh = _pick_per_url(reached.join(visited.select("canonical_url"), "canonical_url", "left_anti")).checkpoint()
-        if fresh.isEmpty():
+        fresh = _pick_per_url(reached.join(visited.select("canonical_url"), "canonical_url", "left_anti"))
+        frontier = write_table(fresh, f"{work}/requests/round={rounds}")
+        if frontier.isEmpty():
             break
-        frontier = fresh
-    return visited
+    return spark.read.parquet(f"{work}/visits").drop("round")
 
 
 def crawl(start_urls: DataFrame, captures: DataFrame, profile: SiteProfile = BOOK_SITE, max_rounds: int | None = None):
@@ -155,11 +160,13 @@ def crawl(start_urls: DataFrame, captures: DataFrame, profile: SiteProfile = BOO
 
 def pagination_depth(start_urls: DataFrame, captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     """Per first list page: pages in its next-page chain and distinct books linked from the chain's parsed pages."""
-    visits = crawl_visits(start_urls, captures, profile)
+    work = new_run_dir(start_urls.sparkSession, "crawl")
+    visits = crawl_visits(start_urls, captures, profile, work_dir=work)
     chained = visits.filter((F.col("kind") == "list") & F.col("chain").isNotNull())
     pages = chained.groupBy(F.col("chain").alias("first_page")).agg(F.count(F.lit(1)).alias("pages"))
     parsed = chained.filter(F.col("outcome") == "parse").select(F.col("chain").alias("first_page"), F.col("seq").alias("src_seq"))
-    book_targets = edges(captures, profile).filter((F.col("via") == "list") & (F.col("target_kind") == "detail"))
+    links = start_urls.sparkSession.read.parquet(f"{work}/edges")
+    book_targets = links.filter((F.col("via") == "list") & (F.col("target_kind") == "detail"))
     books = parsed.join(book_targets, "src_seq").groupBy("first_page").agg(F.count_distinct("target").alias("books"))
     return pages.join(books, "first_page", "left").select(
         "first_page", "pages", F.coalesce(F.col("books"), F.lit(0)).cast("long").alias("books")

@@ -117,6 +117,11 @@ def finished_identities(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -
     return with_canonical(done.select("url")).select("canonical_url").distinct()
 
 
+def new_requests(captures: DataFrame, seen_requests: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
+    """Requests extracted from the captures, kept on site and not seen before (``drop_seen`` rows)."""
+    return L.drop_seen(L.filter_onsite(L.extracted_requests(captures, profile), profile=profile), seen_requests)
+
+
 def empty_like(df: DataFrame) -> DataFrame:
     return df.limit(0)
 
@@ -127,6 +132,7 @@ def advance_frontier(
     captures: DataFrame,
     flush: bool = False,
     profile: SiteProfile = BOOK_SITE,
+    found: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Remove finished requests, add newly found ones and grow the seen set.
 
@@ -134,11 +140,13 @@ def advance_frontier(
     unfinished canonical URL: the candidate with the highest priority, then
     least depth (NULL last), then smallest URL; ``seen_after`` tells whether
     the identity is in the grown seen set.  With ``flush`` the stored
-    frontier and seen set are treated as empty.
+    frontier and seen set are treated as empty.  ``found`` may pass in the
+    already computed ``new_requests`` so both outputs share one extraction.
     """
     stored = empty_like(frontier) if flush else frontier
     seen = empty_like(seen_requests) if flush else seen_requests
-    found = L.drop_seen(L.filter_onsite(L.extracted_requests(captures, profile), profile=profile), seen)
+    if found is None:
+        found = new_requests(captures, seen, profile)
     stored_rows = with_canonical(stored).select(
         "canonical_url", "url", "kind", "priority", "depth", "dont_filter", "referer"
     )

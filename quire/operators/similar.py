@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import decode_entities, ustrip
 from quire.operators.extract import book_ids, detail_pages
 from quire.profile import BOOK_SITE, SiteProfile
+from quire.sources.workspace import new_run_dir, write_table
 
 
 def visible_text(html):
@@ -40,7 +41,7 @@ def visible_text(html):
 
 
 def page_signatures(
-    captures: DataFrame, num_hashes: int = 64, ngram: int = 5, features: int = 1 << 20, seed: int = 7,
+    captures: DataFrame, work: str, num_hashes: int = 64, ngram: int = 5, features: int = 1 << 20, seed: int = 7,
     profile: SiteProfile = BOOK_SITE,
 ) -> DataFrame:
     """book_id, seq and MinHash signature (array of ``num_hashes`` doubles) of each book id's latest page."""
@@ -50,10 +51,10 @@ def page_signatures(
     pages = pages.filter(F.length("text") >= ngram).withColumn("chars", F.split("text", ""))
     grams = NGram(n=ngram, inputCol="chars", outputCol="grams").transform(pages)
     tf = HashingTF(numFeatures=features, binary=True, inputCol="grams", outputCol="features").transform(grams)
-    # MinHash rejects empty sets.  The checkpoint fixes the order: only pages
-    # that passed the filters reach it (a pushed-down filter could otherwise
-    # evaluate the hash on rows the page filters would drop).
-    tf = tf.select("seq", "fetched_at", "book_id", "features").checkpoint()
+    # MinHash rejects empty sets.  Writing the features first fixes the order:
+    # only pages that passed the filters reach it (a pushed-down filter could
+    # otherwise evaluate the hash on rows the page filters would drop).
+    tf = write_table(tf.select("seq", "fetched_at", "book_id", "features"), f"{work}/features")
     model = MinHashLSH(numHashTables=num_hashes, seed=seed, inputCol="features", outputCol="hashes").fit(tf)
     hashed = model.transform(tf).select("seq", "fetched_at", "book_id", F.posexplode("hashes").alias("i", "h"))
     values = hashed.select("seq", "fetched_at", "book_id", "i", vector_to_array("h")[0].alias("v"))
@@ -70,19 +71,28 @@ def agreement(a, b, n: int):
     return F.aggregate(same, F.lit(0), lambda acc, v: acc + v) / F.lit(float(n))
 
 
-def _components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """node -> smallest node id in its connected component (label propagation until stable)."""
-    both = edges.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
-        edges.select(F.col("b").alias("x"), F.col("a").alias("y"))
-    ).checkpoint()
-    labels = nodes.select(F.col("book_id").alias("x"), F.col("book_id").alias("label")).checkpoint()
+def _components(edges: DataFrame, nodes: DataFrame, work: str) -> DataFrame:
+    """node -> smallest node id in its connected component (label propagation until stable).
+
+    Each round's labels are written once to ``work``, cutting the lineage.
+    """
+    both = write_table(
+        edges.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
+            edges.select(F.col("b").alias("x"), F.col("a").alias("y"))
+        ),
+        f"{work}/links",
+    )
+    labels = write_table(nodes.select(F.col("book_id").alias("x"), F.col("book_id").alias("label")), f"{work}/labels/0")
+    rounds = 0
     while True:
+        rounds += 1
         offered = both.join(labels.withColumnRenamed("x", "y").withColumnRenamed("label", "offer"), "y").select(
             "x", "offer"
         )
         updated = labels.join(offered.groupBy("x").agg(F.min("offer").alias("offer")), "x", "left").select(
             "x", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved")
-        ).checkpoint()
+        )
+        updated = write_table(updated, f"{work}/labels/{rounds}")
         labels = updated.select("x", "label")
         if updated.filter("moved").isEmpty():
             return labels
@@ -94,9 +104,15 @@ def near_duplicate_detail_pages(
     num_hashes: int = 64,
     band_size: int = 4,
     profile: SiteProfile = BOOK_SITE,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Clusters of book ids whose latest detail pages are nearly the same (see module notes)."""
-    sigs = page_signatures(captures, num_hashes, profile=profile).checkpoint()
+    """Clusters of book ids whose latest detail pages are nearly the same (see module notes).
+
+    Intermediate tables go to ``work_dir`` (a new folder under the shared
+    checkpoint folder by default).
+    """
+    work = (work_dir or new_run_dir(captures.sparkSession, "near_duplicates")).rstrip("/")
+    sigs = write_table(page_signatures(captures, work, num_hashes, profile=profile), f"{work}/signatures")
     bands = sigs.select(
         "book_id",
         F.explode(
@@ -119,7 +135,7 @@ def near_duplicate_detail_pages(
         pairs.join(left, "a").join(right, "b").filter(agreement(F.col("sa"), F.col("sb"), num_hashes) >= threshold).select("a", "b")
     )
     nodes = edges.select(F.col("a").alias("book_id")).unionByName(edges.select(F.col("b").alias("book_id"))).distinct()
-    labels = _components(edges, nodes)
+    labels = _components(edges, nodes, work)
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     clustered = labels.join(sized, "label").withColumnRenamed("x", "book_id").withColumnRenamed("label", "cluster")
     rep = sigs.select(F.col("book_id").alias("cluster"), F.col("signature").alias("rep_sig"))

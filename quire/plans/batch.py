@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quire.operators import catalog, crawl as crawl_ops, extract, frontier as fr, links, merge, similar, triage
 from quire.sources import snapshots, tables
 from quire.sources.schemas import BOOK_COLUMNS, BOOKS, CAPTURES, FRONTIER, SEEN_REQUESTS
-from quire.sources.workspace import new_run_dir
+from quire.sources.workspace import new_run_dir, write_table
 
 # ---------------------------------------------------------------- scans
 
@@ -258,10 +258,20 @@ def load_frontier_state(spark: SparkSession, state_dir: str, tables_dir: str) ->
 def advance_frontier(spark: SparkSession, tables_dir: str, state_dir: str | None = None, flush: bool = False) -> DataFrame:
     """Remove finished requests, add new ones, grow the seen set, and save both for a restart."""
     target = state_dir or new_run_dir(spark, "frontier_state")
+    return _advance(spark, tables_dir, target, flush).select(
+        "canonical_url", "url", "kind", "priority", "dont_filter", "seen_after"
+    )
+
+
+def _advance(spark: SparkSession, tables_dir: str, target: str, flush: bool) -> DataFrame:
+    """One frontier step from the saved state (or the tables), saved back; returns the new frontier."""
     stored_f, stored_s = load_frontier_state(spark, target, tables_dir)
-    nxt, seen = fr.advance_frontier(stored_f, stored_s, tables.captures(spark, tables_dir), flush)
-    saved_f, _ = save_frontier_state(spark, target, nxt, seen)
-    return saved_f.select("canonical_url", "url", "kind", "priority", "dont_filter", "seen_after")
+    caps = tables.captures(spark, tables_dir)
+    seen = stored_s.limit(0) if flush else stored_s
+    found = write_table(fr.new_requests(caps, seen), snapshots.new_snapshot_path(target + "/found", "run"))
+    nxt, next_seen = fr.advance_frontier(stored_f, stored_s, caps, flush, found=found)
+    saved_f, _ = save_frontier_state(spark, target, nxt, next_seen)
+    return saved_f
 
 
 def resume_crawl(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -271,11 +281,8 @@ def resume_crawl(spark: SparkSession, tables_dir: str, state_dir: str | None = N
     capture that will answer it if one exists, for an external fetcher.
     """
     target = state_dir or new_run_dir(spark, "frontier_state")
-    stored_f, stored_s = load_frontier_state(spark, target, tables_dir)
-    caps = tables.captures(spark, tables_dir)
-    nxt, seen = fr.advance_frontier(stored_f, stored_s, caps, False)
-    saved_f, _ = save_frontier_state(spark, target, nxt, seen)
-    latest = fr.latest_captures(caps)
+    saved_f = _advance(spark, tables_dir, target, False)
+    latest = fr.latest_captures(tables.captures(spark, tables_dir))
     return saved_f.join(latest, "canonical_url", "left").select(
         "canonical_url", "url", "kind", "priority", "depth", "dont_filter", "seen_after",
         F.col("seq").alias("latest_seq"), F.col("seq").isNull().alias("pending"),

@@ -32,3 +32,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     stamp = time.strftime("%Y%m%d-%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/quire/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def write_table(df, path: str):
+    """Write ``df`` once as Parquet at ``path`` (a new folder) and return it read back.
+
+    A written table cuts the lineage like a checkpoint but computes the
+    plan a single time, and it lives in the shared folder, so losing an
+    executor does not lose it.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
