@@ -142,27 +142,33 @@ def percent_encode_non_printable(s: Column) -> Column:
     return F.when(s.rlike(r"^[\x{20}-\x{7E}]*$"), s).otherwise(encoded)
 
 
-def canonical_from_parts(p: Column) -> Column:
-    """Canonical URL from a parts array (see ``canonical_url``)."""
+_AUTHORITY_PARTS = r"(?s)^(.*@)?(.*?)(:[0-9]*)?\z"
+
+
+def _authority_parts(authority: Column) -> Column:
+    """[user info with '@', host, ':port'] of an authority, from one regex pass."""
+    return F.split(F.regexp_replace(authority, _AUTHORITY_PARTS, f"$1{_SEP}$2{_SEP}$3"), _SEP, -1)
+
+
+def _canonical_pieces(p: Column, a: Column, path: Column) -> Column:
+    """Assemble a canonical URL from URL parts ``p``, authority parts ``a`` and the path to encode."""
     scheme = F.lower(p[SCHEME])
-    has_authority = p[SLASHED_AUTHORITY] != ""
-    auth = p[AUTHORITY]
-    userinfo = F.regexp_extract(auth, r"^(.*@)?", 1)
-    hostport = F.regexp_replace(auth, r"^.*@", "")
-    host = F.lower(F.regexp_replace(hostport, r":[0-9]*$", ""))
-    port = F.regexp_extract(hostport, r":([0-9]*)$", 1)
-    default_port = ((scheme == "http") & (port == "80")) | ((scheme == "https") & (port == "443")) | (port == "")
-    authority = F.concat(userinfo, host, F.when(default_port, F.lit("")).otherwise(F.concat(F.lit(":"), port)))
-    path = F.when(has_authority & (p[PATH] == ""), F.lit("/")).otherwise(p[PATH])
+    port = a[2]
+    default_port = port.isin("", ":") | ((scheme == "http") & (port == ":80")) | ((scheme == "https") & (port == ":443"))
+    authority = F.concat(a[0], F.lower(a[1]), F.when(default_port, F.lit("")).otherwise(port))
     query = F.array_join(F.array_sort(F.split(percent_encode_non_printable(p[QUERY]), "&", -1)), "&")
     return F.concat(
-        F.when(scheme != "", F.concat(scheme, F.lit(":"))).otherwise(F.lit("")),
-        F.when(has_authority, F.concat(F.lit("//"), authority)).otherwise(F.lit("")),
+        F.when(p[SCHEME] != "", F.concat(scheme, F.lit(":"))).otherwise(F.lit("")),
+        F.when(p[SLASHED_AUTHORITY] != "", F.concat(F.lit("//"), authority)).otherwise(F.lit("")),
         percent_encode_non_printable(path),
         F.when(p[QUERY_PART] != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")),
     )
 
 
+def _path_or_root(p: Column) -> Column:
+    return F.when((p[SLASHED_AUTHORITY] != "") & (p[PATH] == ""), F.lit("/")).otherwise(p[PATH])
+
+
 def canonical_url(url: Column) -> Column:
     """Canonical spelling of a request URL, so spellings of one request compare equal.
 
@@ -172,17 +178,23 @@ def canonical_url(url: Column) -> Column:
     escapes kept); query pieces split on '&' and sorted by code point.
     Path case, trailing slash, scheme and parameter values stay significant.
     Canonicalising a canonical URL gives it back.
+
+    This single-expression form suits small inputs; ``with_canonical`` splits
+    each URL once and is the one to use on large tables.
     """
-    return canonical_from_parts(url_parts(ustrip(url)))
+    p = url_parts(ustrip(url))
+    return _canonical_pieces(p, _authority_parts(p[AUTHORITY]), _path_or_root(p))
 
 
 def with_canonical(df: DataFrame, url: str = "url", out: str = "canonical_url") -> DataFrame:
-    """Add ``out``, the canonical form of column ``url``, splitting each URL once."""
-    return (
-        df.withColumn("_cp", url_parts(ustrip(F.col(url))))
-        .withColumn(out, canonical_from_parts(F.col("_cp")))
-        .drop("_cp")
-    )
+    """Add ``out``, the canonical form of column ``url`` (see ``canonical_url``).
+
+    The URL parts, authority parts and path are each computed once, in
+    their own projection, before the canonical string is assembled.
+    """
+    d = df.withColumn("_cp", url_parts(ustrip(F.col(url))))
+    d = d.withColumn("_ca", _authority_parts(F.col("_cp")[AUTHORITY])).withColumn("_cpath", _path_or_root(F.col("_cp")))
+    return d.withColumn(out, _canonical_pieces(F.col("_cp"), F.col("_ca"), F.col("_cpath"))).drop("_cp", "_ca", "_cpath")
 
 
 def fingerprint(canonical: Column) -> Column:
