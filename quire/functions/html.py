@@ -81,6 +81,14 @@ def clean_href(raw: Column) -> Column:
     return ustrip(decode_entities(raw))
 
 
+_NOT_MARKUP = r"(?is)<!--.*?(?:-->|$)|<(script|style)(?=[\s>/])[^>]*>.*?(?:</\1\s*>|$)"
+
+
+def without_code(html: Column) -> Column:
+    """The page with comments, scripts and styles removed (their text is not markup)."""
+    return F.regexp_replace(html, _NOT_MARKUP, "")
+
+
 def anchor_hrefs(fragment: Column) -> Column:
     """Hrefs of every ``<a href>`` in document order, entities decoded, white space stripped."""
     tags = F.regexp_extract_all(fragment, F.lit(ANCHOR_HREF), F.lit(0))

@@ -49,15 +49,17 @@ def answers(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
 
 
 def edges(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
-    """Links of every decodable capture: (src_seq, via, canonical target, target kind, dedupe flag, next-link flag).
+    """Links of index and list captures: (src_seq, via, canonical target, target kind, dedupe flag, next-link flag).
 
-    Each page is read both as an index page and as a list page in one pass,
-    since the request type comes from the link that reaches it.
+    Tag links come from index captures and book and next-page links from
+    list captures, as the link extractors define them; detail pages, most
+    of the bytes, are never parsed for links.  Whether a page is followed is
+    decided per visit, by routing it with the request that reached it.
     """
-    rows = routed_rows(captures, profile).filter(F.col("html").isNotNull())
-    pages = L.with_page_base(rows.select("seq", "url", "html"))
-    found = L.filter_onsite(L.page_requests(pages, F.lit(True), F.lit(True)), profile=profile)
-    found = with_canonical(found, "url", "target")
+    rows = routed_rows(captures.filter(F.col("kind").isin("index", "list")), profile).filter(F.col("html").isNotNull())
+    pages = L.with_page_base(rows.select("seq", "url", "kind", "html"))
+    found = L.page_requests(pages, F.col("kind") == "index", F.col("kind") == "list")
+    found = with_canonical(L.filter_onsite(found, profile=profile), "url", "target")
     return found.select(
         "src_seq",
         "via",
@@ -126,12 +128,13 @@ def crawl_visits(
         "depth",
         F.lit(None).cast("string").alias("chain"),
     )
-    frontier = write_table(_pick_per_url(seeds), f"{work}/requests/round=0")
+    frontier = _pick_per_url(seeds)
     rounds = 0
     while True:
+        # One write per round: the round's visits, which computes its requests on the way.
         routed = write_table(_route(frontier, answered, profile), f"{work}/visits/round={rounds}")
         rounds += 1
-        if max_rounds is not None and rounds >= max_rounds:
+        if routed.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
             break
         visited = spark.read.parquet(f"{work}/visits")
         parsed = routed.filter(F.col("outcome") == "parse").select(
@@ -146,10 +149,7 @@ def crawl_visits(
             .otherwise(F.col("parent_chain"))
             .alias("chain"),
         )
-        fresh = _pick_per_url(reached.join(visited.select("canonical_url"), "canonical_url", "left_anti"))
-        frontier = write_table(fresh, f"{work}/requests/round={rounds}")
-        if frontier.isEmpty():
-            break
+        frontier = _pick_per_url(reached.join(visited.select("canonical_url"), "canonical_url", "left_anti"))
     return spark.read.parquet(f"{work}/visits").drop("round")
 
 

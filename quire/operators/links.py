@@ -15,7 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.html import anchor_hrefs, base_href, element_body, first_href, has_class, open_tag, scope, scopes, within
+from quire.functions.html import anchor_hrefs, base_href, element_body, first_href, has_class, open_tag, scope, scopes, within, without_code
 from quire.functions.text import ustrip
 from quire.functions.urls import fingerprint, resolve_many, url_parts, with_canonical, with_resolved
 from quire.operators.triage import routed_rows
@@ -263,7 +263,8 @@ def resolve_links(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> Data
     """Every ``<a href>`` of every parsed page, made absolute against the page URL or its base."""
     rows = routed_rows(captures, profile).filter((F.col("outcome") == "parse") & F.col("html").isNotNull())
     pages = with_page_base(rows.select("seq", "url", "html")).withColumn("_bp", url_parts(F.col("_base")))
-    exploded = pages.select("seq", F.posexplode(resolve_many(anchor_hrefs(F.col("html")), F.col("_bp"))).alias("pos", "link"))
+    hrefs = anchor_hrefs(without_code(F.col("html")))
+    exploded = pages.select("seq", F.posexplode(resolve_many(hrefs, F.col("_bp"))).alias("pos", "link"))
     return exploded.select(
         "seq", F.col("pos").cast("int").alias("pos"), F.col("link.href").alias("href"), F.col("link.url").alias("url")
     ).distinct()
