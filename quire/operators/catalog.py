@@ -204,3 +204,59 @@ FROM (SELECT book_id, unnest(js_tags) AS tag FROM books) WHERE tag IS NOT NULL G
 """
 
 SCAN_BOOKS_SQL = "SELECT * FROM books"
+
+
+def recrawl_candidates(books: DataFrame, stale_days: int = 30, profile: SiteProfile = BOOK_SITE) -> DataFrame:
+    """Catalogue records worth fetching again, with the reason, most urgent first.
+
+    Reasons: ``failed`` (a failure overwrote the title), ``error`` (a failure
+    message is on record), ``no_time`` (never stamped) and ``stale`` (crawled
+    more than ``stale_days`` before the newest crawl in the catalogue).  The
+    newest crawl time is one aggregate value, read once.
+    """
+    newest = books.agg(F.max("crawl_time")).first()[0]
+    parsed = F.try_to_timestamp(F.col("crawl_time"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    cutoff = F.try_to_timestamp(F.lit(newest), F.lit("yyyy-MM-dd HH:mm:ss")) - F.make_interval(days=F.lit(stale_days))
+    reason = (
+        F.when(F.col("title").isin(profile.fetch_error_title, profile.parse_error_title), F.lit("failed"))
+        .when(F.col("error_info").isNotNull(), F.lit("error"))
+        .when(F.col("crawl_time").isNull(), F.lit("no_time"))
+        .when(parsed < cutoff, F.lit("stale"))
+    )
+    urgency = F.when(reason == "failed", 0).when(reason == "error", 1).when(reason == "no_time", 2).otherwise(3)
+    return books.select("book_id", "url", "crawl_time", reason.alias("reason"), urgency.alias("urgency")).filter(
+        F.col("reason").isNotNull()
+    )
+
+
+def publisher_stats(books: DataFrame) -> DataFrame:
+    """Records, rated records and average numeric score per publisher (error records left out)."""
+    ok = books.filter(F.col("error_info").isNull())
+    score = numeric_score(F.col("rating_score"))
+    return ok.groupBy("publisher").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(score).alias("rated"),
+        F.round(F.avg(score), 2).alias("avg_score"),
+        F.sum(F.coalesce(F.col("rating_people"), F.lit(0))).alias("raters"),
+    )
+
+
+def rating_histogram(books: DataFrame) -> DataFrame:
+    """Records per whole-point score bin (0-1, 1-2, ... 9-10; 10.0 falls in the top bin) and unrated."""
+    score = numeric_score(F.col("rating_score"))
+    bin_ = F.when(score.isNull(), F.lit(None)).otherwise(F.least(F.floor(score), F.lit(9))).cast("int")
+    return books.groupBy(bin_.alias("bin")).agg(F.count(F.lit(1)).alias("records"))
+
+
+PUBLISHER_STATS_SQL = """
+SELECT publisher, count(*) AS records,
+       count(TRY_CAST(trim(rating_score) AS DOUBLE)) AS rated,
+       round(avg(TRY_CAST(trim(rating_score) AS DOUBLE)), 2) AS avg_score,
+       sum(coalesce(rating_people, 0)) AS raters
+FROM books WHERE error_info IS NULL GROUP BY publisher
+"""
+
+RATING_HISTOGRAM_SQL = """
+SELECT CASE WHEN s IS NULL THEN NULL ELSE CAST(least(floor(s), 9) AS INTEGER) END AS bin, count(*) AS records
+FROM (SELECT TRY_CAST(trim(rating_score) AS DOUBLE) AS s FROM books) GROUP BY 1
+"""

@@ -417,6 +417,19 @@ def books_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.books_per_tag(tables.books(spark, tables_dir))
 
 
+def recrawl_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records to fetch again (failed, errored, unstamped or stale), most urgent first."""
+    return catalog.recrawl_candidates(tables.books(spark, tables_dir))
+
+
+def publisher_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.publisher_stats(tables.books(spark, tables_dir))
+
+
+def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.rating_histogram(tables.books(spark, tables_dir))
+
+
 def approx_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.approx_top_tags(tables.books(spark, tables_dir))
 
