@@ -142,26 +142,33 @@ def percent_encode_non_printable(s: Column) -> Column:
     return F.when(s.rlike(r"^[\x{20}-\x{7E}]*$"), s).otherwise(encoded)
 
 
-_AUTHORITY_PARTS = r"(?s)^(.*@)?(.*?)(:[0-9]*)?\z"
+_AUTHORITY_PARTS = r"(?s)^(.*@)?(.*?)(:*:[0-9]*)?\z"
 
 
 def _authority_parts(authority: Column) -> Column:
-    """[user info with '@', host, ':port'] of an authority, from one regex pass."""
+    """[user info with '@', host, ':port'] of an authority, from one regex pass.
+
+    The port part takes a whole run of colons, so 'h::' has host 'h'.
+    """
     return F.split(F.regexp_replace(authority, _AUTHORITY_PARTS, f"$1{_SEP}$2{_SEP}$3"), _SEP, -1)
 
 
 def _canonical_pieces(p: Column, a: Column, path: Column) -> Column:
     """Assemble a canonical URL from URL parts ``p``, authority parts ``a`` and the path to encode."""
     scheme = F.lower(p[SCHEME])
-    port = a[2]
-    default_port = port.isin("", ":") | ((scheme == "http") & (port == ":80")) | ((scheme == "https") & (port == ":443"))
-    authority = F.concat(a[0], F.lower(a[1]), F.when(default_port, F.lit("")).otherwise(port))
+    port = F.regexp_replace(a[2], "^:+", "")
+    default_port = (port == "") | ((scheme == "http") & (port == "80")) | ((scheme == "https") & (port == "443"))
+    authority = F.concat(a[0], F.lower(a[1]), F.when(default_port, F.lit("")).otherwise(F.concat(F.lit(":"), port)))
     query = F.array_join(F.array_sort(F.split(percent_encode_non_printable(p[QUERY]), "&", -1)), "&")
-    return F.concat(
-        F.when(p[SCHEME] != "", F.concat(scheme, F.lit(":"))).otherwise(F.lit("")),
-        F.when(p[SLASHED_AUTHORITY] != "", F.concat(F.lit("//"), authority)).otherwise(F.lit("")),
-        percent_encode_non_printable(path),
-        F.when(p[QUERY_PART] != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")),
+    # Dropping a fragment can leave white space at the end; removing it again
+    # keeps the form stable under a second canonicalisation.
+    return ustrip(
+        F.concat(
+            F.when(p[SCHEME] != "", F.concat(scheme, F.lit(":"))).otherwise(F.lit("")),
+            F.when(p[SLASHED_AUTHORITY] != "", F.concat(F.lit("//"), authority)).otherwise(F.lit("")),
+            percent_encode_non_printable(path),
+            F.when(p[QUERY_PART] != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")),
+        )
     )
 
 

@@ -28,18 +28,17 @@ from quire.operators.triage import capture_signals, outcome, routed_rows
 from quire.profile import BOOK_SITE, SiteProfile
 from quire.sources.workspace import new_run_dir, write_table
 
+VISIT_COLUMNS = ["canonical_url", "kind", "dont_filter", "depth", "chain"]
 
 
 def kind_rank(kind: Column) -> Column:
     """Tie order of request kinds: index before list before detail."""
     return F.when(kind == "index", 0).when(kind == "list", 1).otherwise(2)
 
-VISIT_COLUMNS = ["canonical_url", "kind", "dont_filter", "depth", "chain"]
-
 
-def answers(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
-    """Per canonical URL, the signals of its latest capture."""
-    sig = with_canonical(capture_signals(captures, profile))
+def answers(captures: DataFrame, profile: SiteProfile = BOOK_SITE, signals: DataFrame | None = None) -> DataFrame:
+    """Per canonical URL, the signals of its latest capture (from ``signals`` when already computed)."""
+    sig = with_canonical(signals if signals is not None else capture_signals(captures, profile))
     latest = sig.groupBy("canonical_url").agg(
         F.max(
             F.struct("fetched_at", "seq", "status", "error_kind", "login_redirect", "body_bytes", "challenge")
@@ -108,6 +107,7 @@ def crawl_visits(
     profile: SiteProfile = BOOK_SITE,
     max_rounds: int | None = None,
     work_dir: str | None = None,
+    signals: DataFrame | None = None,
 ) -> DataFrame:
     """Every canonical URL the crawl reaches: kind, depth, outcome, answering capture and pagination chain.
 
@@ -116,10 +116,11 @@ def crawl_visits(
     writes only its own visits and next requests, once, to ``work_dir``
     (a new folder under the shared checkpoint folder by default); the
     visited set is read back as the folder of all rounds so far.
+    ``signals`` may pass in ``capture_signals`` rows already computed.
     """
     spark = start_urls.sparkSession
     work = (work_dir or new_run_dir(spark, "crawl")).rstrip("/")
-    answered = write_table(answers(captures, profile), f"{work}/answers")
+    answered = write_table(answers(captures, profile, signals), f"{work}/answers")
     links = write_table(edges(captures, profile), f"{work}/edges")
     seeds = with_canonical(seed_crawl_queue(start_urls)).select(
         "canonical_url",

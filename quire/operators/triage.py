@@ -223,7 +223,12 @@ def crawl_time_of(fetched_at: Column) -> Column:
 
 def fetch_error_records(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     """A failure record for every failed request, of any page kind."""
-    failed = routed_captures(captures, profile).filter(F.col("outcome") == "fail")
+    return fetch_errors_of(routed_captures(captures, profile), profile)
+
+
+def fetch_errors_of(routed: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
+    """Failure records from already routed captures (``routed_captures`` rows)."""
+    failed = routed.filter(F.col("outcome") == "fail")
     error_info = (
         F.when(F.col("error_kind") == "dns", F.lit(profile.dns_error_text))
         .when(F.col("error_kind") == "timeout", F.lit(profile.timeout_error_text))
@@ -243,7 +248,12 @@ def fetch_error_records(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -
 
 def parse_error_records(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     """A parse-error record for each accepted detail page whose body is not valid UTF-8."""
-    bad = routed_captures(captures, profile).filter(
+    return parse_errors_of(routed_captures(captures, profile), profile)
+
+
+def parse_errors_of(routed: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
+    """Parse-error records from already routed captures (``routed_captures`` rows)."""
+    bad = routed.filter(
         (F.col("kind") == "detail") & (F.col("outcome") == "parse") & F.col("bad_encoding")
     )
     return bad.select(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from quire.operators import catalog, crawl as crawl_ops, extract, frontier as fr, links, merge, similar, triage
 from quire.sources import snapshots, tables
-from quire.sources.schemas import BOOK_COLUMNS, BOOKS, CAPTURES, FRONTIER, SEEN_REQUESTS
+from quire.sources.schemas import BOOK_COLUMNS, BOOKS, CAPTURES, FRONTIER
+from quire.functions.urls import with_canonical
 from quire.sources.workspace import new_run_dir, write_table
 
 # ---------------------------------------------------------------- scans
@@ -53,9 +54,9 @@ def archive_pages(spark: SparkSession, tables_dir: str, archive_dir: str | None
         .select("seq", "url", "kind", "status", "fetched_at", "body")
         .dropDuplicates(["seq"])
     )
-    existing = snapshots.latest_snapshot(spark, target)
-    if existing is not None:
-        done = spark.read.parquet(existing).select("seq")
+    archived = snapshots.complete_snapshots(spark, target)
+    if archived:
+        done = spark.read.parquet(*archived).select("seq")
         pages = pages.join(done, "seq", "left_anti")
     path = snapshots.new_snapshot_path(target, "batch")
     pages.write.partitionBy("kind").parquet(path)
@@ -306,26 +307,55 @@ def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def crawl_writes(start_urls: DataFrame, captures: DataFrame) -> DataFrame:
-    """Write log of one crawl: records of parsed detail pages and failure records of visited pages."""
-    visits = crawl_ops.crawl(start_urls, captures)
+def crawl_writes(visits: DataFrame, captures: DataFrame, routed: DataFrame | None = None) -> DataFrame:
+    """Write log of one crawl: records of parsed detail pages and failure records of visited pages.
+
+    ``routed`` may pass in ``routed_captures`` rows already computed, so the
+    failure records need no further pass over the page bodies.
+    """
+    routed = routed if routed is not None else triage.routed_captures(captures)
     parsed = visits.filter((F.col("kind") == "detail") & (F.col("outcome") == "parse")).select("seq")
     failed = visits.filter(F.col("outcome") == "fail").select("seq")
     ok = extract.extract_books(captures).join(parsed, "seq", "left_semi")
-    bad = triage.parse_error_records(captures).join(parsed, "seq", "left_semi")
-    errors = triage.fetch_error_records(captures).join(failed, "seq", "left_semi")
+    bad = triage.parse_errors_of(routed).join(parsed, "seq", "left_semi")
+    errors = triage.fetch_errors_of(routed).join(failed, "seq", "left_semi")
     return ok.unionByName(bad, allowMissingColumns=True).unionByName(errors, allowMissingColumns=True)
 
 
-def crawl_and_load(spark: SparkSession, tables_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+def crawl_and_load(
+    spark: SparkSession, tables_dir: str, catalogue_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Whole worker job: crawl from the start URLs, extract records and failures, merge them into the catalogue.
 
     The new catalogue is published as a snapshot, clustered by book_id.
+    The requests the crawl could not finish (no capture yet, or to retry)
+    join the stored frontier, finished ones leave it, and every visited
+    request joins the seen set; both are saved for the next run.
     """
     caps = tables.captures(spark, tables_dir)
-    writes = crawl_writes(tables.start_urls(spark, tables_dir), caps)
-    merged = merge.load_book_writes(tables.books(spark, tables_dir), writes)
-    return publish_catalogue(spark, merged, catalogue_dir or new_run_dir(spark, "catalogue"))
+    work = new_run_dir(spark, "crawl")
+    # One pass over the bodies gives every capture's routing signals; the
+    # crawl's answers and the failure records are derived from that table.
+    signals = write_table(triage.capture_signals(caps), f"{work}/signals")
+    visits = crawl_ops.crawl_visits(tables.start_urls(spark, tables_dir), caps, work_dir=work, signals=signals)
+    merged = merge.load_book_writes(tables.books(spark, tables_dir), crawl_writes(visits, caps, triage.with_outcome(signals)))
+    catalogue = publish_catalogue(spark, merged, catalogue_dir or new_run_dir(spark, "catalogue"))
+
+    state = state_dir or new_run_dir(spark, "frontier_state")
+    stored_f, stored_s = load_frontier_state(spark, state, tables_dir)
+    done = visits.filter(F.col("outcome").isin("parse", "fail")).select("canonical_url")
+    waiting = visits.filter(F.col("outcome").isin("pending", "retry")).select(
+        "canonical_url", F.col("canonical_url").alias("url"), "kind",
+        F.when(F.col("kind") == "detail", 1).otherwise(0).cast("int").alias("priority"),
+        "depth", F.lit(None).cast("string").alias("referer"), "dont_filter",
+    )
+    stored = with_canonical(stored_f).select("canonical_url", "url", "kind", "priority", "depth", "referer", "dont_filter")
+    next_frontier = stored.unionByName(waiting).join(done, "canonical_url", "left_anti")
+    next_seen = stored_s.select("url", "kind", "seen_at").unionByName(
+        visits.select(F.col("canonical_url").alias("url"), "kind", F.localtimestamp().alias("seen_at"))
+    )
+    save_frontier_state(spark, state, next_frontier, next_seen)
+    return catalogue
 
 
 # ---------------------------------------------------------------- merge

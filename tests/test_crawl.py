@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from quire.operators import crawl as C
 from quire.operators import frontier as fr

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from quire.operators import triage
 from quire.sources import tables
@@ -60,7 +59,7 @@ def test_fetch_error_records(spark):
 
 
 def test_parse_error_records_only_for_undecodable_detail_pages(spark):
-    bad = b"\xff\xfe" + b"x" * 1200
+    bad = b"\xff\xfe" + b"x" * 1200  # made-up body that is deliberately not valid UTF-8
     rows = [capture(1, "https://shelf.example.com/subject/5/", bad), capture(2, "https://shelf.example.com/subject/6/", OK)]
     got = triage.parse_error_records(captures_df(spark, rows)).collect()
     assert [(r.seq, r.book_id, r.title) for r in got] == [(1, "5", "解析出错")]

@@ -67,11 +67,11 @@ def test_fingerprint_is_hex_sha1(spark):
     assert len(fp) == 40 and set(fp) <= set(string.hexdigits.lower())
 
 
-url_text = st.text(alphabet=st.sampled_from(list("aZ09/?&=#.:%-_ ") + ["é", "小", "　"]), max_size=30)
+url_text = st.text(alphabet=st.sampled_from(list("aZ09/?&=#.:%-_ @[]\t") + ["é", "小", "　"]), max_size=30)
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["http://", "https://", "HTTPS://", ""]), st.sampled_from(["H.example.com", "h:80", "h:443", "h:8080", ""]), url_text), min_size=1, max_size=8))
+@given(st.lists(st.tuples(st.sampled_from(["http://", "https://", "HTTPS://", "", "//"]), st.sampled_from(["H.example.com", "h:80", "h:443", "h:8080", "u@H:443", "[::1]:80", ""]), url_text), min_size=1, max_size=40))
 def test_canonical_is_idempotent(spark, parts):
     urls = [a + b + c for a, b, c in parts]
     df = with_canonical(spark.createDataFrame([(u,) for u in urls], "url string"), "url", "c1")
