@@ -113,4 +113,4 @@ def digits_to_ascii(col: Column) -> Column:
 def parse_int(col: Column) -> Column:
     """Integer value of a text, surrounding white space allowed; NULL otherwise."""
     t = digits_to_ascii(ustrip(col))
-    return F.when(t.rlike(r"^[+-]?[0-9]+(?:_[0-9]+)*$"), F.regexp_replace(t, "_", "").try_cast("long"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+(?:_[0-9]+)*\z"), F.regexp_replace(t, "_", "").try_cast("long"))

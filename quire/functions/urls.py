@@ -139,16 +139,17 @@ def percent_encode_non_printable(s: Column) -> Column:
         ),
         "",
     )
-    return F.when(s.rlike(r"^[\x{20}-\x{7E}]*$"), s).otherwise(encoded)
+    return F.when(s.rlike(r"^[\x{20}-\x{7E}]*\z"), s).otherwise(encoded)
 
 
-_AUTHORITY_PARTS = r"(?s)^(.*@)?(.*?)(:*:[0-9]*)?\z"
+_AUTHORITY_PARTS = r"(?s)^(.*@)?(.*?)((?::[0-9]*)*)\z"
 
 
 def _authority_parts(authority: Column) -> Column:
-    """[user info with '@', host, ':port'] of an authority, from one regex pass.
+    """[user info with '@', host, port part] of an authority, from one regex pass.
 
-    The port part takes a whole run of colons, so 'h::' has host 'h'.
+    The port part is the whole trailing run of ':digits' groups ('h:80:' has
+    host 'h'); its last digit run is the port.
     """
     return F.split(F.regexp_replace(authority, _AUTHORITY_PARTS, f"$1{_SEP}$2{_SEP}$3"), _SEP, -1)
 
@@ -156,7 +157,7 @@ def _authority_parts(authority: Column) -> Column:
 def _canonical_pieces(p: Column, a: Column, path: Column) -> Column:
     """Assemble a canonical URL from URL parts ``p``, authority parts ``a`` and the path to encode."""
     scheme = F.lower(p[SCHEME])
-    port = F.regexp_replace(a[2], "^:+", "")
+    port = F.regexp_extract(a[2], r"([0-9]+)[^0-9]*$", 1)
     default_port = (port == "") | ((scheme == "http") & (port == "80")) | ((scheme == "https") & (port == "443"))
     authority = F.concat(a[0], F.lower(a[1]), F.when(default_port, F.lit("")).otherwise(F.concat(F.lit(":"), port)))
     query = F.array_join(F.array_sort(F.split(percent_encode_non_printable(p[QUERY]), "&", -1)), "&")

@@ -33,7 +33,7 @@ def top_rated(books: DataFrame, n: int = 5) -> DataFrame:
 
 def numeric_score(score):
     text = ustrip(score)
-    return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), text.try_cast("double"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), text.try_cast("double"))
 
 
 def top_rated_numeric(books: DataFrame, n: int = 5) -> DataFrame:

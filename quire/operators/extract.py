@@ -231,7 +231,8 @@ def _with_info(pages: DataFrame) -> DataFrame:
 
 def extract_books(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     """One ``ok`` catalogue record per accepted detail page, keyed by capture ``seq``."""
-    return _with_info(detail_pages(captures, profile)).select(*book_record_columns(profile)).distinct()
+    records = _with_info(detail_pages(captures, profile)).select(*book_record_columns(profile))
+    return records.distinct().select(*BOOK_RECORD_COLUMNS)
 
 
 def _project(captures: DataFrame, cols: list[Column], profile: SiteProfile = BOOK_SITE) -> DataFrame:
