@@ -130,3 +130,12 @@ def test_short_page_actions(spark):
     ]
     got = {r.seq: (r.body_bytes, r.is_short, r.action) for r in triage.flag_short_pages(captures_df(spark, rows)).collect()}
     assert got == {1: (999, True, "retry"), 2: (1000, False, "none"), 3: (0, True, "warn"), 4: (1, True, "none")}
+
+
+def test_strict_parse_implies_normal_parse_on_tables(spark, medium):
+    caps = tables.captures(spark, medium)
+    normal = {r.seq: r.outcome for r in triage.route_responses(caps).collect()}
+    strict = {r.seq: r.outcome for r in triage.route_responses(caps, strict=True).collect()}
+    assert normal.keys() == strict.keys()
+    assert all(normal[s] == "parse" for s, o in strict.items() if o == "parse")
+    assert any(o != normal[s] for s, o in strict.items())
