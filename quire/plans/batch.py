@@ -67,42 +67,59 @@ def archive_pages(spark: SparkSession, tables_dir: str, archive_dir: str | None
 
 
 def route_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decide for every capture whether it is parsed, retried or failed.
+
+    The rules look at the transport error, a login redirect, the status, the
+    page kind, the body size and challenge markers.
+    """
     return triage.route_responses(tables.captures(spark, tables_dir))
 
 
 def route_responses_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stricter routing: challenge and error-status pages of every kind are rejected.
+
+    So such pages never overwrite good records.
+    """
     return triage.route_responses(tables.captures(spark, tables_dir), strict=True)
 
 
 def flag_short_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages whose body is empty or under 1,000 bytes, with the action the crawler takes for each page kind."""
     return triage.flag_short_pages(tables.captures(spark, tables_dir))
 
 
 def flag_challenge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index pages that are captcha or human-check challenges instead of content."""
     return triage.flag_challenge_pages(tables.captures(spark, tables_dir))
 
 
 def flag_login_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures whose final URL landed on a login or security page; they are refetched."""
     return triage.flag_login_redirects(tables.captures(spark, tables_dir))
 
 
 def retry_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each URL's rejected fetches in time order; the first three earn a retry, later ones are dropped."""
     return triage.retry_budget(tables.captures(spark, tables_dir))
 
 
 def fetch_error_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A failure record for every failed request of any page kind, ready to merge into the catalogue."""
     return triage.fetch_error_records(tables.captures(spark, tables_dir))
 
 
 def parse_error_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A parse-error record for each accepted detail page whose body cannot be read as UTF-8."""
     return triage.parse_error_records(tables.captures(spark, tables_dir))
 
 
 def fetch_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per worker node: fetch attempts, successes and success percentage."""
     return triage.fetch_success_rate(tables.captures(spark, tables_dir), "node")
 
 
 def capture_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily crawl health: captures and bytes per day, page kind and routing outcome."""
     return triage.capture_outcome_daily(tables.captures(spark, tables_dir))
 
 
@@ -110,50 +127,62 @@ def capture_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One catalogue record per accepted detail page, every field with its default when missing."""
     return extract.extract_books(tables.captures(spark, tables_dir))
 
 
 def extract_book_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Book id and URL of each detail page, with a stable fallback id when the URL carries none."""
     return extract.extract_book_ids(tables.captures(spark, tables_dir))
 
 
 def extract_title_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title and cover image URL of each detail page."""
     return extract.extract_title_cover(tables.captures(spark, tables_dir))
 
 
 def extract_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating score (kept as text) and number of raters of each detail page."""
     return extract.extract_ratings(tables.captures(spark, tables_dir))
 
 
 def extract_info_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven labelled free-text fields of each detail page's information block."""
     return extract.extract_info_fields(tables.captures(spark, tables_dir))
 
 
 def extract_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publisher of each detail page, tags removed."""
     return extract.extract_publisher(tables.captures(spark, tables_dir))
 
 
 def extract_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors and translators of each detail page, spaces removed, joined by ' / '."""
     return extract.extract_people(tables.captures(spark, tables_dir))
 
 
 def extract_people_same_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors and translators taken from their own line only, so later publisher or series links never count."""
     return extract.extract_people(tables.captures(spark, tables_dir), same_line=True)
 
 
 def extract_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series name of each detail page when the page links or wraps it."""
     return extract.extract_series(tables.captures(spark, tables_dir))
 
 
 def extract_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag list of each detail page, read from its criteria script value."""
     return extract.extract_tags(tables.captures(spark, tables_dir))
 
 
 def extract_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of short comments and reviews shown on each detail page."""
     return extract.extract_engagement(tables.captures(spark, tables_dir))
 
 
 def extract_ebook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-book price and link of each detail page, each present only when found."""
     return extract.extract_ebook(tables.captures(spark, tables_dir))
 
 
@@ -166,37 +195,45 @@ def near_duplicate_detail_pages(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def extract_tag_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag-list links of parsed index pages; each becomes a list request exempt from dedupe."""
     return links.extract_tag_links(tables.captures(spark, tables_dir))
 
 
 def extract_book_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Book links of parsed list pages; each becomes a deduplicated detail request of higher priority."""
     return links.extract_book_links(tables.captures(spark, tables_dir))
 
 
 def extract_next_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-page link of each parsed list page that listed at least one book."""
     return links.extract_next_page(tables.captures(spark, tables_dir))
 
 
 def resolve_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every link of every parsed page, made absolute against the page URL or its base element."""
     return links.resolve_links(tables.captures(spark, tables_dir))
 
 
 def filter_onsite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracted requests kept when they point at the site or a subdomain; dedupe-exempt requests always pass."""
     found = links.extracted_requests(tables.captures(spark, tables_dir))
     return links.filter_onsite(found).select("src_seq", "pos", "url", "kind", "priority", "dont_filter")
 
 
 def drop_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracted requests minus those already issued or repeated in the batch; exempt requests pass unrecorded."""
     found = links.filter_onsite(links.extracted_requests(tables.captures(spark, tables_dir)))
     kept = links.drop_seen(found, tables.seen_requests(spark, tables_dir))
     return kept.select("canonical_url", "url", "kind", "priority", "dont_filter", "src_seq", "pos", "new_seen")
 
 
 def link_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links found per parsed index or list page, with size and status, to spot layout changes."""
     return links.link_yield(tables.captures(spark, tables_dir))
 
 
 def fingerprint_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical form and fingerprint of every request URL, so spellings of one request compare equal."""
     return links.fingerprint_requests(
         tables.frontier(spark, tables_dir), tables.seen_requests(spark, tables_dir), tables.captures(spark, tables_dir)
     )
@@ -217,26 +254,32 @@ def seed_crawl_queue(spark: SparkSession, tables_dir: str, queue_dir: str | None
 
 
 def frontier_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests waiting in the saved frontier per page kind: all rows and distinct requests."""
     return fr.frontier_size(tables.frontier(spark, tables_dir))
 
 
 def next_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next 100 requests to fetch: highest priority first (detail before list), then shallowest."""
     return fr.next_batch(tables.frontier(spark, tables_dir), 100)
 
 
 def pace_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next batch spread over time so each host gets one request per 5-second download delay."""
     return fr.pace_by_host(tables.frontier(spark, tables_dir), 100, 5)
 
 
 def compact_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seen set reduced to one entry per request identity, with when it was first seen."""
     return fr.compact_seen(tables.seen_requests(spark, tables_dir))
 
 
 def pending_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved frontier requests no capture answers yet, for an external fetcher."""
     return fr.pending_requests(tables.frontier(spark, tables_dir), tables.captures(spark, tables_dir))
 
 
 def match_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each frontier request with its latest capture; requests with none stay pending."""
     return fr.match_captures(tables.frontier(spark, tables_dir), tables.captures(spark, tables_dir))
 
 
@@ -251,7 +294,10 @@ def load_frontier_state(spark: SparkSession, state_dir: str, tables_dir: str) ->
     """The newest saved frontier and seen set, or the tables' own when nothing was saved yet."""
     f = snapshots.read_latest(spark, state_dir + "/frontier")
     s = snapshots.read_latest(spark, state_dir + "/seen")
-    stored_f = f.select(*FRONTIER.fieldNames()[:-1], F.lit(None).cast("timestamp_ntz").alias("enqueued_at")) if f is not None else tables.frontier(spark, tables_dir)
+    if f is not None:
+        stored_f = f.select(*FRONTIER.fieldNames()[:-1], F.lit(None).cast("timestamp_ntz").alias("enqueued_at"))
+    else:
+        stored_f = tables.frontier(spark, tables_dir)
     stored_s = s if s is not None else tables.seen_requests(spark, tables_dir)
     return stored_f, stored_s
 
@@ -294,14 +340,17 @@ def resume_crawl(spark: SparkSession, tables_dir: str, state_dir: str | None = N
 
 
 def crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow start URL, tag index, list, next and detail pages over the captures until nothing new appears."""
     return crawl_ops.crawl(tables.start_urls(spark, tables_dir), tables.captures(spark, tables_dir))
 
 
 def pagination_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag's first list page: how many chained pages the crawl reached and how many books they link."""
     return crawl_ops.pagination_depth(tables.start_urls(spark, tables_dir), tables.captures(spark, tables_dir))
 
 
 def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books the crawl reached against the catalogue: both, reached but missing, stored but not reached."""
     return crawl_ops.crawl_coverage(
         tables.start_urls(spark, tables_dir), tables.captures(spark, tables_dir), tables.books(spark, tables_dir)
     )
@@ -362,11 +411,13 @@ def crawl_and_load(
 
 
 def stamp_crawl_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every write with a crawl time; missing ones are filled with the run time."""
     stamped = merge.stamp_crawl_time(merge.distinct_writes(tables.book_writes(spark, tables_dir)))
     return stamped.select("seq", "book_id", "crawl_time", "stamped")
 
 
 def apply_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The write log after the user record stages (the shipped stage is the identity), copies counted once."""
     return merge.apply_stages(merge.distinct_writes(tables.book_writes(spark, tables_dir)))
 
 
@@ -401,10 +452,12 @@ def load_book_writes(spark: SparkSession, tables_dir: str, catalogue_dir: str |
 
 
 def upsert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For one merge of the write log: operations, keys inserted, keys actually modified and keys left unchanged."""
     return merge.upsert_stats(tables.books(spark, tables_dir), tables.book_writes(spark, tables_dir))
 
 
 def catalogue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields of which existing records a merge of the write log changes."""
     return merge.catalogue_changes(tables.books(spark, tables_dir), tables.book_writes(spark, tables_dir))
 
 
@@ -412,22 +465,27 @@ def catalogue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of catalogue records, error records included."""
     return catalog.count_books(tables.books(spark, tables_dir))
 
 
 def top_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest-rated records, scores compared as text as the store compares them."""
     return catalog.top_rated(tables.books(spark, tables_dir), 5)
 
 
 def top_rated_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest-rated records with scores compared as numbers."""
     return catalog.top_rated_numeric(tables.books(spark, tables_dir), 5)
 
 
 def most_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most recently crawled records."""
     return catalog.most_recent(tables.books(spark, tables_dir), 5)
 
 
 def catalogue_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue report: total, five highest-rated and five most recently crawled records."""
     return catalog.catalogue_stats(tables.books(spark, tables_dir), 5)
 
 
@@ -436,14 +494,17 @@ SAMPLE_KEYWORD = "sol"
 
 
 def search_books(spark: SparkSession, tables_dir: str, keyword: str = SAMPLE_KEYWORD) -> DataFrame:
+    """Records whose title matches a keyword as a case-insensitive regular expression."""
     return catalog.search_books(tables.books(spark, tables_dir), keyword)
 
 
 def error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per failure message, and how many lost their title to it, to judge what to recrawl."""
     return catalog.error_summary(tables.books(spark, tables_dir))
 
 
 def books_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact records and occurrences per catalogue tag."""
     return catalog.books_per_tag(tables.books(spark, tables_dir))
 
 
@@ -453,24 +514,30 @@ def recrawl_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publisher_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, rated records, average numeric score and raters per publisher."""
     return catalog.publisher_stats(tables.books(spark, tables_dir))
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per whole-point score bin, and unrated records."""
     return catalog.rating_histogram(tables.books(spark, tables_dir))
 
 
 def approx_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags holding at least 1% of all tag occurrences, with their counts, for a tag cloud."""
     return catalog.approx_top_tags(tables.books(spark, tables_dir))
 
 
 def approx_raters_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50/90/99/99.9th percentiles of rater counts over rated records."""
     return catalog.approx_raters_quantiles(tables.books(spark, tables_dir))
 
 
 def approx_body_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of body size per page kind."""
     return catalog.approx_body_size_quantiles(tables.captures(spark, tables_dir))
 
 
 def approx_distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct requests captured per page kind, exact for small kinds."""
     return catalog.approx_distinct_requests(tables.captures(spark, tables_dir))
