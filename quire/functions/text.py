@@ -33,10 +33,6 @@ def ustrip(col: Column) -> Column:
     return F.regexp_replace(col, rf"^{WS}+|{WS}+\z", "")
 
 
-def is_blank(col: Column) -> Column:
-    return F.coalesce(ustrip(col) == F.lit(""), F.lit(True))
-
-
 def strip_tags(col: Column) -> Column:
     """Delete every ``<...>`` tag, keeping the text between them."""
     return F.regexp_replace(col, r"<[^>]+>", "")

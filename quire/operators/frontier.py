@@ -17,9 +17,6 @@ from quire.operators import links as L
 from quire.operators.triage import routed_captures
 from quire.profile import BOOK_SITE, SiteProfile
 
-FRONTIER_COLUMNS = ["url", "kind", "priority", "depth", "referer", "dont_filter"]
-
-
 def seed_crawl_queue(start_urls: DataFrame) -> DataFrame:
     """One index request per distinct trimmed, non-empty start URL, exempt from dedupe."""
     trimmed = start_urls.select(ustrip(F.col("url")).alias("url")).filter(F.col("url") != "").distinct()

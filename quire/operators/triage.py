@@ -107,9 +107,6 @@ def outcome(
     return rule.otherwise(F.lit("parse"))
 
 
-SIGNAL_COLUMNS = CAPTURE_COLUMNS + ["body_bytes", "challenge", "login_redirect", "bad_encoding"]
-
-
 def signal_columns(profile: SiteProfile = BOOK_SITE) -> list[Column]:
     body = F.col("body")
     return [
