@@ -421,11 +421,20 @@ def apply_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.apply_stages(merge.distinct_writes(tables.book_writes(spark, tables_dir)))
 
 
-def validate_book_writes(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Check the write log; rows that fail a check are written to a quarantine folder."""
-    checked = merge.validate_book_writes(tables.book_writes(spark, tables_dir))
-    target = quarantine_dir or new_run_dir(spark, "write_quarantine")
-    checked.filter(~F.col("valid")).write.mode("errorifexists").parquet(target)
+def validate_book_writes(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None, catalogue_dir: str | None = None
+) -> DataFrame:
+    """Check the write log before merging: one row per write with the first failing check.
+
+    Rows that fail a check are set aside in a quarantine folder; the rows
+    that pass are merged into the catalogue, published as a new snapshot.
+    """
+    base = (quarantine_dir or new_run_dir(spark, "write_checks")).rstrip("/")
+    checked = write_table(merge.validate_book_writes(tables.book_writes(spark, tables_dir)), base + "/checked")
+    checked.filter(~F.col("valid")).drop("valid").write.mode("errorifexists").parquet(base + "/quarantine")
+    valid = checked.filter("valid").drop("reason", "valid")
+    merged = merge.load_book_writes(tables.books(spark, tables_dir), valid)
+    publish_catalogue(spark, merged, catalogue_dir or new_run_dir(spark, "catalogue"))
     return checked.select("seq", "book_id", "valid", "reason")
 
 

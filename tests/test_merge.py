@@ -118,3 +118,23 @@ def test_stages_run_in_priority_order(spark, medium):
     ]
     out = merge.apply_stages(writes, stages)
     assert all(r.title.endswith("-a-b") for r in out.collect())
+
+
+def test_validation_job_quarantines_and_merges_valid_rows(spark, scratch):
+    import os
+
+    from quire.plans import batch as jobs
+    from quire.sources import snapshots
+
+    folder = os.path.join(scratch, "tables")
+    # Made-up catalogue and write log for the test: one good write, one with a blank id.
+    spark.createDataFrame([], BOOKS).write.parquet(os.path.join(folder, "books.parquet"))
+    rows = [write(1, "ok", "2026-01-01 00:00:00", title="Good")]
+    rows.append(tuple(" " if c == "book_id" else v for c, v in zip(BOOK_WRITES.fieldNames(), write(2, "ok", None, title="Bad"))))
+    spark.createDataFrame(rows, BOOK_WRITES).write.parquet(os.path.join(folder, "book_writes.parquet"))
+    checks, catalogue = os.path.join(scratch, "checks"), os.path.join(scratch, "catalogue")
+    out = {r.seq: r.reason for r in jobs.validate_book_writes(spark, folder, checks, catalogue).collect()}
+    assert out == {1: None, 2: "blank_id"}
+    assert [r.seq for r in spark.read.parquet(os.path.join(checks, "quarantine")).collect()] == [2]
+    merged = spark.read.parquet(snapshots.latest_snapshot(spark, catalogue)).collect()
+    assert [(r.book_id, r.title) for r in merged] == [("1", "Good")]
