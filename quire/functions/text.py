@@ -84,16 +84,28 @@ def _decode_token(t: Column) -> Column:
     )
 
 
+def bind(col: Column, body) -> Column:
+    """``body(x)`` with ``x`` bound to ``col`` evaluated once (a one-element ``transform``).
+
+    Spark does not share a sub-expression that is used inside a lambda or a
+    conditional branch, so an expensive input referenced several times is
+    bound to a lambda variable instead.
+    """
+    return F.get(F.transform(F.array(col), body), 0)
+
+
 def decode_entities(col: Column) -> Column:
     """Decode HTML character references (named ones above and all numeric ones).
 
     Strings without '&' pass through untouched; the rest are tokenised into
     references and plain runs, each reference mapped and the pieces rejoined.
     """
-    tokens = F.regexp_extract_all(col, F.lit(_ENTITY_TOKEN), F.lit(0))
-    return F.when(F.instr(col, "&") == 0, col).otherwise(
-        F.array_join(F.transform(tokens, _decode_token), "")
-    )
+
+    def decode(s: Column) -> Column:
+        tokens = F.regexp_extract_all(s, F.lit(_ENTITY_TOKEN), F.lit(0))
+        return F.when(F.instr(s, "&") == 0, s).otherwise(F.array_join(F.transform(tokens, _decode_token), ""))
+
+    return bind(col, decode)
 
 
 def remove_spaces(col: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.html import attribute_value, has_attr_containing, has_class, has_id, open_tag, within
-from quire.functions.text import WS, decode_entities, digits_to_ascii, first_group, first_match, parse_int, remove_spaces, strip_tags, ustrip
+from quire.functions.text import WS, bind, decode_entities, digits_to_ascii, first_group, first_match, parse_int, remove_spaces, strip_tags, ustrip
 from quire.operators.triage import crawl_time_of, fallback_book_id, routed_rows
 from quire.profile import BOOK_SITE, SiteProfile
 
@@ -58,7 +58,7 @@ def title_cover(html: Column, profile: SiteProfile = BOOK_SITE) -> list[Column]:
     cover_tag = first_match(html, _COVER, 0)
     cover = F.when(cover_tag != "", decode_entities(attribute_value(cover_tag, _SRC_VALUE)))
     return [
-        F.when(F.coalesce(title, F.lit("")) == "", F.lit(profile.unknown_title)).otherwise(title).alias("title"),
+        F.coalesce(F.nullif(title, F.lit("")), F.lit(profile.unknown_title)).alias("title"),
         F.coalesce(cover, F.lit("")).alias("cover_url"),
     ]
 
@@ -71,7 +71,7 @@ def ratings(html: Column) -> list[Column]:
     the first digit run of the first span text in ``div.rating_sum``.
     """
     score_text = ustrip(decode_entities(first_match(html, _SCORE)))
-    score = F.when(F.coalesce(score_text, F.lit("")) != "", score_text)
+    score = F.nullif(score_text, F.lit(""))
     primary = first_match(html, _RATERS_SPAN)
     has_primary = F.coalesce(primary, F.lit("")) != ""
     primary_value = parse_int(decode_entities(primary))
@@ -115,7 +115,7 @@ def series(info: Column, profile: SiteProfile = BOOK_SITE) -> Column:
     lead = re.escape(profile.series_label) + r":</span>" + WS + r"*"
     in_span = ustrip(first_match(info, r"(?s)" + lead + r"<span[^>]*>(.*?)</span>"))
     in_link = ustrip(first_match(info, r"(?s)" + lead + r"<a[^>]*>(.*?)</a>"))
-    return F.coalesce(F.when(in_span != "", in_span), in_link, F.lit("")).alias("series")
+    return F.coalesce(F.nullif(in_span, F.lit("")), in_link, F.lit("")).alias("series")
 
 
 def _clean_names(names: Column) -> Column:
@@ -143,15 +143,21 @@ def people(info: Column, label: str, default: str, same_line: bool = False) -> C
     method1 = _clean_names(F.transform(F.regexp_extract_all(siblings, F.lit(_ANCHOR_TEXT), F.lit(1)), decode_entities))
 
     stretch = ustrip(first_match(info, r"(?s)" + label_re + r':</span>(.*?)(?:<br|<span class="pl">)'))
-    anchors = F.regexp_extract_all(stretch, F.lit(r"<a[^>]*>(.*?)</a>"), F.lit(1))
-    method2 = _clean_names(
-        F.when(F.coalesce(stretch, F.lit("")) == "", F.array().cast("array<string>"))
-        .when(F.size(anchors) > 0, anchors)
-        .otherwise(F.array(ustrip(strip_tags(stretch))))
-    )
-    names = F.when(F.coalesce(F.size(method1), F.lit(0)) > 0, method1).otherwise(method2)
-    joined = F.array_join(names, " / ")
-    return F.when(F.coalesce(F.size(names), F.lit(0)) > 0, joined).otherwise(F.lit(default))
+
+    def from_stretch(st: Column) -> Column:
+        anchors = F.regexp_extract_all(st, F.lit(r"<a[^>]*>(.*?)</a>"), F.lit(1))
+        return bind(
+            anchors,
+            lambda an: F.when(F.coalesce(st, F.lit("")) == "", F.array().cast("array<string>"))
+            .when(F.size(an) > 0, an)
+            .otherwise(F.array(ustrip(strip_tags(st)))),
+        )
+
+    method2 = _clean_names(bind(stretch, from_stretch))
+    # Kept names are never empty, so an empty join means "no names".
+    joined1 = F.nullif(F.array_join(method1, " / "), F.lit(""))
+    joined2 = F.nullif(F.array_join(method2, " / "), F.lit(""))
+    return F.coalesce(joined1, joined2, F.lit(default))
 
 
 def people_fields(info: Column, profile: SiteProfile = BOOK_SITE, same_line: bool = False) -> list[Column]:
@@ -167,7 +173,7 @@ def tags(html: Column) -> Column:
     value = F.nullif(first_match(script, _CRITERIA), F.lit(""))
     pieces = F.filter(F.split(value, r"\|"), lambda p: (F.instr(p, ":") > 0) & ~p.startswith("3:/"))
     picked = F.transform(pieces, lambda p: F.substring_index(p, ":", -1))
-    return F.when(value.isNull(), F.array().cast("array<string>")).otherwise(picked).alias("js_tags")
+    return F.coalesce(picked, F.array().cast("array<string>")).alias("js_tags")
 
 
 def engagement(html: Column) -> list[Column]:
