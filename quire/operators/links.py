@@ -206,37 +206,44 @@ def drop_seen(links: DataFrame, seen_requests: DataFrame) -> DataFrame:
     """Drop requests already issued or repeated in the batch; exempt requests pass unrecorded.
 
     Among non-exempt rows sharing a canonical URL the survivor is the one
-    with the smallest (src_seq, pos), NULL pos last.  It is chosen with a
-    ``min`` over a struct, which aggregates partially on each side of the
-    shuffle, so a URL linked from millions of pages costs no single task.
+    with the smallest (src_seq, pos), NULL pos last.  One aggregation does
+    it all: exempt rows group on their own identity, the others on the
+    canonical URL, and the survivor is a ``min`` over a struct, which
+    aggregates partially on each side of the shuffle, so a URL linked from
+    millions of pages costs no single task.  The seen set is joined first
+    as a marker, so the links are computed once.
     """
     canon = with_canonical(links)
     if "referer" not in canon.columns:
         canon = canon.withColumn("referer", F.lit(None).cast("string"))
-    exempt = canon.filter(F.col("dont_filter")).select(
-        "canonical_url", "url", "kind", "priority", "dont_filter", "src_seq", "pos", F.lit(False).alias("new_seen"),
-        "referer",
-    )
-    fresh = canon.filter(~F.col("dont_filter")).join(seen_identities(seen_requests), "canonical_url", "left_anti")
-    first = fresh.groupBy("canonical_url").agg(
+    seen = seen_identities(seen_requests).withColumn("_seen", F.lit(True))
+    live = canon.join(seen, "canonical_url", "left").filter(F.col("dont_filter") | F.col("_seen").isNull())
+    exempt = F.col("dont_filter")
+    survivors = live.groupBy(
+        "canonical_url",
+        "dont_filter",
+        F.when(exempt, F.col("src_seq")).alias("_own_seq"),
+        F.when(exempt, F.col("pos")).alias("_own_pos"),
+        F.when(exempt, F.col("url")).alias("_own_url"),
+        F.when(exempt, F.col("kind")).alias("_own_kind"),
+    ).agg(
         F.min(
             F.struct(
                 F.col("src_seq"), F.col("pos").isNull().alias("pos_null"), "pos", "url", "kind", "priority", "referer"
             )
         ).alias("m")
     )
-    kept = first.select(
+    return survivors.select(
         "canonical_url",
         "m.url",
         "m.kind",
         "m.priority",
-        F.lit(False).alias("dont_filter"),
+        "dont_filter",
         "m.src_seq",
         "m.pos",
-        F.lit(True).alias("new_seen"),
+        (~F.col("dont_filter")).alias("new_seen"),
         "m.referer",
     )
-    return exempt.unionByName(kept)
 
 
 def link_yield(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
