@@ -40,7 +40,8 @@ def run_time_literal(run_time: dt.datetime | str | None) -> Column:
     if run_time is None:
         ts = F.localtimestamp()
     elif isinstance(run_time, dt.datetime):
-        ts = F.lit(run_time.replace(tzinfo=None)).cast("timestamp_ntz")
+        # Passed as text so no time zone (Python's or the session's) shifts it.
+        ts = F.lit(run_time.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     else:
         ts = F.lit(str(run_time)).cast("timestamp_ntz")
     return F.date_format(ts, TIME_FORMAT)
