@@ -56,10 +56,8 @@ def page_signatures(
     # otherwise evaluate the hash on rows the page filters would drop).
     tf = write_table(tf.select("seq", "fetched_at", "book_id", "features"), f"{work}/features")
     model = MinHashLSH(numHashTables=num_hashes, seed=seed, inputCol="features", outputCol="hashes").fit(tf)
-    hashed = model.transform(tf).select("seq", "fetched_at", "book_id", F.posexplode("hashes").alias("i", "h"))
-    values = hashed.select("seq", "fetched_at", "book_id", "i", vector_to_array("h")[0].alias("v"))
-    sig = values.groupBy("seq", "fetched_at", "book_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "v"))), lambda s: s["v"]).alias("signature")
+    sig = model.transform(tf).select(
+        "seq", "fetched_at", "book_id", F.transform("hashes", lambda h: vector_to_array(h)[0]).alias("signature")
     )
     latest = sig.groupBy("book_id").agg(F.max(F.struct("fetched_at", "seq", "signature")).alias("m"))
     return latest.select("book_id", F.col("m.seq").alias("seq"), F.col("m.signature").alias("signature"))
