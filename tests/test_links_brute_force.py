@@ -46,3 +46,35 @@ def test_link_extractors_match(spark, medium):
     assert got_tags == want_tags
     assert got_books == want_books
     assert got_next == want_next
+
+
+def test_link_yield_counts(spark, medium):
+    caps = tables.captures(spark, medium)
+    routed = {r.seq: r.outcome for r in triage.route_responses(caps).collect()}
+    rows = {r.seq: r for r in caps.collect()}
+    want = {}
+    for seq, r in rows.items():
+        if r.kind not in ("index", "list") or routed[seq] != "parse":
+            continue
+        try:
+            html = bytes(r.body).decode("utf-8") if r.body is not None else None
+        except UnicodeDecodeError:
+            html = None
+        count = 0
+        if html is not None:
+            nodes = list(Dom(html).root.walk())
+            if r.kind == "index":
+                tags = hrefs(a for t in find(nodes, "table", cls="tagCol") for td in find(t.walk(), "td") for a in find(td.walk(), "a"))
+                if not tags:
+                    tags = hrefs(
+                        a for d in find(nodes, "div", cls="article") for t in find(d.walk(), "table")
+                        for td in find(t.walk(), "td") for a in find(td.walk(), "a")
+                    )
+                count = len(tags)
+            else:
+                books = hrefs(a for d in find(nodes, "div", cls="info") for h2 in find(d.elements(), "h2") for a in find(h2.elements(), "a"))
+                nxt = hrefs(a for s in find(nodes, "span", cls="next") for a in find(s.walk(), "a"))
+                count = len(books) + (1 if books and nxt else 0)
+        want[seq] = (count, len(r.body) if r.body is not None else 0, r.status)
+    got = {r.seq: (r.links, r.body_bytes, r.status) for r in links.link_yield(caps).collect()}
+    assert got == want
