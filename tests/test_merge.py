@@ -138,3 +138,25 @@ def test_validation_job_quarantines_and_merges_valid_rows(spark, scratch):
     assert [r.seq for r in spark.read.parquet(os.path.join(checks, "quarantine")).collect()] == [2]
     merged = spark.read.parquet(snapshots.latest_snapshot(spark, catalogue)).collect()
     assert [(r.book_id, r.title) for r in merged] == [("1", "Good")]
+
+
+def test_changes_and_stats_match_brute_force(spark, medium):
+    stored = {r.book_id: r.asDict() for r in tables.books(spark, medium).collect()}
+    log = sorted({r.seq: r.asDict() for r in tables.book_writes(spark, medium).collect()}.values(),
+                 key=lambda w: (w["crawl_time"] or RUN.strftime("%Y-%m-%d %H:%M:%S"), w["seq"]))
+    merged = {k: dict(v) for k, v in stored.items()}
+    for w in log:
+        w = dict(w, crawl_time=w["crawl_time"] or RUN.strftime("%Y-%m-%d %H:%M:%S"))
+        rec = merged.setdefault(w["book_id"], {c: None for c in BOOK_COLUMNS})
+        for c in BOOK_COLUMNS:
+            if w[c] is not None or (c == "rating_score" and w["record_kind"] == "ok"):
+                rec[c] = w[c]
+    changed = {k: sorted(c for c in BOOK_COLUMNS if stored[k][c] != merged[k][c]) for k in stored}
+    want_changes = {k: v for k, v in changed.items() if v}
+    got = {r.book_id: r.changed_fields for r in merge.catalogue_changes(tables.books(spark, medium), tables.book_writes(spark, medium), RUN).collect()}
+    assert got == want_changes
+    written = {w["book_id"] for w in log}
+    stats = merge.upsert_stats(tables.books(spark, medium), tables.book_writes(spark, medium), RUN).first()
+    assert (stats.operations, stats.inserted) == (len(log), len(written - stored.keys()))
+    assert stats.modified == len([k for k in written & stored.keys() if changed[k]])
+    assert stats.unchanged == len([k for k in written & stored.keys() if not changed[k]])
