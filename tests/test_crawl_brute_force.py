@@ -7,7 +7,7 @@ rules, the routing rule, and the DOM-based link extraction of the link test.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from quire.operators import crawl as C
 from quire.sources import tables
@@ -121,3 +121,36 @@ def test_crawl_matches_python_bfs(spark, medium):
     got = {r.canonical_url: (r.kind, r.depth, r.outcome, r.seq) for r in C.crawl(
         tables.start_urls(spark, medium), tables.captures(spark, medium)).collect()}
     assert got == visited
+
+
+def test_pagination_depth_matches_python_bfs(spark, medium):
+    caps = {r.seq: r.asDict() for r in tables.captures(spark, medium).collect()}
+    latest = {}
+    for c in caps.values():
+        key = canonical(c["url"])
+        if key not in latest or (c["fetched_at"], c["seq"]) > (latest[key]["fetched_at"], latest[key]["seq"]):
+            latest[key] = c
+    seeds = {u.strip() for u in (r.url for r in tables.start_urls(spark, medium).collect()) if u.strip()}
+    frontier = {canonical(u): ("index", True, None) for u in seeds}
+    visited = {}
+    while frontier:
+        reached = defaultdict(list)
+        for key, (kind, dont_filter, chain) in frontier.items():
+            c = latest.get(key)
+            outcome = "pending" if c is None else route(kind, dont_filter, c)
+            visited[key] = (kind, chain, outcome, c)
+            if outcome == "parse":
+                for via, url, target_kind, target_df in links_of(c):
+                    if via == kind:
+                        target = canonical(url)
+                        new_chain = target if (via == "index" and target_kind == "list") else chain
+                        reached[target].append((KIND_RANK[target_kind], not target_df, new_chain is None, new_chain or "", target_kind, target_df, new_chain))
+        frontier = {k: min(v)[4:] for k, v in reached.items() if k not in visited}
+    pages, books = Counter(), defaultdict(set)
+    for key, (kind, chain, outcome, c) in visited.items():
+        if kind == "list" and chain is not None:
+            pages[chain] += 1
+            if outcome == "parse":
+                books[chain] |= {canonical(u) for via, u, k, _ in links_of(c) if via == "list" and k == "detail"}
+    got = {r.first_page: (r.pages, r.books) for r in C.pagination_depth(tables.start_urls(spark, medium), tables.captures(spark, medium)).collect()}
+    assert got == {k: (n, len(books[k])) for k, n in pages.items()}
