@@ -154,3 +154,17 @@ def test_pagination_depth_matches_python_bfs(spark, medium):
                 books[chain] |= {canonical(u) for via, u, k, _ in links_of(c) if via == "list" and k == "detail"}
     got = {r.first_page: (r.pages, r.books) for r in C.pagination_depth(tables.start_urls(spark, medium), tables.captures(spark, medium)).collect()}
     assert got == {k: (n, len(books[k])) for k, n in pages.items()}
+
+
+def test_crawl_coverage_matches(spark, medium):
+    visits = C.crawl(tables.start_urls(spark, medium), tables.captures(spark, medium)).collect()
+    reached = set()
+    for v in visits:
+        m = re.match(r"^https://shelf\.example\.com/subject/([0-9]+)/", v.canonical_url)
+        if v.kind == "detail" and m:
+            reached.add(m.group(1))
+    stored = {r.book_id for r in tables.books(spark, medium).collect() if re.fullmatch(r"[0-9]+", r.book_id)}
+    got = C.crawl_coverage(tables.start_urls(spark, medium), tables.captures(spark, medium), tables.books(spark, medium)).first()
+    assert (got.reached, got.stored, got.both, got.missing, got.unreached) == (
+        len(reached), len(stored), len(reached & stored), len(reached - stored), len(stored - reached)
+    )
