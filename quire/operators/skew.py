@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def number_within_key(
-    df: DataFrame, key: str, order: list[str], name: str, num_partitions: int | None = None
+    df: DataFrame, key: str, order: list[str], name: str, num_partitions: int | None = None, dtype: str = "int"
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... within each ``key`` in ascending ``order`` (a total order)."""
     spark = df.sparkSession
@@ -30,6 +30,6 @@ def number_within_key(
     offsets = sizes.select(key, "_slice", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (
         local.join(offsets, [key, "_slice"])
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast(dtype))
         .drop("_slice", "_local", "_offset")
     )
