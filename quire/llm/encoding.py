@@ -21,7 +21,7 @@ Encode = Callable[[list[str]], list[list[int]]]
 class WordEncoder:
     """Encodes lists of words; remembers up to ``limit`` of them between slices."""
 
-    def __init__(self, encode: Encode, limit: int = 400_000) -> None:
+    def __init__(self, encode: Encode, limit: int = 800_000) -> None:
         self.encode, self.limit = encode, limit
         self._forget()
 

@@ -11,6 +11,7 @@ the capacity, the cell gets one more window.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import json
 import zlib
@@ -50,11 +51,13 @@ def byte_level_words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.if_else(runs, texts, marked), border)
 
 
+@functools.lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> WordEncoder:
     """Encoder with the ids of a byte-level BPE tokenizer file; special strings count as text.
 
     Where the file lists its tokens in merge order, tiktoken gives the same
     ids in a third of the time; it encodes all but very long words then.
+    A Python worker keeps its encoder, with the words it knows, between tasks.
     """
     slow = Tokenizer.from_str(tokenizer_json)
     slow.encode_special_tokens = True
@@ -109,21 +112,28 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int) -> DataFra
 
 def differencing(sizes: np.ndarray, k: int) -> list[np.ndarray]:
     """Karmarkar-Karp: indices of ``sizes`` in ``k`` groups of nearly equal sums."""
+    # A partial partition holds the sums of its k groups and one member of each (-1: none);
+    # ``leader`` leads from every other member to that one.
+    leader = np.arange(len(sizes))
     heap = []
     for i, size in enumerate(sizes.tolist()):
-        sums = np.zeros(k, np.int64)
-        sums[0] = size
-        heap.append((-size, i, sums, [[i]] + [[] for _ in range(k - 1)]))
+        sums, members = np.zeros(k, np.int64), np.full(k, -1)
+        sums[0], members[0] = size, i
+        heap.append((-size, i, sums, members))
     heapq.heapify(heap)
     while len(heap) > 1:
-        _, i, a, groups_a = heapq.heappop(heap)
-        _, _, b, groups_b = heapq.heappop(heap)
-        sums = a + b[::-1]
-        order = np.argsort(-sums, kind="stable")
-        joined = [groups_a[w] + groups_b[k - 1 - w] for w in order]
+        _, i, a, in_a = heapq.heappop(heap)
+        _, _, b, in_b = heapq.heappop(heap)
+        sums, in_b = a + b[::-1], in_b[::-1]
+        both = (in_a >= 0) & (in_b >= 0)
+        leader[in_b[both]] = in_a[both]
+        order = np.argsort(-sums)
         sums = sums[order]
-        heapq.heappush(heap, (int(sums[-1] - sums[0]), i, sums - sums[-1], joined))
-    return [np.array(g, np.int64) for g in heap[0][3]] if heap else []
+        heapq.heappush(heap, (int(sums[-1] - sums[0]), i, sums - sums[-1], np.maximum(in_a, np.where(both, -1, in_b))[order]))
+    while (leader[leader] != leader).any():
+        leader = leader[leader]
+    order = np.argsort(leader, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(leader[order])) + 1) if len(order) else []
 
 
 def even_windows(sizes: np.ndarray, capacity: int) -> list[np.ndarray]:
@@ -132,7 +142,7 @@ def even_windows(sizes: np.ndarray, capacity: int) -> list[np.ndarray]:
     while True:
         windows = differencing(sizes, k)
         if all(sizes[w].sum() <= capacity for w in windows):
-            return [w for w in windows if len(w)]
+            return windows
         k += 1
 
 
