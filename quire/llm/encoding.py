@@ -1,9 +1,9 @@
-"""Token ids of whole text columns, with every distinct word encoded once per task.
+"""Token ids of whole text columns, with every distinct word encoded once.
 
-Most of a corpus repeats a limited set of words, so a slice of texts is cut
-into words with Arrow, the distinct ones are encoded, and the ids of each text
-are put together with numpy.  The cut must lie where the tokenizer cuts too;
-each caller states why it does.
+A corpus repeats its words, so a slice of texts is cut into words with Arrow,
+the distinct ones are encoded, and the ids of each text are put together with
+numpy.  The cut must lie where the tokenizer cuts too; each caller states why it
+does.
 """
 
 from __future__ import annotations
@@ -15,42 +15,19 @@ import pyarrow as pa
 
 from quire.llm.arrays import gather
 
-Encode = Callable[[list[str]], list[list[int]]]
-
-
-class WordEncoder:
-    """Encodes lists of words; remembers up to ``limit`` of them between slices."""
-
-    def __init__(self, encode: Encode, limit: int = 800_000) -> None:
-        self.encode, self.limit = encode, limit
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 20, np.int32)
-        self.ends = np.zeros(1, np.int64)
-
-    def _rows(self, words: list[str]) -> np.ndarray:
-        """Row of each distinct word in the table of known ids, which grows by the new ones."""
-        if len(self.known) + len(words) > self.limit:
-            self._forget()
-        new = [w for w in words if w not in self.known]
-        if new:
-            encoded = self.encode(new)
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            ends = self.ends[-1] + np.cumsum(lengths)
-            while ends[-1] > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[self.ends[-1] : ends[-1]] = np.concatenate([np.asarray(e, np.int32) for e in encoded])
-            self.known.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new)), strict=True))
-            self.ends = np.concatenate([self.ends, ends])
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-
-    def __call__(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after the other, and the offsets of each text's ids."""
-        coded = words.flatten().dictionary_encode()
-        rows = self._rows(coded.dictionary.to_pylist())[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.int64)
-        starts, lengths = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        offsets = words.offsets.to_numpy().astype(np.int64)
-        return self.ids[gather(starts, lengths)], ends[offsets - offsets[0]]
+# From distinct words to all their ids in a row, and the number of ids of each word.
+Encode = Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]
+
+SLICE_BYTES = 12 << 20
+
+
+def encode_texts(words: pa.ListArray, encode: Encode) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts one after the other, and the offsets of each text's ids."""
+    coded = words.flatten().dictionary_encode()
+    offsets = words.offsets.to_numpy().astype(np.int64)
+    if not len(coded):
+        return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
+    ids, lengths = encode(coded.dictionary)
+    starts, rows = np.cumsum(lengths) - lengths, coded.indices.to_numpy()
+    ends = np.concatenate([[0], np.cumsum(lengths[rows])])
+    return ids[gather(starts[rows], lengths[rows])], ends[offsets - offsets[0]]

@@ -87,14 +87,18 @@ def smallest_reached(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
         roots = near
 
 
-def bucket_links(members: DataFrame, payload: str, link: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
+def bucket_links(
+    records: DataFrame, keys: DataFrame, payload: str, link: Callable[[list[np.ndarray]], np.ndarray]
+) -> DataFrame:
     """Links found in all buckets: ``id, n_links, root`` per record and bucket.
 
-    ``members`` has ``key, id, weight, meetings`` (all bucket keys of the
-    record) and an array column ``payload``.  ``link`` gets the payloads of a
-    bucket and returns a square matrix of which belong together.  A link
+    ``records`` has ``id, weight`` and an array column ``payload``, and
+    ``keys`` the buckets (``id, key``) of each.  ``link`` gets the payloads of
+    a bucket and returns a square matrix of which belong together.  A link
     counts with the other record's ``weight``.
     """
+    meetings = keys.groupBy("id").agg(F.collect_set("key").alias("meetings"))
+    members = records.select("id", "weight", payload).join(meetings, "id").withColumn("key", F.explode("meetings"))
 
     def count(batches):
         for table in whole_groups(batches):
@@ -156,27 +160,12 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def link_records(
-    records: DataFrame, buckets: DataFrame, payload: str, link: Callable[[list[np.ndarray]], np.ndarray]
+    records: DataFrame, keys: DataFrame, payload: str, link: Callable[[list[np.ndarray]], np.ndarray]
 ) -> DataFrame:
-    """``id, weight, n_links, component`` of every record, given the buckets (``id, key``) it shares.
+    """``id, links, component`` of every record with a link, from the buckets in ``keys`` (see ``bucket_links``).
 
-    ``records`` has ``id``, the number ``weight`` of equal records it stands
-    for, and an array column ``payload`` for ``link``.  ``n_links`` counts the
-    records linked directly, equal ones included.
+    ``links`` is the weight of all records linked directly, ``component`` the
+    smallest id reachable over links.
     """
-    keys = stored(blocks(buckets), "buckets")
-    meetings = keys.groupBy("id").agg(F.collect_set("key").alias("meetings"))
-    members = records.select("id", "weight", payload).join(meetings, "id").withColumn("key", F.explode("meetings"))
-    found = stored(bucket_links(members, payload, link), "found-links")
-    links = found.groupBy("id").agg(F.sum("n_links").alias("links"))
-    return (
-        records.select("id", "weight")
-        .join(links, "id", "left")
-        .join(components(found), "id", "left")
-        .select(
-            "id",
-            "weight",
-            (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
-            F.coalesce("component", "id").alias("component"),
-        )
-    )
+    found = stored(bucket_links(records, keys, payload, link), "found-links")
+    return found.groupBy("id").agg(F.sum("n_links").alias("links")).join(components(found), "id")

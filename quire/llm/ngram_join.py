@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.arrays import gather, slices, words
-from quire.llm.links import link_records
+from quire.llm.links import blocks, bucket_links, link_records
 from quire.llm.stored import stored
 
 SIGNATURE = 64
@@ -30,7 +30,9 @@ DEPTH = 4
 SMALL_NODE = 256
 SECOND_CHILD = 0.25
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SETS = "doc_id long, n int, s1 long, s2 long, signature array<int>, shingles array<int>"
+# Sets with this share of equal signature values are compared in full.  At a similarity of
+# 0.8 a signature stays below it about once in a thousand million pairs.
+LIKELY = 0.5
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -77,34 +79,42 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1).astype(np.uint32).view(np.int32)
 
 
-def document_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Size, two sums that identify the set, MinHash signature and shingles of every document with a word."""
+def lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
 
-    def sets(batches):
-        for batch in slices(batches, "text"):
-            shingles, offsets = shingle_sets(batch.column("text"), shingle_words)
-            some = np.flatnonzero(np.diff(offsets))
-            if not len(some):
-                continue
-            offsets = np.append(offsets[some], offsets[-1])
+
+def some_sets(batches, shingle_words: int):
+    """Ids, shingle hashes and offsets of the documents with a word, slice by slice."""
+    for batch in slices(batches, "text"):
+        shingles, offsets = shingle_sets(batch.column("text"), shingle_words)
+        some = np.flatnonzero(np.diff(offsets))
+        if len(some):
+            yield batch.column("doc_id").take(pa.array(some)).cast(pa.int64()), shingles, np.append(offsets[some], offsets[-1])
+
+
+def document_signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Set size, two sums that identify the set and MinHash signature of every document with a word."""
+
+    def signed(batches):
+        for ids, shingles, offsets in some_sets(batches, shingle_words):
             scrambled = mixed(shingles + MIX)
-            ends = offsets.astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(some)).cast(pa.int64()),
-                    pa.array(np.diff(ends)),
-                    pa.array(np.add.reduceat(scrambled, offsets[:-1]).view(np.int64)),
-                    pa.array(np.add.reduceat(mixed(scrambled), offsets[:-1]).view(np.int64)),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.arange(0, SIGNATURE * len(some) + 1, SIGNATURE, np.int32)),
-                        pa.array(signatures(shingles, offsets).ravel()),
-                    ),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles.astype(np.uint32).view(np.int32))),
-                ],
-                ["doc_id", "n", "s1", "s2", "signature", "shingles"],
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(sets, SETS)
+            sums = [np.add.reduceat(x, offsets[:-1]).view(np.int64) for x in (scrambled, mixed(scrambled))]
+            rows = np.arange(len(ids) + 1) * SIGNATURE
+            columns = [ids, np.diff(offsets).astype(np.int32), *sums, lists(signatures(shingles, offsets).ravel(), rows)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns[:4]), columns[4]], ["doc_id", "n", "s1", "s2", "signature"])
+
+    schema = "doc_id long, n int, s1 long, s2 long, signature array<int>"
+    return docs.select("doc_id", "text").mapInArrow(signed, schema)
+
+
+def document_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``id, shingles`` of every document with a word."""
+
+    def shingled(batches):
+        for ids, shingles, offsets in some_sets(batches, shingle_words):
+            yield pa.RecordBatch.from_arrays([ids, lists(shingles.astype(np.uint32).view(np.int32), offsets)], ["id", "shingles"])
+
+    return docs.select("doc_id", "text").mapInArrow(shingled, "id long, shingles array<int>")
 
 
 def children(node: Column) -> Column:
@@ -142,6 +152,15 @@ def chosen_paths(classes: DataFrame, runs: int) -> DataFrame:
     return level
 
 
+def likely(signed: list[np.ndarray]) -> np.ndarray:
+    """Which signatures of a bucket agree often enough for their sets to be compared."""
+    rows = np.stack(signed)
+    equal = np.zeros((len(rows), len(rows)), np.int16)
+    for column in rows.T:
+        equal += column[:, None] == column[None, :]
+    return equal >= LIKELY * SIGNATURE
+
+
 def similar(threshold: float):
     """Compares the shingle sets of a bucket: which pairs reach the threshold."""
 
@@ -181,14 +200,21 @@ def similarity_join(
     ``text`` are read.  Shingles are 32-bit hashes, which moves a similarity
     by less than a ten-thousandth.
     """
-    sets = stored(document_sets(docs, shingle_words), "shingle-sets")
+    sets = stored(document_signatures(docs, shingle_words), "signatures")
     same = ["n", "s1", "s2"]
     grouped = sets.groupBy(*same).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("weight"))
     grouped = stored(grouped, "classes")
-    classes = sets.join(grouped.select(F.col("id").alias("doc_id"), "id", "weight"), "doc_id")
-    paths = chosen_paths(classes.select("id", "signature"), runs_needed(threshold, recall))
-    linked = link_records(classes, paths, "shingles", similar(threshold))
-    per_class = grouped.join(linked.drop("weight"), "id").withColumnRenamed("component", "class_id")
+    classes = sets.select(F.col("doc_id").alias("id"), "signature").join(grouped.select("id", "weight"), "id")
+    keys = stored(blocks(chosen_paths(classes, runs_needed(threshold, recall))), "buckets")
+    near = stored(bucket_links(classes, keys, "signature", likely).select("id").distinct(), "likely")
+    texts = docs.select("doc_id", "text").join(near.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    shingled = document_shingles(texts, shingle_words).join(grouped.select("id", "weight"), "id")
+    linked = link_records(shingled, keys.join(near, "id", "left_semi"), "shingles", similar(threshold))
+    per_class = grouped.join(linked, "id", "left").select(
+        *same,
+        F.coalesce("component", "id").alias("class_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
+    )
     joined = sets.select("doc_id", *same).join(per_class, same).select("doc_id", "class_id", "n_links")
     return docs.select("doc_id").join(joined, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quire.llm.arrays import slices
-from quire.llm.encoding import WordEncoder
+from quire.llm.encoding import SLICE_BYTES, Encode, encode_texts
 from quire.llm.stored import stored
 
 TAIL = 16
@@ -52,35 +52,54 @@ def byte_level_words(texts: pa.Array) -> pa.ListArray:
 
 
 @functools.lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
+def word_encoder(tokenizer_json: str) -> Encode:
     """Encoder with the ids of a byte-level BPE tokenizer file; special strings count as text.
 
     Where the file lists its tokens in merge order, tiktoken gives the same
-    ids in a third of the time; it encodes all but very long words then.
-    A Python worker keeps its encoder, with the words it knows, between tasks.
+    ids much faster.  It then encodes in one call all words that start with a
+    blank or line feed and have no other white space at their ends, as these
+    do not run together; the token lengths in bytes tell whose ids are whose.
     """
     slow = Tokenizer.from_str(tokenizer_json)
     slow.encode_special_tokens = True
     model = json.loads(tokenizer_json)["model"]
     vocab, merges = model["vocab"], model["merges"]
     pairs = ["".join(m.split(" ") if isinstance(m, str) else m) for m in merges]
+    n_ranks = 256 + len(pairs)
     letters = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in letters} | {
         chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in letters)
     }
 
-    def encode_slowly(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in slow.encode_batch_fast(words, add_special_tokens=False)]
+    def one_by_one(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in slow.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
 
-    if [vocab.get(p) for p in pairs] != list(range(256, 256 + len(pairs))):
-        return WordEncoder(encode_slowly)
-    ranks = {bytes(byte_of[c] for c in t): i for t, i in vocab.items() if i < 256 + len(pairs)}
+    if [vocab.get(p) for p in pairs] != list(range(256, n_ranks)):
+        return one_by_one
+    ranks = {bytes(byte_of[c] for c in t): i for t, i in vocab.items() if i < n_ranks}
     fast = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(words: list[str]) -> list[list[int]]:
-        return [fast.encode_ordinary(w) if len(w) < 1000 else encode_slowly([w])[0] for w in words]
-
-    return WordEncoder(encode)
+    token_bytes = np.zeros(n_ranks, np.int64)
+    token_bytes[list(ranks.values())] = [len(t) for t in ranks]
+
+    def encode(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        plain = pc.match_substring_regex(words, r"(?s)^[ \n][^\s\x{85}\p{Z}](.{0,1000}[^\s\x{85}\p{Z}\x0b])?$")
+        plain = plain.to_numpy(zero_copy_only=False)
+        joined, others = words.filter(pa.array(plain)), words.filter(pa.array(~plain))
+        word_ends = np.cumsum(pc.binary_length(joined).to_numpy(), dtype=np.int64)
+        text = joined.buffers()[2].slice(0, int(word_ends[-1])).to_pybytes().decode() if len(joined) else ""
+        ids = fast.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+        ends = np.searchsorted(np.cumsum(token_bytes[ids]), word_ends) + 1
+        other_ids, other_lengths = one_by_one(others)
+        lengths = np.zeros(len(words), np.int64)
+        lengths[plain], lengths[~plain] = np.diff(ends, prepend=0), other_lengths
+        # Both runs of ids are merged back into the order of the words.
+        merged = np.zeros(len(ids) + len(other_ids), np.int32)
+        from_plain = np.repeat(plain, lengths)
+        merged[from_plain], merged[~from_plain] = ids, other_ids
+        return merged, lengths
+
+    return encode
 
 
 def cut(n: int, capacity: int) -> list[int]:
@@ -94,9 +113,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int) -> DataFra
     """``doc_id, start, length, ids_crc32, doc_tokens`` of every piece of every document."""
 
     def pieces(batches):
-        encoder = word_encoder(tokenizer_json)
-        for batch in slices(batches, "text"):
-            ids, offsets = encoder(byte_level_words(batch.column("text")))
+        for batch in slices(batches, "text", SLICE_BYTES):
+            ids, offsets = encode_texts(byte_level_words(batch.column("text")), word_encoder(tokenizer_json))
             rows = []
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), offsets[:-1], offsets[1:], strict=True):
                 own = np.append(ids[a:b], END_OF_TEXT).astype("<u4")

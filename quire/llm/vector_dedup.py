@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.links import link_records
+from quire.llm.links import blocks, link_records
 from quire.llm.stored import stored
 from quire.llm.vectors import comparable, matrix, unit
 
@@ -88,6 +88,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = TABL
     coded = records.select("id", "vector").mapInArrow(codes, "id long, d int, codes array<long>")
     buckets = coded.select("id", F.explode(F.array_distinct("codes")).alias("code"), "d")
     buckets = stored(buckets.select("id", F.xxhash64("d", "code").alias("key")), "buckets")
+    keys = stored(blocks(buckets), "buckets")
 
     def link(rows: list[np.ndarray]) -> np.ndarray:
         if len({len(r) for r in rows}) > 1:
@@ -95,11 +96,13 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = TABL
         directions = unit(np.stack(rows))
         return directions @ directions.T >= threshold
 
-    linked = link_records(records, buckets, "vector", link).drop("weight")
-    per_copy = hashed.select(F.col("id").alias("vec_id"), *same).join(copies, same).join(
-        linked, F.col("first") == F.col("id")
+    linked = link_records(records, keys, "vector", link).withColumnRenamed("id", "first")
+    per_copy = hashed.select(F.col("id").alias("vec_id"), *same).join(copies.join(linked, "first", "left"), same)
+    found = per_copy.select(
+        "vec_id",
+        (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
+        F.coalesce("component", "first").alias("component"),
     )
-    found = per_copy.select("vec_id", "n_links", "component")
     return (
         vectors.select("vec_id")
         .join(found, "vec_id", "left")
