@@ -155,6 +155,8 @@ def chosen_paths(classes: DataFrame, runs: int) -> DataFrame:
 def likely(signed: list[np.ndarray]) -> np.ndarray:
     """Which signatures of a bucket agree often enough for their sets to be compared."""
     rows = np.stack(signed)
+    if len(rows) <= 64:
+        return (rows[:, None] == rows[None]).sum(axis=2) >= LIKELY * SIGNATURE
     equal = np.zeros((len(rows), len(rows)), np.int16)
     for column in rows.T:
         equal += column[:, None] == column[None, :]
