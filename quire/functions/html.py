@@ -3,9 +3,9 @@
 Spark has no HTML parser (its ``xpath`` needs well-formed XML and fails on
 real pages), so a selector is expressed as one regular expression that cuts
 out the scope element and captures inside it.  Class names are matched as
-whitespace-separated tokens and either quote style is accepted.  Scopes
-end at the scope element's first closing tag (or the end of a cut-off
-page), which is exact for the flat markup these pages use.
+whitespace-separated tokens and either quote style is accepted.  A scope that
+may hold elements of its own name ends where its own tag is closed
+(``body_of``, ``bodies_of``) or at the end of a cut-off page.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quire.functions.text import decode_entities, ustrip
+from quire.functions.text import bind, decode_entities, ustrip
 
 
 def has_class(token: str) -> str:
@@ -116,3 +116,43 @@ def scope(html: Column, pattern: str) -> Column:
 def scopes(html: Column, pattern: str) -> Column:
     """Group 1 of every match of ``pattern``, in document order."""
     return F.regexp_extract_all(html, F.lit(pattern), F.lit(1))
+
+
+def without_comments(html: Column) -> Column:
+    return F.regexp_replace(html, r"(?s)<!--.*?(?:-->|\z)", "")
+
+
+def _until_closed(rest: Column, name: str) -> Column:
+    """The text after an opening tag up to the closing tag that belongs to it."""
+    opening, closing = rf"(?i)^<(?:{name})[\s>/]", rf"(?i)^</(?:{name})[\s>/]"
+
+    def step(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + F.when(piece.rlike(closing), -1).when(piece.rlike(opening), 1).otherwise(0)
+        longer = state["length"] + F.when(depth > 0, F.length(piece)).otherwise(0)
+        return F.when(state["depth"] == 0, state).otherwise(F.struct(depth.alias("depth"), longer.alias("length")))
+
+    pieces = F.split(rest, rf"(?i)(?=</?(?:{name})[\s>/])", -1)
+    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("length"))
+    return F.substring(rest, F.lit(1), F.aggregate(pieces, start, step, lambda state: state["length"]))
+
+
+def body_of(html: Column, opening: str, name: str) -> Column:
+    """Content of the first element with the ``opening`` tag pattern, nested ones included; NULL without one."""
+    rest = F.get(F.regexp_extract_all(html, F.lit(rf"(?s){opening}(.*)"), F.lit(1)), 0)
+    return bind(rest, lambda r: _until_closed(r, name))
+
+
+def bodies_of(html: Column, opening: str, name: str) -> Column:
+    """Contents of all elements with the ``opening`` tag pattern, in document order."""
+
+    def from_parts(parts: Column) -> Column:
+        rests = F.transform(
+            parts,
+            lambda part, i: F.when(
+                part.rlike(rf"(?s)^{opening}"),
+                F.regexp_replace(F.array_join(F.slice(parts, i + 1, F.size(parts)), ""), rf"(?s)^{opening}", ""),
+            ),
+        )
+        return F.transform(F.filter(rests, lambda r: r.isNotNull()), lambda r: _until_closed(r, name))
+
+    return bind(F.split(html, rf"(?s)(?={opening})", -1), from_parts)

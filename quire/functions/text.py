@@ -7,6 +7,8 @@ higher-order functions) and never leaves for a Python worker.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,17 +17,10 @@ from pyspark.sql import functions as F
 # information separators U+001C-U+001F and NEL (U+0085).
 WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 
-# Named character references decoded in text and attribute values.
-NAMED_ENTITIES = {
-    "amp": "&",
-    "lt": "<",
-    "gt": ">",
-    "quot": '"',
-    "apos": "'",
-    "nbsp": "\u00a0",
-}
+# Named character references decoded in text and attribute values: all that HTML defines with a semicolon.
+NAMED_ENTITIES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
 
-_ENTITY_TOKEN = r"&(?:#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,7}|[A-Za-z][A-Za-z0-9]{0,31});|[^&]+|&"
+_ENTITY_TOKEN = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]{0,31});|[^&]+|&"
 
 
 def ustrip(col: Column) -> Column:
@@ -71,15 +66,18 @@ def _char_from_code_point(cp: Column) -> Column:
 
 
 def _decode_token(t: Column) -> Column:
-    expr = None
-    for name, char in NAMED_ENTITIES.items():
-        cond = t == F.lit(f"&{name};")
-        expr = F.when(cond, F.lit(char)) if expr is None else expr.when(cond, F.lit(char))
-    hex_cp = F.conv(F.regexp_extract(t, r"^&#[xX]([0-9a-fA-F]+);$", 1), 16, 10).cast("long")
-    dec_cp = F.regexp_extract(t, r"^&#([0-9]+);$", 1).cast("long")
+    # One literal, which Spark turns into a map once per plan.
+    named = F.str_to_map(
+        F.lit("\x02".join(f"&{name};\x01{text}" for name, text in NAMED_ENTITIES.items())), F.lit("\x02"), F.lit("\x01")
+    )
+    # Leading zeros do not count; longer numbers are beyond any character.
+    beyond = F.lit(0x110000).cast("long")
+    hex_cp = F.conv(F.regexp_extract(t, r"^&#[xX]0*([0-9a-fA-F]{1,7});$", 1), 16, 10).try_cast("long")
+    dec_cp = F.regexp_extract(t, r"^&#0*([0-9]{1,8});$", 1).try_cast("long")
     return (
-        expr.when(t.rlike(r"^&#[xX][0-9a-fA-F]+;$"), _char_from_code_point(hex_cp))
-        .when(t.rlike(r"^&#[0-9]+;$"), _char_from_code_point(dec_cp))
+        F.when(t.rlike(r"^&#[xX][0-9a-fA-F]+;$"), _char_from_code_point(F.coalesce(hex_cp, beyond)))
+        .when(t.rlike(r"^&#[0-9]+;$"), _char_from_code_point(F.coalesce(dec_cp, beyond)))
+        .when(t.rlike(r"^&[A-Za-z][A-Za-z0-9]*;$"), F.coalesce(named[t], t))
         .otherwise(t)
     )
 

@@ -143,22 +143,15 @@ def approx_body_size_quantiles(captures: DataFrame) -> DataFrame:
     return out.select("kind", "bodies", *[F.col("q")[i].cast("long").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def approx_distinct_requests(captures: DataFrame, exact_below: int = 10_000, rsd: float = 0.01) -> DataFrame:
-    """Distinct canonical URLs captured per kind: HyperLogLog++ estimates, exact for small kinds.
+def approx_distinct_requests(captures: DataFrame) -> DataFrame:
+    """Distinct canonical URLs captured per kind, from one theta sketch each.
 
-    The sketch pass is a single partial aggregation.  Kinds whose estimate
-    is under ``exact_below`` (a per-kind row collected to the driver, one per
-    kind) are then counted exactly, so small counts carry no sketch error.
+    A sketch keeps up to 16,384 hashes: counts below that are exact, larger
+    ones are off by about one percent.
     """
-    canon = with_canonical(captures.select("kind", "url"))
-    estimates = canon.groupBy("kind").agg(F.approx_count_distinct("canonical_url", rsd).alias("distinct_requests"))
-    small = [r["kind"] for r in estimates.collect() if r["distinct_requests"] < exact_below]
-    if not small:
-        return estimates
-    exact = canon.filter(F.col("kind").isin(small)).groupBy("kind").agg(
-        F.count_distinct("canonical_url").alias("distinct_requests")
-    )
-    return estimates.filter(~F.col("kind").isin(small)).unionByName(exact)
+    sketch = F.theta_sketch_agg("canonical_url", 14)
+    per_kind = with_canonical(captures.select("kind", "url")).groupBy("kind").agg(sketch.alias("sketch"))
+    return per_kind.select("kind", F.theta_sketch_estimate("sketch").alias("distinct_requests"))
 
 
 # DuckDB SQL stating the same results over the raw tables (used as test oracles).

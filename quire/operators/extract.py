@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.html import attribute_value, has_attr_containing, has_class, has_id, open_tag, within
+from quire.functions.html import attribute_value, bodies_of, body_of, has_attr_containing, has_class, has_id, open_tag, within
 from quire.functions.text import WS, bind, decode_entities, digits_to_ascii, first_group, first_match, parse_int, remove_spaces, strip_tags, ustrip
 from quire.operators.triage import crawl_time_of, fallback_book_id, routed_rows
 from quire.profile import BOOK_SITE, SiteProfile
@@ -27,23 +27,25 @@ _SRC_VALUE = r"""(?is)\ssrc\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))$"""
 _HREF_IN_TAG = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 _SCORE = r"(?s)" + open_tag("strong", has_class("rating_num")) + r"([^<]*)"
 _RATERS_SPAN = r"(?s)" + open_tag("a", has_class("rating_people")) + within("a") + open_tag("span") + r"([^<]*)"
-_RATING_SUM_TEXT = r"(?s)" + open_tag("div", has_class("rating_sum")) + within("div") + open_tag("span") + r"([^<]+)"
-_INFO = r"(?s)(" + open_tag("div", has_id("info")) + r".*?(?:</(?i:div)\s*>|$))"
+_RATING_SUM = open_tag("div", has_class("rating_sum"))
+_SPAN_TEXT = r"(?s)" + open_tag("span") + r"([^<]+)"
+_INFO = open_tag("div", has_id("info"))
 _CRITERIA = r"criteria" + WS + r"*=" + WS + r"""*['"]([^'"]+)['"]"""
 _SCRIPT = r"(?s)" + open_tag("script") + r"(.*?)(?:</(?i:script)\s*>|$)"
-_EBOOK_SCOPE = (
-    r"(?s)" + open_tag("div", has_id("buyinfo-printed")) + r".*?" + open_tag("li", has_class("ebook"))
-    + r"(.*?)(?:</(?i:li)\s*>|$)"
-)
+_PRINTED = open_tag("div", has_id("buyinfo-printed"))
+_EBOOK_ITEM = open_tag("li", has_class("ebook"))
 _EBOOK_ANCHOR = r"(?s)" + open_tag("span", has_class("buy-info")) + within("span") + r"(<(?i:a)(?=[\s>/])[^>]*>)([^<]*)"
 _EBOOK_PRICE = r"¥" + WS + r"*([0-9]+\.[0-9]+)"
 _INNERMOST_SPAN = r"(?s)<(?i:span)(?=[\s>/])[^>]*>(?:(?!<(?i:span)[\s>/]|</(?i:span)\s*>).)*</(?i:span)\s*>"
 _ANCHOR_TEXT = r"(?s)<(?i:a)(?=[\s>/])[^>]*>([^<]*)"
 
 
+_SECTION_HEAD = open_tag("div", has_class("mod-hd"))
+
+
 def _engagement_pattern(needle: str) -> str:
     return (
-        r"(?s)" + open_tag("div", has_class("mod-hd")) + within("div") + open_tag("h2") + within("h2")
+        r"(?s)" + open_tag("h2") + within("h2")
         + open_tag("a", has_attr_containing("href", needle)) + within("a") + open_tag("span") + r"([^<]*)"
     )
 
@@ -75,7 +77,7 @@ def ratings(html: Column) -> list[Column]:
     primary = first_match(html, _RATERS_SPAN)
     has_primary = F.coalesce(primary, F.lit("")) != ""
     primary_value = parse_int(decode_entities(primary))
-    fallback_text = digits_to_ascii(ustrip(decode_entities(first_match(html, _RATING_SUM_TEXT))))
+    fallback_text = digits_to_ascii(ustrip(decode_entities(first_match(body_of(html, _RATING_SUM, "div"), _SPAN_TEXT))))
     fallback = F.coalesce(F.regexp_extract(fallback_text, r"([0-9]+)", 1).try_cast("long"), F.lit(0))
     broken = has_primary & primary_value.isNull()
     return [
@@ -90,7 +92,9 @@ def ratings(html: Column) -> list[Column]:
 
 def info_scope(html: Column) -> Column:
     """HTML of the ``#info`` element as served, with '&nbsp;' read as U+00A0."""
-    return F.replace(first_match(html, _INFO), F.lit("&nbsp;"), F.lit("\u00a0"))
+    # The closing tag ends the last line of the block.
+    info = F.concat(F.coalesce(body_of(html, _INFO, "div"), F.lit("")), F.lit("</div>"))
+    return F.replace(info, F.lit("&nbsp;"), F.lit("\u00a0"))
 
 
 def labelled(info: Column, label: str, stop: str = "<br") -> Column:
@@ -169,7 +173,7 @@ def people_fields(info: Column, profile: SiteProfile = BOOK_SITE, same_line: boo
 
 def tags(html: Column) -> Column:
     """Tags from the first script mentioning 'criteria': pieces with ':' not starting '3:/', text after the last ':'."""
-    script = F.get(F.filter(F.regexp_extract_all(html, F.lit(_SCRIPT), F.lit(0)), lambda s: s.contains("criteria")), 0)
+    script = F.get(F.filter(F.regexp_extract_all(html, F.lit(_SCRIPT), F.lit(0)), lambda s: F.regexp_extract(s, _SCRIPT, 1).contains("criteria")), 0)
     value = F.nullif(first_match(script, _CRITERIA), F.lit(""))
     pieces = F.filter(F.split(value, r"\|"), lambda p: (F.instr(p, ":") > 0) & ~p.startswith("3:/"))
     picked = F.transform(pieces, lambda p: F.substring_index(p, ":", -1))
@@ -177,15 +181,17 @@ def tags(html: Column) -> Column:
 
 
 def engagement(html: Column) -> list[Column]:
+    heads = F.array_join(bodies_of(html, _SECTION_HEAD, "div"), "\n")
+
     def count_of(needle: str) -> Column:
-        text = digits_to_ascii(decode_entities(first_match(html, _engagement_pattern(needle))))
+        text = digits_to_ascii(decode_entities(first_match(heads, _engagement_pattern(needle))))
         return F.nullif(first_match(text, r"全部([0-9]+)条"), F.lit("")).try_cast("long")
 
     return [count_of("comments").alias("comments_count"), count_of("reviews").alias("reviews_count")]
 
 
 def ebook(html: Column) -> list[Column]:
-    scope_html = first_match(html, _EBOOK_SCOPE)
+    scope_html = F.array_join(bodies_of(body_of(html, _PRINTED, "div"), _EBOOK_ITEM, "li"), "\n")
     anchor_tag = first_match(scope_html, _EBOOK_ANCHOR, 1)
     anchor_text = decode_entities(first_match(scope_html, _EBOOK_ANCHOR, 2))
     price = F.nullif(first_match(anchor_text, _EBOOK_PRICE), F.lit(""))

@@ -15,7 +15,19 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.html import anchor_hrefs, base_href, element_body, first_href, has_class, open_tag, scope, scopes, within, without_code
+from quire.functions.html import (
+    anchor_hrefs,
+    base_href,
+    bodies_of,
+    body_of,
+    element_body,
+    first_href,
+    has_class,
+    open_tag,
+    scopes,
+    without_code,
+    without_comments,
+)
 from quire.functions.text import ustrip
 from quire.functions.urls import fingerprint, resolve_many, url_parts, with_canonical, with_resolved
 from quire.operators.triage import routed_rows
@@ -24,11 +36,14 @@ from quire.profile import BOOK_SITE, SiteProfile
 LINK_COLUMNS = ["src_seq", "pos", "href", "url", "kind", "priority", "dont_filter"]
 
 _TAG_TABLES = element_body("table", has_class("tagCol"))
-_ARTICLES = element_body("div", has_class("article"))
+_ARTICLES = open_tag("div", has_class("article"))
 _ANY_TABLE = element_body("table")
 _CELLS = element_body("td")
-_INFO_H2 = r"(?s)" + open_tag("div", has_class("info")) + within("div") + open_tag("h2") + r"(.*?)(?:</(?i:h2)\s*>|$)"
-_NEXT_SPAN = element_body("span", has_class("next"))
+_INFO = open_tag("div", has_class("info"))
+_HEADING = element_body("h2")
+_NEXT_SPAN = open_tag("span", has_class("next"))
+# Elements other than anchors, whose anchors are no children of the heading.
+_WRAPPED = r"(?is)<(?!a[\s>/])([a-z][a-z0-9]*)(?=[\s>/])[^>]*>.*?</\1\s*>"
 
 
 def _cells_hrefs(tables: Column) -> Column:
@@ -38,20 +53,22 @@ def _cells_hrefs(tables: Column) -> Column:
 
 def tag_hrefs(html: Column) -> Column:
     """Hrefs in ``table.tagCol td a``; when there are none, in ``div.article table td a``."""
+    html = without_comments(html)
     primary = _cells_hrefs(scopes(html, _TAG_TABLES))
-    article_tables = F.flatten(F.transform(scopes(html, _ARTICLES), lambda d: F.regexp_extract_all(d, F.lit(_ANY_TABLE), F.lit(1))))
+    article_tables = F.flatten(F.transform(bodies_of(html, _ARTICLES, "div"), lambda d: F.regexp_extract_all(d, F.lit(_ANY_TABLE), F.lit(1))))
     fallback = _cells_hrefs(article_tables)
     return F.when(F.size(primary) > 0, primary).otherwise(fallback)
 
 
 def book_hrefs(html: Column) -> Column:
-    """Hrefs of the anchors in ``div.info h2``, document order, repeats kept."""
-    return F.flatten(F.transform(scopes(html, _INFO_H2), anchor_hrefs))
+    """Hrefs of the anchors that are children of an ``h2`` in ``div.info``, document order, repeats kept."""
+    headings = F.flatten(F.transform(bodies_of(without_comments(html), _INFO, "div"), lambda d: scopes(d, _HEADING)))
+    return F.flatten(F.transform(headings, lambda h: anchor_hrefs(F.regexp_replace(h, _WRAPPED, ""))))
 
 
 def next_href(html: Column) -> Column:
     """First href inside ``span.next``, or NULL."""
-    return first_href(scope(html, _NEXT_SPAN))
+    return first_href(body_of(without_comments(html), _NEXT_SPAN, "span"))
 
 
 def with_page_base(pages: DataFrame) -> DataFrame:

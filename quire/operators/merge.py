@@ -74,12 +74,8 @@ def identity_stage(df: DataFrame) -> DataFrame:
 
 def valid_time(text: Column) -> Column:
     """True when ``text`` is a real calendar time written exactly 'yyyy-MM-dd HH:mm:ss'."""
-    parsed = F.try_to_timestamp(text, F.lit(TIME_FORMAT))
-    return (
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
-        & parsed.isNotNull()
-        & (F.date_format(parsed, TIME_FORMAT) == text)
-    )
+    written = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+    return text.rlike(written) & text.try_cast("timestamp_ntz").isNotNull()
 
 
 def validation_reason(df: DataFrame) -> Column:

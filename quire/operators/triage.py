@@ -215,7 +215,8 @@ def fallback_book_id(url: Column, prefix: str, profile: SiteProfile = BOOK_SITE)
 
 
 def crawl_time_of(fetched_at: Column) -> Column:
-    return F.date_format(fetched_at, "yyyy-MM-dd HH:mm:ss")
+    """The capture time as text, to the second; no session time zone has a part in it."""
+    return F.substring(fetched_at.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def fetch_error_records(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:

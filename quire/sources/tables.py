@@ -20,35 +20,8 @@ def start_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "start_urls")
 
 
-# Largest input spread over the cores by a shuffle (bytes on disk).
-SPREAD_LIMIT_BYTES = 2 << 30
-
-
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes on disk under ``path`` (a file or a folder)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
-
-
-def spread(df: DataFrame, path: str) -> DataFrame:
-    """Spread a small scan that has fewer input splits than the cluster has cores.
-
-    A small table written as one row group reads as one task; page parsing
-    is CPU-heavy, so such a scan is round-robin repartitioned over the
-    default parallelism.  Only inputs under ``SPREAD_LIMIT_BYTES`` are
-    spread, so the shuffle stays small; large inputs already have many
-    splits and pass through unchanged.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and input_bytes(spark, path) < SPREAD_LIMIT_BYTES:
-        return df.repartition(cores)
-    return df
-
-
 def captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "captures"), table_path(tables_dir, "captures"))
+    return read_table(spark, tables_dir, "captures")
 
 
 def books(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 
 from quire.operators import crawl as C
 from quire.sources import tables
-from tests.test_extract_brute_force import Dom, find
+from tests.dom import Dom, find
 from tests.test_generic_pages import PARTS, resolve
 
 KIND_RANK = {"index": 0, "list": 1, "detail": 2}

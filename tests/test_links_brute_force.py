@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from quire.operators import links, triage
 from quire.sources import tables
-from tests.test_extract_brute_force import Dom, find
+from tests.dom import Dom, find
 from tests.test_generic_pages import resolve
 
 
