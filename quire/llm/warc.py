@@ -26,7 +26,7 @@ SEGMENT = 1 << 20
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
-def segments(payload: Column, size: int = SEGMENT) -> Column:
+def segments(payload: Column, size: int) -> Column:
     """Pieces of a payload of at most ``size`` characters, none with a whole version line."""
     pieces = F.split(payload, r"(?<=WARC/)(?=1\.1\r\n)", -1)
     return F.flatten(
@@ -60,7 +60,7 @@ def record_uri(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, path: str, min_bytes: int = 100) -> None:
+def write_archive(pages: DataFrame, path: str, min_bytes: int = 100, segment: int = SEGMENT) -> None:
     """Write every page (``page_id, url, html``) as a WARC record to new files at ``path``.
 
     A null html is an empty payload.  Of equal payloads of at least
@@ -69,7 +69,7 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 100) -> None:
     responses.  Other columns are ignored.
     """
     rows = with_originals(pages, min_bytes)
-    own = F.when(F.col("original").isNull(), segments(F.col("payload"))).otherwise(F.array(F.lit("")))
+    own = F.when(F.col("original").isNull(), segments(F.col("payload"), segment)).otherwise(F.array(F.lit("")))
     parts = rows.select("page_id", "url", "digest", "original", F.size(own).alias("n"), F.posexplode(own).alias("i", "part"))
     first = F.col("i") == 0
     block = F.concat(F.when(first, F.lit(HTTP_HEAD)).otherwise(F.lit("")), F.col("part"))
