@@ -4,9 +4,9 @@
 key to one task; when one URL or host holds a third of the rows, that task
 does a third of the work.  Here the rows are range-partitioned on
 (key, order...), which splits a hot key over many partitions by its order
-columns; each (key, partition) slice is numbered locally and written once, as another run
-of the range partitioning may cut elsewhere, and the slices' sizes, a table of at most keys + partitions rows, give each slice its
-offset.
+columns.  The partitioning is checkpointed, as a second run of it may cut
+elsewhere.  Each (key, partition) slice is numbered locally, and the slices'
+sizes, a table of at most keys + partitions rows, give each slice its offset.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.sources.workspace import new_run_dir, write_table
-
 
 def number_within_key(
     df: DataFrame, key: str, order: list[str], name: str, num_partitions: int | None = None, dtype: str = "int"
@@ -23,11 +21,10 @@ def number_within_key(
     """Add ``name``: 1, 2, ... within each ``key`` in ascending ``order`` (a total order)."""
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
-    numbered = ranged.withColumn(
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order))
     )
-    local = write_table(numbered, new_run_dir(spark, "numbered"))
     sizes = local.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(key, "_slice", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
