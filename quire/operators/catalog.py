@@ -202,29 +202,29 @@ SCAN_BOOKS_SQL = "SELECT * FROM books"
 def recrawl_candidates(books: DataFrame, stale_days: int = 30, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     """Catalogue records worth fetching again, with the reason, most urgent first.
 
-    Reasons: ``failed`` (a failure overwrote the title), ``error`` (a failure
-    message is on record), ``no_time`` (never stamped) and ``stale`` (crawled
-    more than ``stale_days`` before the newest crawl in the catalogue).  The
-    newest crawl time is one aggregate value, read once.
+    Reasons: ``failed`` (a failure overwrote the title), ``no_time`` (no
+    readable crawl time) and ``stale`` (crawled more than ``stale_days``
+    before the newest crawl in the catalogue).  A failure message beside a good
+    title is from before the last success and is no reason.  The newest crawl
+    time is one aggregate value, read once.
     """
-    newest = books.agg(F.max("crawl_time")).first()[0]
-    parsed = F.try_to_timestamp(F.col("crawl_time"), F.lit("yyyy-MM-dd HH:mm:ss"))
-    cutoff = F.try_to_timestamp(F.lit(newest), F.lit("yyyy-MM-dd HH:mm:ss")) - F.make_interval(days=F.lit(stale_days))
+    parsed = F.col("crawl_time").try_cast("timestamp_ntz")
+    newest = books.agg(F.max(parsed)).first()[0]
+    cutoff = F.lit(str(newest) if newest else None).cast("timestamp_ntz") - F.make_interval(days=F.lit(stale_days))
     reason = (
         F.when(F.col("title").isin(profile.fetch_error_title, profile.parse_error_title), F.lit("failed"))
-        .when(F.col("error_info").isNotNull(), F.lit("error"))
-        .when(F.col("crawl_time").isNull(), F.lit("no_time"))
+        .when(parsed.isNull(), F.lit("no_time"))
         .when(parsed < cutoff, F.lit("stale"))
     )
-    urgency = F.when(reason == "failed", 0).when(reason == "error", 1).when(reason == "no_time", 2).otherwise(3)
+    urgency = F.when(reason == "failed", 0).when(reason == "no_time", 1).otherwise(2)
     return books.select("book_id", "url", "crawl_time", reason.alias("reason"), urgency.alias("urgency")).filter(
         F.col("reason").isNotNull()
     )
 
 
-def publisher_stats(books: DataFrame) -> DataFrame:
-    """Records, rated records and average numeric score per publisher (error records left out)."""
-    ok = books.filter(F.col("error_info").isNull())
+def publisher_stats(books: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
+    """Records, rated records and average numeric score per publisher; records that show a failure are left out."""
+    ok = books.filter(~F.col("title").isin(profile.fetch_error_title, profile.parse_error_title))
     score = numeric_score(F.col("rating_score"))
     return ok.groupBy("publisher").agg(
         F.count(F.lit(1)).alias("records"),
@@ -246,7 +246,7 @@ SELECT publisher, count(*) AS records,
        count(TRY_CAST(trim(rating_score) AS DOUBLE)) AS rated,
        round(avg(TRY_CAST(trim(rating_score) AS DOUBLE)), 2) AS avg_score,
        sum(coalesce(rating_people, 0)) AS raters
-FROM books WHERE error_info IS NULL GROUP BY publisher
+FROM books WHERE title NOT IN ('请求失败', '解析出错') GROUP BY publisher
 """
 
 RATING_HISTOGRAM_SQL = """

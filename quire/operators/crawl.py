@@ -4,7 +4,7 @@ The loop is breadth-first over canonical URLs.  Two tables are built once:
 
 * ``answers``: per canonical URL, the routing signals of its latest capture
   (greatest fetched_at, then seq), chosen by a partial ``max`` aggregate;
-* ``edges``: every link on every capture, tagged with the request type it
+* ``edges``: every link on these latest captures, tagged with the request type it
   is followed from (tag links from index pages; book and next-page links
   from list pages), already filtered to the site.
 
@@ -121,7 +121,8 @@ def crawl_visits(
     spark = start_urls.sparkSession
     work = (work_dir or new_run_dir(spark, "crawl")).rstrip("/")
     answered = write_table(answers(captures, profile, signals), f"{work}/answers")
-    links = write_table(edges(captures, profile), f"{work}/edges")
+    followed = captures.join(answered.select("seq"), "seq", "left_semi")
+    links = write_table(edges(followed, profile), f"{work}/edges")
     seeds = with_canonical(seed_crawl_queue(start_urls)).select(
         "canonical_url",
         "kind",
@@ -150,7 +151,8 @@ def crawl_visits(
             .otherwise(F.col("parent_chain"))
             .alias("chain"),
         )
-        frontier = _pick_per_url(reached.join(visited.select("canonical_url"), "canonical_url", "left_anti"))
+        # One row per URL first, so a URL linked from everywhere meets the visited ones once.
+        frontier = _pick_per_url(reached).join(visited.select("canonical_url"), "canonical_url", "left_anti")
     return spark.read.parquet(f"{work}/visits").drop("round")
 
 

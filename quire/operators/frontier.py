@@ -17,6 +17,9 @@ from quire.operators import links as L
 from quire.operators.triage import routed_captures
 from quire.profile import BOOK_SITE, SiteProfile
 
+REQUEST_COLUMNS = ["canonical_url", "url", "kind", "priority", "depth", "referer", "dont_filter", "enqueued_at"]
+
+
 def seed_crawl_queue(start_urls: DataFrame) -> DataFrame:
     """One index request per distinct trimmed, non-empty start URL, exempt from dedupe."""
     trimmed = start_urls.select(ustrip(F.col("url")).alias("url")).filter(F.col("url") != "").distinct()
@@ -84,14 +87,13 @@ def capture_identities(captures: DataFrame) -> DataFrame:
 
 def pending_requests(frontier: DataFrame, captures: DataFrame) -> DataFrame:
     """Frontier identities no capture answers, with the smallest spelling, best priority, least depth, oldest time."""
-    canon = with_canonical(frontier)
-    waiting = canon.join(capture_identities(captures), "canonical_url", "left_anti")
-    return waiting.groupBy("canonical_url").agg(
+    waiting = with_canonical(frontier).groupBy("canonical_url").agg(
         F.min("url").alias("url"),
         F.max("priority").alias("priority"),
         F.min("depth").alias("depth"),
         F.min("enqueued_at").alias("oldest"),
     )
+    return waiting.join(capture_identities(captures), "canonical_url", "left_anti")
 
 
 def latest_captures(captures: DataFrame) -> DataFrame:
@@ -116,7 +118,29 @@ def finished_identities(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -
 
 def new_requests(captures: DataFrame, seen_requests: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     """Requests extracted from the captures, kept on site and not seen before (``drop_seen`` rows)."""
-    return L.drop_seen(L.filter_onsite(L.extracted_requests(captures, profile), profile=profile), seen_requests)
+    return L.drop_seen(L.filter_onsite(L.request_rows(captures, profile), profile=profile), seen_requests)
+
+
+def best_requests(candidates: DataFrame) -> DataFrame:
+    """One request per canonical URL: highest priority, then least depth (NULL last), then smallest URL."""
+    best = candidates.groupBy("canonical_url").agg(
+        F.min(
+            F.struct(
+                (-F.col("priority")).alias("neg_priority"),
+                F.col("depth").isNull().alias("depth_null"),
+                "depth",
+                "url",
+                "kind",
+                "priority",
+                "dont_filter",
+                "referer",
+                "enqueued_at",
+            )
+        ).alias("m")
+    )
+    return best.select(
+        "canonical_url", "m.url", "m.kind", "m.priority", "m.depth", "m.referer", "m.dont_filter", "m.enqueued_at"
+    )
 
 
 def empty_like(df: DataFrame) -> DataFrame:
@@ -144,38 +168,19 @@ def advance_frontier(
     seen = empty_like(seen_requests) if flush else seen_requests
     if found is None:
         found = new_requests(captures, seen, profile)
-    stored_rows = with_canonical(stored).select(
-        "canonical_url", "url", "kind", "priority", "depth", "dont_filter", "referer"
-    )
+    stored_rows = with_canonical(stored).select(*REQUEST_COLUMNS)
     found_rows = found.select(
-        "canonical_url", "url", "kind", "priority", F.lit(None).cast("int").alias("depth"), "dont_filter", "referer"
+        "canonical_url", "url", "kind", "priority", F.lit(None).cast("int").alias("depth"), "referer", "dont_filter",
+        F.localtimestamp().alias("enqueued_at"),
     )
-    candidates = stored_rows.unionByName(found_rows).join(finished_identities(captures, profile), "canonical_url", "left_anti")
-    best = candidates.groupBy("canonical_url").agg(
-        F.min(
-            F.struct(
-                (-F.col("priority")).alias("neg_priority"),
-                F.col("depth").isNull().alias("depth_null"),
-                "depth",
-                "url",
-                "kind",
-                "priority",
-                "dont_filter",
-                "referer",
-            )
-        ).alias("m")
+    # Reduced to one row per URL first, so a hot URL meets the finished ones once.
+    best = best_requests(stored_rows.unionByName(found_rows)).join(
+        finished_identities(captures, profile), "canonical_url", "left_anti"
     )
     new_seen = found.filter("new_seen").select("canonical_url", "url", "kind")
     seen_ids = L.seen_identities(seen).unionByName(new_seen.select("canonical_url")).distinct()
     next_frontier = best.join(seen_ids.withColumn("seen_after", F.lit(True)), "canonical_url", "left").select(
-        "canonical_url",
-        F.col("m.url").alias("url"),
-        F.col("m.kind").alias("kind"),
-        F.col("m.priority").alias("priority"),
-        F.col("m.depth").alias("depth"),
-        F.col("m.referer").alias("referer"),
-        F.col("m.dont_filter").alias("dont_filter"),
-        F.coalesce(F.col("seen_after"), F.lit(False)).alias("seen_after"),
+        *REQUEST_COLUMNS, F.coalesce(F.col("seen_after"), F.lit(False)).alias("seen_after")
     )
     next_seen = seen.select("url", "kind", "seen_at").unionByName(
         new_seen.select("url", "kind", F.localtimestamp().alias("seen_at"))

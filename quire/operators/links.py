@@ -190,12 +190,17 @@ def page_requests(pages: DataFrame, as_index: Column, as_list: Column) -> DataFr
 
 def extracted_requests(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     """Tag, book and next-page requests (next-page rows have NULL ``pos``), with ``referer``; one pass."""
+    return request_rows(captures, profile).distinct()
+
+
+def request_rows(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
+    """``extracted_requests`` with the rows of redelivered captures repeated."""
     rows = routed_rows(captures, profile).filter(
         F.col("kind").isin("index", "list") & (F.col("outcome") == "parse") & F.col("html").isNotNull()
     )
     pages = with_page_base(rows.select("seq", "url", "kind", "html"))
     found = page_requests(pages, F.col("kind") == "index", F.col("kind") == "list")
-    return found.select(*LINK_COLUMNS, "referer").distinct()
+    return found.select(*LINK_COLUMNS, "referer")
 
 
 def onsite(url: Column, dont_filter: Column, domains: tuple[str, ...]) -> Column:
@@ -219,50 +224,46 @@ def seen_identities(seen_requests: DataFrame) -> DataFrame:
     return with_canonical(seen_requests.select("url")).select("canonical_url").distinct()
 
 
-def drop_seen(links: DataFrame, seen_requests: DataFrame) -> DataFrame:
-    """Drop requests already issued or repeated in the batch; exempt requests pass unrecorded.
+def first_requests(links: DataFrame) -> DataFrame:
+    """One row per request identity: the occurrence with the smallest (src_seq, pos), NULL pos last.
 
-    Among non-exempt rows sharing a canonical URL the survivor is the one
-    with the smallest (src_seq, pos), NULL pos last.  One aggregation does
-    it all: exempt rows group on their own identity, the others on the
-    canonical URL, and the survivor is a ``min`` over a struct, which
-    aggregates partially on each side of the shuffle, so a URL linked from
-    millions of pages costs no single task.  The seen set is joined first
-    as a marker, so the links are computed once.
+    Requests are identified by canonical URL; exempt ones each stand for
+    themselves, so they spread over the shuffle and match no canonical URL
+    (their key starts with a blank, which no URL does).  The ``min`` combines
+    partially before the shuffle, so a URL linked from millions of pages
+    costs no single task, and repeated rows change nothing.
     """
     canon = with_canonical(links)
     if "referer" not in canon.columns:
         canon = canon.withColumn("referer", F.lit(None).cast("string"))
-    seen = seen_identities(seen_requests).withColumn("_seen", F.lit(True))
-    live = canon.join(seen, "canonical_url", "left").filter(F.col("dont_filter") | F.col("_seen").isNull())
-    exempt = F.col("dont_filter")
-    survivors = live.groupBy(
-        "canonical_url",
-        "dont_filter",
-        F.when(exempt, F.col("src_seq")).alias("_own_seq"),
-        F.when(exempt, F.col("pos")).alias("_own_pos"),
-        F.when(exempt, F.col("url")).alias("_own_url"),
-        F.when(exempt, F.col("kind")).alias("_own_kind"),
-    ).agg(
-        F.min(
-            F.struct(
-                F.col("src_seq"), F.col("pos").isNull().alias("pos_null"), "pos", "url", "kind", "priority", "referer"
-            )
-        ).alias("m")
+    own = F.concat_ws(" ", F.lit(""), "src_seq", "pos", "kind", "url")
+    first = F.min(
+        F.struct(
+            "src_seq", F.col("pos").isNull().alias("pos_null"), "pos", "url", "kind", "priority", "referer",
+            "canonical_url", "dont_filter",
+        )
     )
-    return survivors.select(
-        "canonical_url",
-        "m.url",
-        "m.kind",
-        "m.priority",
-        "dont_filter",
-        "m.src_seq",
-        "m.pos",
-        (~F.col("dont_filter")).alias("new_seen"),
-        "m.referer",
+    keyed = canon.withColumn("request_key", F.when(F.col("dont_filter"), own).otherwise(F.col("canonical_url")))
+    return keyed.groupBy("request_key").agg(first.alias("m")).select("request_key", "m.*").drop("pos_null")
+
+
+def unseen(first: DataFrame, seen_requests: DataFrame) -> DataFrame:
+    """Rows of ``first_requests`` that the stored seen set does not hold; exempt ones always stay."""
+    seen = seen_identities(seen_requests).withColumnRenamed("canonical_url", "request_key")
+    return first.join(seen, "request_key", "left_anti").select(
+        "canonical_url", "url", "kind", "priority", "dont_filter", "src_seq", "pos",
+        (~F.col("dont_filter")).alias("new_seen"), "referer",
     )
 
 
+def drop_seen(links: DataFrame, seen_requests: DataFrame) -> DataFrame:
+    """Drop requests already issued or repeated in the batch; exempt requests pass unrecorded.
+
+    Links are reduced to one row per request before they meet the seen set.
+    """
+    return unseen(first_requests(links), seen_requests)
+
+
 def link_yield(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     """Links found per parsed index or list page, with size and status, to spot layout changes."""
     rows = routed_rows(captures, profile).filter(

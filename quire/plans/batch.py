@@ -54,13 +54,13 @@ def archive_pages(spark: SparkSession, tables_dir: str, archive_dir: str | None
         .select("seq", "url", "kind", "status", "fetched_at", "body")
         .dropDuplicates(["seq"])
     )
+    reader = spark.read.schema(pages.schema)
     archived = snapshots.complete_snapshots(spark, target)
     if archived:
-        done = spark.read.parquet(*archived).select("seq")
-        pages = pages.join(done, "seq", "left_anti")
+        pages = pages.join(reader.parquet(*archived).select("seq"), "seq", "left_anti")
     path = snapshots.new_snapshot_path(target, "batch")
     pages.write.partitionBy("kind").parquet(path)
-    return spark.read.parquet(target + "/*").select("seq", "url", "kind", "status", "fetched_at", "body")
+    return reader.parquet(*archived, path).select("seq", "url", "kind", "status", "fetched_at", "body")
 
 
 # ---------------------------------------------------------------- triage
@@ -113,9 +113,9 @@ def parse_error_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triage.parse_error_records(tables.captures(spark, tables_dir))
 
 
-def fetch_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per worker node: fetch attempts, successes and success percentage."""
-    return triage.fetch_success_rate(tables.captures(spark, tables_dir), "node")
+def fetch_success_rate(spark: SparkSession, tables_dir: str, by: str = "node") -> DataFrame:
+    """Fetch attempts, successes and success percentage per worker node (or another capture column)."""
+    return triage.fetch_success_rate(tables.captures(spark, tables_dir), by)
 
 
 def capture_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,14 +258,14 @@ def frontier_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.frontier_size(tables.frontier(spark, tables_dir))
 
 
-def next_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next 100 requests to fetch: highest priority first (detail before list), then shallowest."""
-    return fr.next_batch(tables.frontier(spark, tables_dir), 100)
+def next_batch(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The next ``n`` requests to fetch: highest priority first (detail before list), then shallowest."""
+    return fr.next_batch(tables.frontier(spark, tables_dir), n)
 
 
-def pace_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next batch spread over time so each host gets one request per 5-second download delay."""
-    return fr.pace_by_host(tables.frontier(spark, tables_dir), 100, 5)
+def pace_by_host(spark: SparkSession, tables_dir: str, n: int = 100, delay_s: int = 5) -> DataFrame:
+    """The next ``n`` requests spread over time so each host gets one per ``delay_s`` seconds."""
+    return fr.pace_by_host(tables.frontier(spark, tables_dir), n, delay_s)
 
 
 def compact_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,23 +283,16 @@ def match_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.match_captures(tables.frontier(spark, tables_dir), tables.captures(spark, tables_dir))
 
 
-def save_frontier_state(spark: SparkSession, state_dir: str, next_frontier: DataFrame, next_seen: DataFrame):
-    """Publish the next frontier and seen set as snapshots under ``state_dir``."""
-    f_path = snapshots.write_snapshot(next_frontier, state_dir + "/frontier")
-    s_path = snapshots.write_snapshot(next_seen, state_dir + "/seen")
-    return spark.read.parquet(f_path), spark.read.parquet(s_path)
-
-
-def load_frontier_state(spark: SparkSession, state_dir: str, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The newest saved frontier and seen set, or the tables' own when nothing was saved yet."""
-    f = snapshots.read_latest(spark, state_dir + "/frontier")
-    s = snapshots.read_latest(spark, state_dir + "/seen")
-    if f is not None:
-        stored_f = f.select(*FRONTIER.fieldNames()[:-1], F.lit(None).cast("timestamp_ntz").alias("enqueued_at"))
-    else:
-        stored_f = tables.frontier(spark, tables_dir)
-    stored_s = s if s is not None else tables.seen_requests(spark, tables_dir)
-    return stored_f, stored_s
+def load_frontier_state(
+    spark: SparkSession, state_dir: str, tables_dir: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The newest saved frontier, seen set and followed captures; the tables' own when nothing was saved yet."""
+    saved = snapshots.latest_snapshot(spark, state_dir)
+    if saved is None:
+        followed = spark.createDataFrame([], "seq long")
+        return tables.frontier(spark, tables_dir), tables.seen_requests(spark, tables_dir), followed
+    frontier, seen, followed = (spark.read.parquet(f"{saved}/{name}") for name in ("frontier", "seen", "followed"))
+    return frontier.select(*FRONTIER.fieldNames()), seen, followed
 
 
 def advance_frontier(spark: SparkSession, tables_dir: str, state_dir: str | None = None, flush: bool = False) -> DataFrame:
@@ -311,14 +304,19 @@ def advance_frontier(spark: SparkSession, tables_dir: str, state_dir: str | None
 
 
 def _advance(spark: SparkSession, tables_dir: str, target: str, flush: bool) -> DataFrame:
-    """One frontier step from the saved state (or the tables), saved back; returns the new frontier."""
-    stored_f, stored_s = load_frontier_state(spark, target, tables_dir)
+    """One frontier step from the saved state (or the tables), saved back; returns the new frontier.
+
+    Only captures that no earlier step has followed are parsed for links.
+    """
+    stored_f, stored_s, followed = load_frontier_state(spark, target, tables_dir)
     caps = tables.captures(spark, tables_dir)
+    seqs = caps.select("seq").distinct()
+    fresh = caps if flush else caps.join(seqs.join(followed, "seq", "left_anti"), "seq", "left_semi")
     seen = stored_s.limit(0) if flush else stored_s
-    found = write_table(fr.new_requests(caps, seen), snapshots.new_snapshot_path(target + "/found", "run"))
+    found = write_table(fr.new_requests(fresh, seen), snapshots.new_snapshot_path(target + "/found", "run"))
     nxt, next_seen = fr.advance_frontier(stored_f, stored_s, caps, flush, found=found)
-    saved_f, _ = save_frontier_state(spark, target, nxt, next_seen)
-    return saved_f
+    path = snapshots.write_together(spark, target, frontier=nxt, seen=next_seen, followed=seqs)
+    return spark.read.parquet(path + "/frontier")
 
 
 def resume_crawl(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -365,21 +363,27 @@ def crawl_writes(visits: DataFrame, captures: DataFrame, routed: DataFrame | Non
     routed = routed if routed is not None else triage.routed_captures(captures)
     parsed = visits.filter((F.col("kind") == "detail") & (F.col("outcome") == "parse")).select("seq")
     failed = visits.filter(F.col("outcome") == "fail").select("seq")
-    ok = extract.extract_books(captures).join(parsed, "seq", "left_semi")
+    ok = extract.extract_books(captures.join(parsed, "seq", "left_semi"))
     bad = triage.parse_errors_of(routed).join(parsed, "seq", "left_semi")
     errors = triage.fetch_errors_of(routed).join(failed, "seq", "left_semi")
     return ok.unionByName(bad, allowMissingColumns=True).unionByName(errors, allowMissingColumns=True)
 
 
 def crawl_and_load(
-    spark: SparkSession, tables_dir: str, catalogue_dir: str | None = None, state_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    catalogue_dir: str | None = None,
+    state_dir: str | None = None,
+    max_retries: int = 3,
 ) -> DataFrame:
     """Whole worker job: crawl from the start URLs, extract records and failures, merge them into the catalogue.
 
     The new catalogue is published as a snapshot, clustered by book_id.
     The requests the crawl could not finish (no capture yet, or to retry)
-    join the stored frontier, finished ones leave it, and every visited
-    request joins the seen set; both are saved for the next run.
+    join the stored frontier; finished ones and those rejected more than
+    ``max_retries`` times leave it, and every visited request joins the seen
+    set.  Both are saved for the next run, one row per request, so a run that
+    finds nothing new changes neither.
     """
     caps = tables.captures(spark, tables_dir)
     work = new_run_dir(spark, "crawl")
@@ -391,28 +395,37 @@ def crawl_and_load(
     catalogue = publish_catalogue(spark, merged, catalogue_dir or new_run_dir(spark, "catalogue"))
 
     state = state_dir or new_run_dir(spark, "frontier_state")
-    stored_f, stored_s = load_frontier_state(spark, state, tables_dir)
-    done = visits.filter(F.col("outcome").isin("parse", "fail")).select("canonical_url")
+    stored_f, stored_s, followed = load_frontier_state(spark, state, tables_dir)
+    now = F.localtimestamp()
     waiting = visits.filter(F.col("outcome").isin("pending", "retry")).select(
         "canonical_url", F.col("canonical_url").alias("url"), "kind",
         F.when(F.col("kind") == "detail", 1).otherwise(0).cast("int").alias("priority"),
-        "depth", F.lit(None).cast("string").alias("referer"), "dont_filter",
+        "depth", F.lit(None).cast("string").alias("referer"), "dont_filter", now.alias("enqueued_at"),
     )
-    stored = with_canonical(stored_f).select("canonical_url", "url", "kind", "priority", "depth", "referer", "dont_filter")
-    next_frontier = stored.unionByName(waiting).join(done, "canonical_url", "left_anti")
-    next_seen = stored_s.select("url", "kind", "seen_at").unionByName(
-        visits.select(F.col("canonical_url").alias("url"), "kind", F.localtimestamp().alias("seen_at"))
+    rejected = with_canonical(triage.with_outcome(signals).filter(F.col("outcome") == "retry").select("url"))
+    given_up = rejected.groupBy("canonical_url").count().filter(F.col("count") > max_retries)
+    over = visits.filter(F.col("outcome").isin("parse", "fail")).select("canonical_url")
+    over = over.unionByName(given_up.select("canonical_url"))
+    known = fr.best_requests(with_canonical(stored_f).select(*fr.REQUEST_COLUMNS).unionByName(waiting))
+    new_seen = visits.join(links.seen_identities(stored_s), "canonical_url", "left_anti").select(
+        F.col("canonical_url").alias("url"), "kind", now.alias("seen_at")
+    )
+    snapshots.write_together(
+        spark,
+        state,
+        frontier=known.join(over, "canonical_url", "left_anti"),
+        seen=stored_s.select("url", "kind", "seen_at").unionByName(new_seen),
+        followed=followed.unionByName(visits.select("seq").dropna()).distinct(),
     )
-    save_frontier_state(spark, state, next_frontier, next_seen)
     return catalogue
 
 
 # ---------------------------------------------------------------- merge
 
 
-def stamp_crawl_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stamp_crawl_time(spark: SparkSession, tables_dir: str, run_time=None) -> DataFrame:
     """Every write with a crawl time; missing ones are filled with the run time."""
-    stamped = merge.stamp_crawl_time(merge.distinct_writes(tables.book_writes(spark, tables_dir)))
+    stamped = merge.stamp_crawl_time(merge.distinct_writes(tables.book_writes(spark, tables_dir)), run_time)
     return stamped.select("seq", "book_id", "crawl_time", "stamped")
 
 
@@ -454,9 +467,13 @@ def write_books(spark: SparkSession, tables_dir: str, catalogue_dir: str | None
     return written.agg(F.count(F.lit(1)).alias("rows_written"), F.count_distinct("book_id").alias("distinct_ids"))
 
 
-def load_book_writes(spark: SparkSession, tables_dir: str, catalogue_dir: str | None = None, run_time=None) -> DataFrame:
-    """Merge the write log into the catalogue and publish the new snapshot."""
-    merged = merge.load_book_writes(tables.books(spark, tables_dir), tables.book_writes(spark, tables_dir), run_time)
+def load_book_writes(
+    spark: SparkSession, tables_dir: str, catalogue_dir: str | None = None, run_time=None, stages=None
+) -> DataFrame:
+    """Merge the write log, passed through the record ``stages``, into the catalogue and publish the new snapshot."""
+    merged = merge.load_book_writes(
+        tables.books(spark, tables_dir), tables.book_writes(spark, tables_dir), run_time, stages
+    )
     return publish_catalogue(spark, merged, catalogue_dir or new_run_dir(spark, "catalogue"))
 
 
@@ -478,24 +495,24 @@ def count_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.count_books(tables.books(spark, tables_dir))
 
 
-def top_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five highest-rated records, scores compared as text as the store compares them."""
-    return catalog.top_rated(tables.books(spark, tables_dir), 5)
+def top_rated(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` highest-rated records, scores compared as text as the store compares them."""
+    return catalog.top_rated(tables.books(spark, tables_dir), n)
 
 
-def top_rated_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five highest-rated records with scores compared as numbers."""
-    return catalog.top_rated_numeric(tables.books(spark, tables_dir), 5)
+def top_rated_numeric(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` highest-rated records with scores compared as numbers."""
+    return catalog.top_rated_numeric(tables.books(spark, tables_dir), n)
 
 
-def most_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five most recently crawled records."""
-    return catalog.most_recent(tables.books(spark, tables_dir), 5)
+def most_recent(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` most recently crawled records."""
+    return catalog.most_recent(tables.books(spark, tables_dir), n)
 
 
-def catalogue_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalogue report: total, five highest-rated and five most recently crawled records."""
-    return catalog.catalogue_stats(tables.books(spark, tables_dir), 5)
+def catalogue_stats(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The catalogue report: total, ``n`` highest-rated and ``n`` most recently crawled records."""
+    return catalog.catalogue_stats(tables.books(spark, tables_dir), n)
 
 
 # A sample search: titles containing the Latin word "sol" in any case.

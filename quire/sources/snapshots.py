@@ -21,7 +21,8 @@ def _fs(spark: SparkSession, path: str):
 
 
 def new_snapshot_path(root: str, label: str = "snap") -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[1:]
+    now = time.time()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now)) + f".{int(now % 1 * 1_000_000):06d}"
     return f"{root.rstrip('/')}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -52,6 +53,16 @@ def write_snapshot(df: DataFrame, root: str, label: str = "snap") -> str:
     return path
 
 
+def write_together(spark: SparkSession, root: str, **tables: DataFrame) -> str:
+    """Write several tables as one snapshot, a folder for each; it is complete once all of them are."""
+    path = new_snapshot_path(root)
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    _, fs = _fs(spark, path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")).close()
+    return path
+
+
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     path = latest_snapshot(spark, root)
     if path is None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from quire.__main__ import available_jobs, main
 
 
@@ -18,3 +20,23 @@ def test_writes_result(spark, small, scratch):
     out = os.path.join(scratch, "count")
     assert main(["count_books", small, "--out", out]) == 0
     assert spark.read.parquet(out).first().total == spark.read.parquet(os.path.join(small, "books.parquet")).count()
+
+
+def test_searches_for_the_given_keyword(spark, small, scratch):
+    out = os.path.join(scratch, "found")
+    assert main(["search_books", small, "--set", "keyword=a", "--out", out]) == 0
+    titles = [r.title for r in spark.read.parquet(os.path.join(small, "books.parquet")).select("title").collect()]
+    assert sorted(r.title for r in spark.read.parquet(out).collect()) == sorted(t for t in titles if "a" in t.lower())
+
+
+def test_resumes_a_stream_from_its_state_folder(spark, small, scratch):
+    state = os.path.join(scratch, "state")
+    for run in ("first", "second"):
+        assert main(["stream_seeds", small, "--set", f"state_dir={state}", "--out", os.path.join(scratch, run)]) == 0
+    first, second = (spark.read.parquet(os.path.join(scratch, run)).count() for run in ("first", "second"))
+    assert first == second > 0
+
+
+def test_refuses_unknown_parameters(small):
+    with pytest.raises(SystemExit):
+        main(["next_batch", small, "--set", "colour=red"])

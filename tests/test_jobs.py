@@ -19,6 +19,43 @@ def test_archive_rerun_adds_no_duplicate_seq(spark, small, scratch):
     assert set(r.kind for r in again.select("kind").distinct().collect()) <= {"index", "list"}
 
 
+def test_archive_without_pages_and_after_a_broken_batch(spark, small, scratch):
+    tables_dir, target = os.path.join(scratch, "tables"), os.path.join(scratch, "archive")
+    captures = spark.read.parquet(os.path.join(small, "captures.parquet"))
+    captures.limit(0).write.parquet(tables_dir + "/captures.parquet")
+    assert batch.archive_pages(spark, tables_dir, target).count() == 0
+    # A batch that never completed has files but no success marker.
+    broken = target + "/batch-broken"
+    batch.archive_pages(spark, small, os.path.join(scratch, "other")).write.partitionBy("kind").parquet(broken)
+    os.remove(broken + "/_SUCCESS")
+    again = batch.archive_pages(spark, small, target)
+    assert again.count() == again.select("seq").distinct().count() > 0
+
+
+def saved_state(spark, state):
+    path = snapshots.latest_snapshot(spark, state)
+    return [sorted(map(repr, spark.read.parquet(f"{path}/{t}").collect())) for t in ("frontier", "seen", "followed")]
+
+
+def test_repeated_worker_run_leaves_the_saved_state_unchanged(spark, small, scratch):
+    state = os.path.join(scratch, "state")
+    first = batch.crawl_and_load(spark, small, os.path.join(scratch, "c1"), state).count()
+    saved = saved_state(spark, state)
+    assert batch.crawl_and_load(spark, small, os.path.join(scratch, "c2"), state).count() == first
+    assert saved_state(spark, state) == saved
+    urls = spark.read.parquet(snapshots.latest_snapshot(spark, state) + "/frontier")
+    assert urls.count() == urls.select("canonical_url").distinct().count()
+    assert urls.where("enqueued_at is null").isEmpty()
+
+
+def test_repeated_restart_leaves_the_saved_state_unchanged(spark, small, scratch):
+    state = os.path.join(scratch, "state")
+    first = sorted(map(repr, batch.resume_crawl(spark, small, state).collect()))
+    saved = saved_state(spark, state)
+    assert sorted(map(repr, batch.resume_crawl(spark, small, state).collect())) == first
+    assert saved_state(spark, state) == saved
+
+
 def test_seeding_replaces_earlier_start_requests(spark, small, scratch):
     target = os.path.join(scratch, "queue")
     first = sorted(tuple(r) for r in batch.seed_crawl_queue(spark, small, target).collect())
@@ -35,7 +72,7 @@ def test_frontier_step_resumes_from_saved_state(spark, small, scratch):
     second = {r.canonical_url for r in batch.advance_frontier(spark, small, state).collect()}
     # The second step starts from what the first saved: nothing is lost, nothing new appears.
     assert second == first
-    saved_seen = spark.read.parquet(snapshots.latest_snapshot(spark, state + "/seen"))
+    saved_seen = spark.read.parquet(snapshots.latest_snapshot(spark, state) + "/seen")
     assert saved_seen.count() >= spark.read.parquet(os.path.join(small, "seen_requests.parquet")).count()
 
 
