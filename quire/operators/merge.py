@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import ustrip
+from quire.profile import BOOK_SITE, SiteProfile
 from quire.sources.schemas import BOOK_COLUMNS
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -201,6 +202,36 @@ def catalogue_changes(books: DataFrame, writes: DataFrame, run_time=None) -> Dat
     )
 
 
+def repaired_books(books: DataFrame, writes: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
+    """The merged catalogue with titles that failures overwrote given back and outdated error messages removed.
+
+    ``writes`` are prepared writes.  A record's good title is its merged one,
+    else that of its last write with a good one, else the stored one; records
+    that never had one stay as they are.  ``merged_title`` and
+    ``removed_error`` keep what the merge alone gives, ``repaired`` marks changes.
+    """
+    good = lambda title: F.when(~title.isin(profile.fetch_error_title, profile.parse_error_title), title)
+    title = F.col("title")
+    written = writes.where(good(title).isNotNull()).groupBy("book_id").agg(
+        F.max(F.struct("crawl_time", "seq", "title"))["title"].alias("written_title")
+    )
+    stored = books.select("book_id", good(title).alias("stored_title"))
+    known = merge_books(books, writes).join(written, "book_id", "left").join(stored, "book_id", "left")
+    best = F.coalesce(good(title), "written_title", "stored_title")
+    error = F.col("error_info")
+    marked = known.withColumns(
+        {
+            "repaired": best.isNotNull() & (~best.eqNullSafe(title) | error.isNotNull()),
+            "merged_title": title,
+            "removed_error": error,
+            "good_title": best,
+        }
+    )
+    return marked.withColumns(
+        {"title": F.coalesce("good_title", "title"), "error_info": F.when(F.col("good_title").isNull(), error)}
+    ).select(*BOOK_COLUMNS, "repaired", "merged_title", "removed_error")
+
+
 def duplicate_ids(books: DataFrame) -> DataFrame:
     """Book ids that occur more than once (exact text)."""
     return books.groupBy("book_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)

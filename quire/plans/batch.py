@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import catalog, crawl as crawl_ops, extract, frontier as fr, links, merge, similar, triage
+from quire.operators import catalog, crawl as crawl_ops, extract, frontier as fr, links, merge, similar, triage, typed
 from quire.sources import snapshots, tables
 from quire.sources.schemas import BOOK_COLUMNS, BOOKS, CAPTURES, FRONTIER
 from quire.functions.urls import with_canonical
@@ -186,6 +186,11 @@ def extract_ebook(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.extract_ebook(tables.captures(spark, tables_dir))
 
 
+def field_fill_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of detail pages on which each record field was found, to notice layout changes early."""
+    return typed.field_fill_daily(extract.extract_books(tables.captures(spark, tables_dir)))
+
+
 def near_duplicate_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of book ids whose latest detail pages are nearly the same (editions, mirrors)."""
     return similar.near_duplicate_detail_pages(tables.captures(spark, tables_dir))
@@ -477,6 +482,20 @@ def load_book_writes(
     return publish_catalogue(spark, merged, catalogue_dir or new_run_dir(spark, "catalogue"))
 
 
+def repair_failed_records(
+    spark: SparkSession, tables_dir: str, catalogue_dir: str | None = None, run_time=None
+) -> DataFrame:
+    """Give back good titles that failures overwrote, drop outdated error messages and publish the catalogue.
+
+    Returns the repaired records.
+    """
+    writes = merge.prepare_writes(tables.book_writes(spark, tables_dir), run_time)
+    repaired = write_table(merge.repaired_books(tables.books(spark, tables_dir), writes), new_run_dir(spark, "repair"))
+    publish_catalogue(spark, repaired.select(*BOOK_COLUMNS), catalogue_dir or new_run_dir(spark, "catalogue"))
+    restored = ~F.col("title").eqNullSafe(F.col("merged_title"))
+    return repaired.where("repaired").select("book_id", "title", restored.alias("title_restored"), "removed_error")
+
+
 def upsert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For one merge of the write log: operations, keys inserted, keys actually modified and keys left unchanged."""
     return merge.upsert_stats(tables.books(spark, tables_dir), tables.book_writes(spark, tables_dir))
@@ -524,6 +543,11 @@ def search_books(spark: SparkSession, tables_dir: str, keyword: str = SAMPLE_KEY
     return catalog.search_books(tables.books(spark, tables_dir), keyword)
 
 
+def typed_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices, years, page counts, ISBNs and authors of the catalogue as typed columns."""
+    return typed.typed_catalogue(tables.books(spark, tables_dir))
+
+
 def error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per failure message, and how many lost their title to it, to judge what to recrawl."""
     return catalog.error_summary(tables.books(spark, tables_dir))
