@@ -76,10 +76,9 @@ def field_fill_daily(records: DataFrame) -> DataFrame:
         return given & (value != DEFAULTS[name]) if name in DEFAULTS else given
 
     fields = [c for c in records.columns if c not in NOT_FIELDS]
-    daily = records.groupBy(F.to_date(F.substring("crawl_time", 1, 10)).alias("day")).agg(
-        F.count(F.lit(1)).alias("pages"), *[F.count_if(found(c)).alias(c) for c in fields]
-    )
-    each = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("found")) for c in fields]))
-    return daily.select("day", "pages", each.alias("f")).select(
-        "day", "f.field", "pages", "f.found", (F.col("f.found") / F.col("pages")).alias("share")
+    counts = F.array(*[F.struct(F.lit(c).alias("field"), F.count_if(found(c)).alias("found")) for c in fields])
+    day = F.to_date(F.substring("crawl_time", 1, 10)).alias("day")
+    daily = records.groupBy(day).agg(F.count(F.lit(1)).alias("pages"), counts.alias("counts"))
+    return daily.select("day", "pages", F.inline("counts")).select(
+        "day", "field", "pages", "found", (F.col("found") / F.col("pages")).alias("share")
     )

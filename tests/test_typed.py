@@ -34,16 +34,17 @@ def test_reads_values_from_free_text(spark):
 def test_counts_found_fields_per_day(spark):
     records = spark.createDataFrame(
         [
-            (1, "2026-01-05 23:59:59", "未知标题", 0, ["a"], 0),
-            (2, "2026-01-05 00:00:00", "Title", 3, [], None),
-            (3, "2026-01-06 00:00:00", "", 1, None, 7),
+            (1, "2026-01-05 23:59:59", "未知标题", 0, ["a"], 0, "1页"),
+            (2, "2026-01-05 00:00:00", "Title", 3, [], None, ""),
+            (3, "2026-01-06 00:00:00", "", 1, None, 7, None),
         ],
-        "seq long, crawl_time string, title string, rating_people long, js_tags array<string>, comments_count long",
+        "seq long, crawl_time string, title string, rating_people long, js_tags array<string>, comments_count long, pages string",
     )
     got = {(r.day.day, r.field): (r.pages, r.found, r.share) for r in typed.field_fill_daily(records).collect()}
     first, second = (2, 1, 0.5), (1, 1, 1.0)
     assert got == {
         (5, "title"): first, (5, "rating_people"): first, (5, "js_tags"): first, (5, "comments_count"): first,
+        (5, "pages"): first, (6, "pages"): (1, 0, 0.0),
         (6, "title"): (1, 0, 0.0), (6, "rating_people"): second, (6, "js_tags"): (1, 0, 0.0), (6, "comments_count"): second,
     }
 
