@@ -1,9 +1,10 @@
 """Credentials in texts: candidates by their form, false positives removed by a random forest.
 
-A candidate is a run of at least 16 key characters with a digit in it.  The forest
-sees its length, how its characters follow one another, how much of it common
-words cover, the path of its document and the words next to it.  It learns from
-labelled findings.  Where nobody has reviewed findings yet, ``labelled`` marks
+A candidate is the whole value after the name of a credential, the password in an
+address, a key of a published format, or any run of at least 16 key characters with
+a digit in it.  The forest sees its length, how its characters follow one another,
+how much of it common words cover, the path of its document and the place and
+words next to it.  It learns from labelled findings.  Where nobody has reviewed findings yet, ``labelled`` marks
 them by the formats and names that providers publish.
 """
 
@@ -23,15 +24,51 @@ from pyspark.sql import functions as F
 from quire.llm.arrays import slices
 from quire.llm.stored import stored
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
+RUN = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
 CONTEXT = 40
 FINDINGS = "doc_id long, start long, stop long, candidate string, before string, after string, path string"
 # Names that credentials are assigned to, and words that announce other long values.
 KEY_NAMES = ["password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "access_key", "auth", "credential"]
+KEY_NAMES += ["passphrase", "secret_key", "private_key", "authorization"]
 OTHER_NAMES = ["commit", "sha1", "sha256", "md5", "checksum", "uuid", "hash", "digest", "phone", "card", "isbn", "http"]
 PATH_WORDS = ["test", "example", "sample", "doc", "lock", "vendor", "config", "env"]
 # Prefixes of well-known key formats.
 KEY_PREFIX = r"^(AKIA|ASIA|ghp_|gho_|glpat-|xox[bp]-|sk_live_|AIza|SG\.)"
+PREFIXED = re.compile(r"(?<![A-Za-z0-9])(?:ghp_|gho_|glpat-|xox[bp]-|sk_live_|SG\.)[A-Za-z0-9+/_.\-]{10,}(?<!\.)")
+# A credential's name up to its = or :, also with a type or an arrow ("password: str =", "'token' =>").
+ASSIGNED = rf"(?i:{'|'.join(KEY_NAMES)})[\"']?\s*(?::[ \t]*&?(?i:str|string|bytes)\b[^=\n]{{0,20}}=|[:=]+>?)"
+SCHEME = r"(?:(?i:bearer|basic)[ \t]+)?"
+NAME = re.compile(rf"{ASSIGNED}[ \t]*{SCHEME}")
+# A value in quotes goes to the closing one, any other to the next blank.
+VALUE = re.compile(r"""(?!(?:""|'')(?:[\s,;)\]}]|$))(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|(\S+))""")
+# scheme://user:password@host, but not a port.
+ADDRESS = re.compile(r"""://[^\s/:@]*:(?!\d{1,5}(?:[/?#\s"'<>,]|$))(?:([^\s/?#"'<>]+)|((?:(?!://)\S)+?))@""")
+# What precedes a value in the place of a credential.
+NAMED_PLACE = rf"{ASSIGNED}\s*{SCHEME}[\"']?$"
+ADDRESS_PLACE = r"(://|^)[^\s/:@]*:$"
+# Values that say nothing: unset ones, references to variables, and a word of a sentence ("the secret: never give up").
+UNSET = r"^((?i:none|null|nil|true|false)|\*+|\$\{[^}]*\}|\$[A-Z_]+|<[^>]*>|\{\{.*)[,;)\]}]*$"
+SHORT_WORD = r"^[^\s\x21-\x40\x5b-\x60\x7b-\x7f]{1,15}[.,;:!?)]*$"
+IN_SENTENCE = r"^ +[^\s\x21-\x40\x5b-\x60\x7b-\x7f]"
+
+
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and stop of every candidate in order; candidates that overlap are one."""
+    spans, end = [], 0
+    for m in NAME.finditer(text):
+        # A name inside a value belongs to it, but a value such as "password:" can be a name itself.
+        if m.end() >= end and (value := VALUE.match(text, m.end())):
+            spans.append(value.span(value.lastindex))
+            end = value.end()
+    spans += [m.span(m.lastindex) for m in ADDRESS.finditer(text)]
+    spans += [m.span() for pattern in (PREFIXED, RUN) for m in pattern.finditer(text)]
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if merged and a < merged[-1][1]:
+            merged[-1] = merged[-1][0], max(b, merged[-1][1])
+        else:
+            merged.append((a, b))
+    return merged
 
 
 def findings(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -45,9 +82,8 @@ def findings(docs: DataFrame, path: str | None = None) -> DataFrame:
         for batch in slices(batches, "text"):
             rows = []
             for doc, text, where in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                for m in CANDIDATE.finditer(text or ""):
-                    a, b = m.span()
-                    rows.append((doc, a, b, m.group(), text[max(0, a - CONTEXT) : a], text[b : b + CONTEXT], where or ""))
+                for a, b in candidate_spans(text or ""):
+                    rows.append((doc, a, b, text[a:b], text[max(0, a - CONTEXT) : a], text[b : b + CONTEXT], where or ""))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], FIELDS)
 
@@ -59,10 +95,15 @@ FIELDS = [field.split(" ")[0] for field in FINDINGS.split(", ")]
 
 
 def labelled(found: DataFrame) -> DataFrame:
-    """Findings with ``label``: 1 for a published key format or a value assigned to a credential's name, else 0."""
-    assigned = rf"(?i)({'|'.join(KEY_NAMES)})[\"']?\s*[:=]\s*[\"']?$"
-    known = F.col("before").rlike(assigned) | F.col("candidate").rlike(KEY_PREFIX)
-    return found.withColumn("label", known.cast("double"))
+    """Findings with ``label``: 1 for a published key format and a value in the place of a credential, else 0.
+
+    That place is after a credential's name or before the host of an address.
+    Unset values, and short words that a sentence goes on after, are none.
+    """
+    value, before, after = F.col("candidate"), F.col("before"), F.col("after")
+    word = value.rlike(SHORT_WORD) & before.rlike(r":\s+$") & after.rlike(IN_SENTENCE)
+    placed = before.rlike(NAMED_PLACE) & ~word | before.rlike(ADDRESS_PLACE) & after.startswith("@")
+    return found.withColumn("label", (value.rlike(KEY_PREFIX) | placed & ~value.rlike(UNSET)).cast("double"))
 
 
 class Language:
@@ -80,7 +121,12 @@ class Language:
         kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else "-" for c in candidate]
         near = (before.rsplit("\n", 1)[-1][-24:] + " " + after.split("\n", 1)[0][:12]).lower()
         counts = Counter(candidate).values()
+        word = re.search(SHORT_WORD, candidate) and re.search(r":\s+$", before) and re.search(IN_SENTENCE, after)
         return [
+            float(bool(re.search(NAMED_PLACE, before))),
+            float(bool(re.search(ADDRESS_PLACE, before)) and after.startswith("@")),
+            float(bool(re.search(KEY_PREFIX, candidate))),
+            float(bool(word or re.search(UNSET, candidate))),
             float(n),
             sum(self.pairs.get(a + b, self.unseen) for a, b in zip(lower, lower[1:], strict=False)) / n,
             sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / n,
