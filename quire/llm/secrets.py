@@ -106,15 +106,30 @@ def labelled(found: DataFrame) -> DataFrame:
     return found.withColumn("label", (value.rlike(KEY_PREFIX) | placed & ~value.rlike(UNSET)).cast("double"))
 
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word, n``: how often every run of at least three letters stands in all texts, in lower case."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0))
+    return docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
 class Language:
-    """Letter pairs and common words of ordinary text, from the surroundings of findings."""
+    """Letter pairs and common words of ordinary text, from the ``word_counts`` of a whole corpus.
+
+    All words count; the 500 most frequent ones and the ``max_pairs`` most
+    frequent pairs have a number of their own, which only scripts with
+    thousands of letters exceed.
+    """
 
-    def __init__(self, texts: list[str]) -> None:
-        words = [w for t in texts for w in re.findall(r"[^\W\d_]{3,}", t.lower())]
-        pairs = Counter(a + b for w in words for a, b in zip(w, w[1:], strict=False))
-        self.pairs = {p: math.log((n + 1) / (pairs.total() + 1000)) for p, n in pairs.items()}
-        self.unseen = -math.log(pairs.total() + 1000)
-        self.words = re.compile("|".join(re.escape(w) for w, _ in Counter(words).most_common(500)) or r"(?!)")
+    def __init__(self, counts: DataFrame, max_pairs: int = 50_000) -> None:
+        places = F.sequence(F.lit(1), F.length("word") - 1)
+        pair = F.explode(F.transform(places, lambda i: F.substring("word", i, F.lit(2)))).alias("pair")
+        pairs = counts.select(pair, "n").groupBy("pair").agg(F.sum("n").alias("n"))
+        total = counts.agg(F.sum(F.col("n") * (F.length("word") - 1))).first()[0] or 0
+        common = pairs.orderBy(F.desc("n"), "pair").limit(max_pairs).collect()
+        self.pairs = {r.pair: math.log((r.n + 1) / (total + 1000)) for r in common}
+        self.unseen = -math.log(total + 1000)
+        words = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(500).collect()]
+        self.words = re.compile("|".join(map(re.escape, words)) or r"(?!)")
 
     def features(self, candidate: str, before: str, after: str, path: str) -> list[float]:
         lower, n = candidate.lower(), len(candidate)
@@ -152,7 +167,7 @@ def with_features(found: DataFrame, language: Language) -> DataFrame:
     return found.withColumn("features", array_to_vector(features(*names)))
 
 
-def fit(reviewed: DataFrame, max_findings: int = 5000) -> tuple[Language, RandomForestClassificationModel | None]:
+def fit(reviewed: DataFrame, language: Language, max_findings: int = 5000) -> RandomForestClassificationModel | None:
     """Forest from findings with a ``label`` (0 or 1), at most ``max_findings`` of each, taken by hash.
 
     With labels of one kind only there is nothing to tell apart and no forest.
@@ -160,11 +175,10 @@ def fit(reviewed: DataFrame, max_findings: int = 5000) -> tuple[Language, Random
     order = F.xxhash64("candidate", "doc_id", "start")
     kinds = [reviewed.where(F.col("label") == k).orderBy(order).limit(max_findings) for k in (0, 1)]
     sample = stored(kinds[0].unionByName(kinds[1]), "labelled-findings")
-    language = Language([r.before + " " + r.after for r in sample.select("before", "after").collect()])
     if sample.select("label").distinct().count() < 2:
-        return language, None
+        return None
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=5, featuresCol="features", labelCol="label")
-    return language, forest.fit(with_features(sample, language))
+    return forest.fit(with_features(sample, language))
 
 
 def scan(docs: DataFrame, path: str | None = None, reviewed: DataFrame | None = None) -> DataFrame:
@@ -177,7 +191,8 @@ def scan(docs: DataFrame, path: str | None = None, reviewed: DataFrame | None =
     """
     found = stored(findings(docs, path), "findings")
     examples = labelled(found) if reviewed is None else reviewed
-    language, forest = fit(examples)
+    language = Language(stored(word_counts(docs), "words"))
+    forest = fit(examples, language)
     if forest is None:
         scored = labelled(found).withColumnRenamed("label", "score")
     else:

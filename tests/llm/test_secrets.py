@@ -34,3 +34,11 @@ def test_credentials_of_every_form_are_redacted(spark):
     left = [t for i, t in clean.items() if any(v in t for v in VALUES.values())]
     assert not left
     assert [clean[len(texts) - len(OTHERS) + i] for i in range(len(OTHERS))] == OTHERS
+
+
+def test_language_counts_all_texts(spark):
+    texts = ["Plain words, plain letters", None, "no finding stands near these plain words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    language = secrets.Language(secrets.word_counts(docs))
+    assert language.words.pattern.startswith("plain|words|") and "finding" in language.words.pattern
+    assert language.pairs["pl"] > language.pairs["nd"] > language.unseen and "xq" not in language.pairs
