@@ -8,19 +8,33 @@ failure repeats one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import jobs, line_dedup, ngram_join, packing, secrets, toxicity
 from quire.llm.stored import stored
 
 
-def with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with the texts of ``texts`` (doc_id, text) and their length; all columns stay in place."""
-    joined = docs.drop("text").join(texts.select("doc_id", "text"), "doc_id")
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.select(docs.columns)
+def content_key() -> Column:
+    """Tells documents apart by their content, as ids may be null or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
+def keyed(docs: DataFrame, key: Column) -> DataFrame:
+    """``doc_id`` (the ``key``), ``text`` and all other columns as ``row``."""
+    return docs.select(key.alias("doc_id"), "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows of ``changed`` (``text, row``) with the columns of ``docs`` in their places and the length of the new text."""
+
+    def column(name: str) -> Column:
+        if name == "text":
+            return F.col("text")
+        old = F.length("text").cast(docs.schema[name].dataType) if name == "n_chars" else F.col("row")[name]
+        return old.alias(name)
+
+    return changed.select(*map(column, docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,21 +45,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document holds too."""
-    texts = docs.select("doc_id", "text")
-    cut = line_dedup.cut_lines(texts, line_dedup.dropped_lines(texts))
-    return with_text(docs, cut.select("doc_id", F.col("kept_text").alias("text")))
+    # Still in the order of the ids; documents without one come first.
+    rows = keyed(docs, F.struct("doc_id", F.xxhash64("text").alias("content")))
+    cut = line_dedup.cut_lines(rows, line_dedup.dropped_lines(rows))
+    return with_text(docs, cut.select(F.col("kept_text").alias("text"), "row"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of every near-duplicate class."""
-    classes = ngram_join.similarity_join(docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    """The first document of every near-duplicate class, once."""
+    rows = keyed(docs, content_key())
+    classes = stored(ngram_join.similarity_join(rows).select("doc_id", "class_id").distinct(), "document-classes")
+    given = F.col("row")["doc_id"]
+    order = F.struct(given.isNull().alias("last"), given.alias("given"), "doc_id")
+    first = rows.select("doc_id", order.alias("order")).join(classes, "doc_id").groupBy("class_id").agg(F.min("order").alias("order"))
+    kept = rows.join(first.select(F.col("order")["doc_id"].alias("doc_id")), "doc_id", "left_semi")
+    return with_text(docs, kept.dropDuplicates(["doc_id"]))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with credentials in their texts replaced."""
-    path = "source" if "source" in docs.columns else None
-    return with_text(docs, secrets.redacted(docs, secrets.scan(docs, path)))
+    path = "row.source" if "source" in docs.columns else None
+    rows = keyed(docs, content_key())
+    return with_text(docs, secrets.redacted(rows, secrets.scan(rows, path)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

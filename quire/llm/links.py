@@ -159,6 +159,21 @@ def components(edges: DataFrame) -> DataFrame:
     return names.join(smallest, "name").select("id", "component")
 
 
+def with_smallest_id(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``id, n_links, first`` of every row in ``rows`` (``key, id``).
+
+    ``key`` tells rows apart by their content, so ids may be null or repeated.
+    ``found`` has ``key, n_links, root`` once for each key with a group, and
+    ``first`` is the smallest id of the group.
+    """
+    joined = rows.join(found, "key", "left").select(
+        "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "key").alias("root")
+    )
+    joined = stored(joined, "linked-rows")
+    first = joined.groupBy("root").agg(F.min(F.col("id").cast("long")).alias("first"))
+    return joined.join(first, "root").select("id", "n_links", "first")
+
+
 def link_records(
     records: DataFrame, keys: DataFrame, payload: str, link: Callable[[list[np.ndarray]], np.ndarray]
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.arrays import gather, slices, words
-from quire.llm.links import blocks, bucket_links, link_records
+from quire.llm.links import blocks, bucket_links, link_records, with_smallest_id
 from quire.llm.stored import stored
 
 SIGNATURE = 64
@@ -200,24 +200,26 @@ def similarity_join(
     reachable over links.  A text without words links with nothing, and one
     of fewer words than a shingle is a single shingle.  Only ``doc_id`` and
     ``text`` are read.  Shingles are 32-bit hashes, which moves a similarity
-    by less than a ten-thousandth.
+    by less than a ten-thousandth.  Every row of ``docs`` has one in the
+    result; rows with the same ``doc_id`` and text are one document.
     """
-    sets = stored(document_signatures(docs, shingle_words), "signatures")
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.select(key.alias("doc_id"), "text")
+    sets = stored(document_signatures(keyed, shingle_words).dropDuplicates(["doc_id"]), "signatures")
     same = ["n", "s1", "s2"]
     grouped = sets.groupBy(*same).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("weight"))
     grouped = stored(grouped, "classes")
     classes = sets.select(F.col("doc_id").alias("id"), "signature").join(grouped.select("id", "weight"), "id")
     keys = stored(blocks(chosen_paths(classes, runs_needed(threshold, recall))), "buckets")
     near = stored(bucket_links(classes, keys, "signature", likely).select("id").distinct(), "likely")
-    texts = docs.select("doc_id", "text").join(near.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    shingled = document_shingles(texts, shingle_words).join(grouped.select("id", "weight"), "id")
+    texts = keyed.join(near.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    shingled = document_shingles(texts, shingle_words).dropDuplicates(["id"]).join(grouped.select("id", "weight"), "id")
     linked = link_records(shingled, keys.join(near, "id", "left_semi"), "shingles", similar(threshold))
     per_class = grouped.join(linked, "id", "left").select(
         *same,
-        F.coalesce("component", "id").alias("class_id"),
+        F.coalesce("component", "id").alias("root"),
         (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
     )
-    joined = sets.select("doc_id", *same).join(per_class, same).select("doc_id", "class_id", "n_links")
-    return docs.select("doc_id").join(joined, "doc_id", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    found = sets.select(F.col("doc_id").alias("key"), *same).join(per_class, same).select("key", "root", "n_links")
+    rows = with_smallest_id(docs.select(key.alias("key"), F.col("doc_id").alias("id")), found)
+    return rows.select(F.col("id").alias("doc_id"), F.col("first").alias("class_id"), "n_links")

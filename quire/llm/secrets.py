@@ -202,16 +202,19 @@ def scan(docs: DataFrame, path: str | None = None, reviewed: DataFrame | None =
 
 
 def redacted(docs: DataFrame, scanned: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``doc_id, text`` of all documents, with every secret replaced by ``mark``."""
-    spans = scanned.where("secret").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    """All rows of ``docs`` with their columns, every secret in ``text`` replaced by ``mark``.
+
+    Rows with the same ``doc_id`` must have the same text.
+    """
+    spans = scanned.where("secret").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("_spans"))
     text = F.col("text")
     part = lambda a, b: F.substring(text, a.cast("int") + 1, (b - a).cast("int"))
     zero = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
     cut = F.aggregate(
-        "spans",
+        "_spans",
         zero,
         lambda s, x: F.struct(x["stop"].alias("at"), F.concat(s["done"], part(s["at"], x["start"]), F.lit(mark)).alias("done")),
         lambda s: F.concat(s["done"], part(s["at"], F.length(text).cast("long"))),
     )
-    joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
-    return joined.select("doc_id", F.when(F.col("spans").isNull(), text).otherwise(cut).alias("text"))
+    joined = docs.join(spans, "doc_id", "left")
+    return joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(cut)).select(docs.columns)

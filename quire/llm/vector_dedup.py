@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.links import blocks, link_records
+from quire.llm.links import blocks, link_records, with_smallest_id
 from quire.llm.stored import stored
 from quire.llm.vectors import comparable, matrix, unit
 
@@ -64,13 +64,16 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = TABL
     ``component_id`` is the smallest ``vec_id`` reachable over links and
     ``kept`` marks that one.  Vectors that are null, empty, zero or hold a
     null or non-finite component link with nothing, and vectors of different
-    lengths do not link.  Only ``vec_id`` and ``embedding`` are read.
+    lengths do not link.  Only ``vec_id`` and ``embedding`` are read.  Every
+    row of ``vectors`` has one in the result; rows with the same ``vec_id``
+    and ``embedding`` are one vector.
     """
+    key = F.xxhash64("vec_id", "embedding")
     double = F.col("embedding").cast("array<double>")
-    rows = vectors.select(F.col("vec_id").alias("id"), double.alias("vector")).where(comparable(F.col("vector")))
+    rows = vectors.select(key.alias("id"), double.alias("vector")).where(comparable(F.col("vector")))
     same = ["h1", "h2"]
     hashed = rows.select("id", "vector", F.xxhash64("vector").alias("h1"), F.xxhash64(F.lit(1), "vector").alias("h2"))
-    hashed = stored(hashed, "vectors")
+    hashed = stored(hashed.dropDuplicates(["id"]), "vectors")
     copies = stored(hashed.groupBy(*same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("weight")), "copies")
     records = hashed.drop(*same).join(copies.select(F.col("first").alias("id"), "weight"), "id")
 
@@ -97,19 +100,13 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = TABL
         return directions @ directions.T >= threshold
 
     linked = link_records(records, keys, "vector", link).withColumnRenamed("id", "first")
-    per_copy = hashed.select(F.col("id").alias("vec_id"), *same).join(copies.join(linked, "first", "left"), same)
+    per_copy = hashed.select(F.col("id").alias("key"), *same).join(copies.join(linked, "first", "left"), same)
     found = per_copy.select(
-        "vec_id",
+        "key",
         (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
-        F.coalesce("component", "first").alias("component"),
+        F.coalesce("component", "first").alias("root"),
     )
-    return (
-        vectors.select("vec_id")
-        .join(found, "vec_id", "left")
-        .select(
-            "vec_id",
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            F.coalesce("component", "vec_id").alias("component_id"),
-        )
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    named = with_smallest_id(vectors.select(key.alias("key"), F.col("vec_id").alias("id")), found)
+    return named.select(
+        F.col("id").alias("vec_id"), "n_links", F.col("first").alias("component_id"), F.col("id").eqNullSafe(F.col("first")).alias("kept")
     )
