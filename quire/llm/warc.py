@@ -56,8 +56,9 @@ def with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def record_uri(page_id: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
+def page_uri(page_id: Column, *more: Column) -> Column:
+    """``<urn:page:5>`` for a page, with ``more`` parts for one of its records; a page without an id has an empty one."""
+    return F.concat(F.lit("<urn:page:"), F.concat_ws(":", F.coalesce(page_id.cast("string"), F.lit("")), *more), F.lit(">"))
 
 
 def write_archive(pages: DataFrame, path: str, min_bytes: int = 100, segment: int = SEGMENT) -> None:
@@ -66,11 +67,13 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 100, segment: in
     A null html is an empty payload.  Of equal payloads of at least
     ``min_bytes`` that of the smallest ``page_id`` is a response, the others
     are revisits of it without a payload of their own; shorter ones are all
-    responses.  Other columns are ignored.
+    responses.  Other columns are ignored.  Each row has a record identifier
+    of its own, also where a page stands twice; a revisit refers to the page
+    of its response, whose record has the same payload digest.
     """
-    rows = with_originals(pages, min_bytes)
+    rows = with_originals(pages, min_bytes).withColumn("record", F.monotonically_increasing_id().cast("string"))
     own = F.when(F.col("original").isNull(), segments(F.col("payload"), segment)).otherwise(F.array(F.lit("")))
-    parts = rows.select("page_id", "url", "digest", "original", F.size(own).alias("n"), F.posexplode(own).alias("i", "part"))
+    parts = rows.select("page_id", "record", "url", "digest", "original", F.size(own).alias("n"), F.posexplode(own).alias("i", "part"))
     first = F.col("i") == 0
     block = F.concat(F.when(first, F.lit(HTTP_HEAD)).otherwise(F.lit("")), F.col("part"))
     kind = (
@@ -84,15 +87,15 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 100, segment: in
     record = F.concat(
         F.lit(VERSION),
         line("WARC-Type", kind),
-        line("WARC-Record-ID", F.when(first, record_uri(F.col("page_id"))).otherwise(
-            record_uri(F.concat_ws("/", "page_id", "i"))
+        line("WARC-Record-ID", F.when(first, page_uri(F.col("page_id"), F.col("record"))).otherwise(
+            page_uri(F.col("page_id"), F.col("record"), F.col("i").cast("string"))
         )),
         line("WARC-Date", F.lit("1970-01-01T00:00:00Z")),
         line("WARC-Target-URI", uri),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
-        some(F.col("original").isNotNull(), line("WARC-Refers-To", record_uri(F.coalesce("original", F.lit(0))))),
+        some(F.col("original").isNotNull(), line("WARC-Refers-To", page_uri(F.col("original")))),
         some(segmented, line("WARC-Segment-Number", (F.col("i") + 1).cast("string"))),
-        some(segmented & ~first, line("WARC-Segment-Origin-ID", record_uri(F.col("page_id")))),
+        some(segmented & ~first, line("WARC-Segment-Origin-ID", page_uri(F.col("page_id"), F.col("record")))),
         line("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"),
         block,
@@ -103,9 +106,11 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 100, segment: in
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Rows ``page_id, segment, record_type, refers_to, payload`` of the archives at ``path``.
+    """Rows ``page_id, record, segment, record_type, refers_to, declared, payload`` of the archives at ``path``.
 
-    ``segment`` counts from 1; only the first of a record has its type and reference.
+    ``record`` tells the records apart and ``segment`` counts from 1 in each;
+    only the first has the record's type and reference.  ``declared`` is the
+    digest of the whole payload as the archive states it.
     """
     rows = spark.read.option("lineSep", VERSION).text(path).where(F.length("value") > 0)
     head = F.substring_index("value", "\r\n\r\n", 1)
@@ -119,9 +124,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     text = F.when(first, F.expr(f"substr(block, {len(HTTP_HEAD) + 1}, length(block) - {len(HTTP_HEAD) + 4})")).otherwise(body)
     return rows.select(
         number(field("WARC-Record-ID")).alias("page_id"),
+        F.regexp_extract(field("WARC-Record-ID"), r"^<urn:page:-?\d*:(\d+)", 1).cast("long").alias("record"),
         F.coalesce(field("WARC-Segment-Number").cast("int"), F.lit(1)).alias("segment"),
         F.when(first, field("WARC-Type")).alias("record_type"),
         F.when(first, number(F.coalesce(field("WARC-Refers-To"), F.lit("")))).alias("refers_to"),
+        F.regexp_extract(field("WARC-Payload-Digest"), r"^sha256:(\w+)", 1).alias("declared"),
         F.when(F.octet_length(body) == length, text)
         .otherwise(F.raise_error(F.concat(F.lit("damaged record: "), F.col("head"))))
         .alias("payload"),
@@ -129,51 +136,56 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def payload_digests(segments: DataFrame) -> DataFrame:
-    """``page_id, record_type, refers_to, payload_bytes, payload_digest`` of every record.
+    """``page_id, record_type, refers_to, declared, payload_bytes, payload_digest`` of every record.
 
     The segments of a record follow one another; length and SHA-256 digest are carried from one to the next.
     """
 
     def digest(batches):
-        current, state, size, head = None, None, 0, (None, None)
+        current, state, size, head = None, None, 0, ()
         done: list[tuple] = []
         for batch in batches:
-            columns = [batch.column(i) for i in range(5)]
+            columns = [batch.column(i) for i in range(7)]
             for i in range(batch.num_rows):
-                page = columns[0][i].as_py()
-                if page != current or state is None:
+                record = columns[0][i].as_py()
+                if record != current or state is None:
                     if state is not None:
-                        done.append((current, *head, size, state.hexdigest()))
-                    current, state, size = page, hashlib.sha256(), 0
-                    head = columns[2][i].as_py(), columns[3][i].as_py()
-                piece = columns[4][i].as_buffer()
+                        done.append((*head, size, state.hexdigest()))
+                    current, state, size = record, hashlib.sha256(), 0
+                    head = tuple(columns[k][i].as_py() for k in range(2, 6))
+                piece = columns[6][i].as_buffer()
                 state.update(piece)
                 size += piece.size
             yield from rows(done)
             done.clear()
         if state is not None:
-            yield from rows([(current, *head, size, state.hexdigest())])
+            yield from rows([(*head, size, state.hexdigest())])
 
-    names = ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest"]
-    types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()]
+    names = ["page_id", "record_type", "refers_to", "declared", "payload_bytes", "payload_digest"]
+    types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string()]
 
     def rows(found):
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names)
 
     ordered = (
-        segments.select("page_id", "segment", "record_type", "refers_to", F.encode("payload", "UTF-8").alias("payload"))
-        .repartition("page_id")
-        .sortWithinPartitions("page_id", "segment")
+        segments.withColumn("payload", F.encode("payload", "UTF-8"))
+        .select("record", "segment", "page_id", "record_type", "refers_to", "declared", "payload")
+        .repartition("record")
+        .sortWithinPartitions("record", "segment")
     )
-    schema = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string"
+    schema = "page_id long, record_type string, refers_to long, declared string, payload_bytes long, payload_digest string"
     return ordered.mapInArrow(digest, schema)
 
 
 def restored(spark: SparkSession, path: str) -> DataFrame:
     """Every record at ``path`` with its full payload's length and digest; revisits take those of their response."""
     records = stored(payload_digests(read_archive(spark, path)), "archived-pages")
-    responses = records.where(F.col("refers_to").isNull())
-    source = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = records.drop("payload_bytes", "payload_digest").join(source, "refers_to", "left")
-    return responses.unionByName(revisits.where(F.col("refers_to").isNotNull()))
+    revisit = F.col("record_type").eqNullSafe("revisit")
+    responses = records.where(~revisit).drop("declared")
+    # A page that stands twice has several responses; the digest tells which one is meant.
+    source = responses.select(
+        F.col("page_id").alias("refers_to"), F.col("payload_digest").alias("declared"), "payload_bytes", "payload_digest"
+    ).distinct()
+    revisits = records.where(revisit).drop("payload_bytes", "payload_digest").join(source, ["refers_to", "declared"], "left")
+    return responses.unionByName(revisits.drop("declared"))
