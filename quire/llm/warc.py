@@ -6,9 +6,10 @@ records), so no record exceeds ``SEGMENT`` characters.  The reader returns one
 row per record identifier and segment number; digests of whole payloads are
 carried along over these rows, so no task holds a whole long payload.
 
-Segments are also cut inside every occurrence of the version line that starts a
-record.  The line then stands nowhere but at the start of records, and Spark can
-split archives there.
+Segments are also cut after every "WARC/", as a version line that starts a record
+could otherwise arise from a payload's text and the line end behind it, and in
+addresses it is escaped.  The line then stands nowhere but at the start of records,
+and Spark can split archives there.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
 def segments(payload: Column, size: int) -> Column:
-    """Pieces of a payload of at most ``size`` characters, none with a whole version line."""
-    pieces = F.split(payload, r"(?<=WARC/)(?=1\.1\r\n)", -1)
+    """Pieces of a payload of at most ``size`` characters, "WARC/" standing at their ends only."""
+    pieces = F.split(payload, "(?<=WARC/)", -1)
     return F.flatten(
         F.transform(
             pieces,
@@ -81,6 +82,7 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 100, segment: in
     )
     # Control characters and blanks in an address would break the header.
     uri = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20\x7f]", "%20")
+    uri = F.replace(uri, F.lit("WARC/"), F.lit("%57ARC/"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     some = lambda condition, value: F.when(condition, value).otherwise(F.lit(""))
     segmented = F.col("n") > 1

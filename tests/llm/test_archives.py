@@ -25,3 +25,9 @@ def test_repeated_pages_stay_apart(spark, scratch):
     rows = [(1, "a", long), (1, "a", long), (1, "a", other), (2, "b", long), (2, "b", long), (3, "c", other), (None, "d", "short")]
     found = [(1, long), (1, long), (1, other), (2, long, 1), (2, long, 1), (3, other, 1), (None, "short")]
     assert restored(spark, scratch + "/archive", rows) == Counter(expected(*x) for x in found)
+
+
+def test_version_lines_never_arise_at_ends(spark, scratch):
+    texts = ["ends in WARC/1.1", "z" * 92 + "WARC/1.1" + "z" * 40, "WARC/", "WARC/1.1\r\n"]
+    rows = [(i, "http://host/WARC/1.1", t) for i, t in enumerate(texts)]
+    assert restored(spark, scratch + "/archive", rows) == Counter(expected(i, t) for i, t in enumerate(texts))
