@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from quire.llm.arrays import ragged
 
 
+def finite(vector: Column) -> Column:
+    """True for a vector that is not null and whose components are all finite numbers."""
+    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    return F.coalesce(F.forall(vector, number), F.lit(False))
+
+
 def comparable(vector: Column) -> Column:
-    """True for a vector that has a direction: not null, all components finite numbers, not all zero."""
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
+    """True for a vector that has a direction: finite and not all zero."""
+    return finite(vector) & F.coalesce(F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
