@@ -33,3 +33,20 @@ def number_within_key(
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast(dtype))
         .drop("_slice", "_local", "_offset")
     )
+
+
+# Keys that may be broadcast at once, as each holds more than this share of all rows.
+HOT_KEYS = 2000
+
+
+def join_counted(rows: DataFrame, groups: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Inner join of ``rows`` with ``groups``, which has one row per key and in ``count`` how many ``rows`` have it.
+
+    Keys with more than 1 in ``HOT_KEYS`` of all rows are fewer than ``HOT_KEYS``,
+    so their groups are broadcast and their rows stay where they lie; all
+    other rows are shuffled.  Both inputs are read twice.  Keys must not be null.
+    """
+    total = groups.agg(F.sum(count)).first()[0] or 0
+    hot = groups.where(F.col(count) * HOT_KEYS > total)
+    others = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
+    return rows.join(F.broadcast(hot), keys).unionByName(others.join(groups.where(F.col(count) * HOT_KEYS <= total), keys))
