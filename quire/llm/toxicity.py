@@ -29,6 +29,7 @@ LETTERS = 64
 SPAN = 6
 GAP = 0.7
 LANDMARKS = 300
+WORDS_AT_ONCE = 4096
 STEPS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
 SPACED = re.compile(r"(?:(?<=\s)|^)[^\W\d_](?:[\s.*_-]+[^\W\d_]){2,}(?=\s|$|[.,!?])")
 
@@ -73,8 +74,14 @@ class Model:
     shift: float = 0.0
 
     def margins(self, words: list[str]) -> np.ndarray:
-        word, code, weight = triples(words)
-        return np.bincount(word, self.weights[code] * weight, len(words)) / norms(word, weight, len(words)) + self.offset
+        """Margin of each word; a few thousand at a time, as a word has many triples."""
+        found = np.zeros(len(words))
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start : start + WORDS_AT_ONCE]
+            word, code, weight = triples(some)
+            sums = np.bincount(word, self.weights[code] * weight, len(some))
+            found[start : start + len(some)] = sums / norms(word, weight, len(some))
+        return found + self.offset
 
     def text_margins(self, words: pa.ListArray) -> np.ndarray:
         """Largest margin among the words of each text, and that of no word for an empty one."""
@@ -152,7 +159,8 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 3) -> Model:
     if toxic.all() or not toxic.any():
         return Model(np.zeros(LETTERS**3), slope=0.0, shift=3.0 if len(toxic) and toxic.all() else -3.0)
     rng = np.random.default_rng(11)
-    bags = [sorted({w for w in map(lambda w: re.sub(r"[\W\d_]+", "", w), b) if len(w) > 2}) for b in text_words(texts).to_pylist()]
+    letters = lambda words: {re.sub(r"[\W\d_]+", "", w) for w in words}
+    bags = [sorted(w for w in letters(words.as_py()) if len(w) > 2) for words in text_words(texts)]
     parts = lambda w: {w, w[:4] + "…", w[:5] + "…", w[:6] + "…"}
     seen = {True: Counter(), False: Counter()}
     for bag, label in zip(bags, toxic.tolist(), strict=True):
