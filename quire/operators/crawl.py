@@ -56,7 +56,7 @@ def edges(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     decided per visit, by routing it with the request that reached it.
     """
     rows = routed_rows(captures.filter(F.col("kind").isin("index", "list")), profile).filter(F.col("html").isNotNull())
-    pages = L.with_page_base(rows.select("seq", "url", "kind", "html"))
+    pages = L.with_links(rows.select("seq", "url", "kind", "html"))
     found = L.page_requests(pages, F.col("kind") == "index", F.col("kind") == "list")
     found = with_canonical(L.filter_onsite(found, profile=profile), "url", "target")
     return found.select(

@@ -1,9 +1,10 @@
 """Record extraction: one catalogue record per accepted detail page.
 
-Each field group is a function from the page's ``html`` column to columns,
-so a group can run alone or all of them together in one ``select``.  The
-parse runs where each capture lies; redelivered copies are removed on the
-parsed records, never by shuffling page bodies.
+Each page is read into a tree once, which gives the parts that hold the fields.
+Each field group is made from these parts, so a group can run alone or all of
+them together in one ``select``.  The parse runs where each capture lies;
+redelivered copies are removed on the parsed records, never by shuffling page
+bodies.
 """
 
 from __future__ import annotations
@@ -13,41 +14,64 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.html import attribute_value, bodies_of, body_of, has_attr_containing, has_class, has_id, open_tag, within
-from quire.functions.text import WS, bind, decode_entities, digits_to_ascii, first_group, first_match, parse_int, remove_spaces, strip_tags, ustrip
+from quire.functions.elements import Element, Page, all_text, first_text, has, read_pages, text_of
+from quire.functions.text import WS, bind, digits_to_ascii, first_group, first_match, parse_int, remove_spaces, strip_tags, ustrip
 from quire.operators.triage import crawl_time_of, fallback_book_id, routed_rows
 from quire.profile import BOOK_SITE, SiteProfile
 
-_TITLE = r"(?s)" + open_tag("h1") + within("h1") + open_tag("span") + r"([^<]*)"
-_COVER = (
-    r"(?s)" + open_tag("div", has_id("mainpic")) + within("div") + open_tag("a", has_class("nbg")) + within("a")
-    + r"""<(?i:img)(?=\s)(?:[^>]*?\s)?src\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)"""
-)
-_SRC_VALUE = r"""(?is)\ssrc\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))$"""
-_HREF_IN_TAG = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-_SCORE = r"(?s)" + open_tag("strong", has_class("rating_num")) + r"([^<]*)"
-_RATERS_SPAN = r"(?s)" + open_tag("a", has_class("rating_people")) + within("a") + open_tag("span") + r"([^<]*)"
-_RATING_SUM = open_tag("div", has_class("rating_sum"))
-_SPAN_TEXT = r"(?s)" + open_tag("span") + r"([^<]+)"
-_INFO = open_tag("div", has_id("info"))
 _CRITERIA = r"criteria" + WS + r"*=" + WS + r"""*['"]([^'"]+)['"]"""
-_SCRIPT = r"(?s)" + open_tag("script") + r"(.*?)(?:</(?i:script)\s*>|$)"
-_PRINTED = open_tag("div", has_id("buyinfo-printed"))
-_EBOOK_ITEM = open_tag("li", has_class("ebook"))
-_EBOOK_ANCHOR = r"(?s)" + open_tag("span", has_class("buy-info")) + within("span") + r"(<(?i:a)(?=[\s>/])[^>]*>)([^<]*)"
 _EBOOK_PRICE = r"¥" + WS + r"*([0-9]+\.[0-9]+)"
-_INNERMOST_SPAN = r"(?s)<(?i:span)(?=[\s>/])[^>]*>(?:(?!<(?i:span)[\s>/]|</(?i:span)\s*>).)*</(?i:span)\s*>"
-_ANCHOR_TEXT = r"(?s)<(?i:a)(?=[\s>/])[^>]*>([^<]*)"
-
+_FOUND = (
+    "title string, cover string, score string, raters string, rating_sum string, info string, authors array<string>, "
+    "translators array<string>, script string, comments string, reviews string, ebook_text string, ebook_href string"
+)
 
-_SECTION_HEAD = open_tag("div", has_class("mod-hd"))
 
+def linked_names(page: Page, label: str, same_line: bool) -> list[str]:
+    """Text nodes of the anchors that follow a ``span.pl`` with the label in its text, as later children of its parent.
 
-def _engagement_pattern(needle: str) -> str:
-    return (
-        r"(?s)" + open_tag("h2") + within("h2")
-        + open_tag("a", has_attr_containing("href", needle)) + within("a") + open_tag("span") + r"([^<]*)"
-    )
+    With ``same_line`` only those before the next line break.
+    """
+    anchors: dict[int, Element] = {}
+    for span in filter(has(token="pl"), page.named["span"]):
+        if label not in all_text(page, span):
+            continue
+        end = next((b.at for b in page.named["br"] if b.at > span.at), None) if same_line else None
+        later = (a for a in page.named["a"] if a.parent is span.parent and a.at > span.at and (end is None or a.at < end))
+        anchors |= {a.at: a for a in later}
+    return [text_of(page, borders) for _, a in sorted(anchors.items()) for borders in a.texts]
+
+
+def record_parts(profile: SiteProfile, same_line: bool):
+    """Function that picks the parts of a detail page from which the record's fields are made."""
+
+    def counted(page: Page, needle: str) -> str | None:
+        link = lambda e: e.name == "a" and needle in (e.get("href") or "")
+        return first_text(page, page.find("span", link, has("h2"), has("div", "mod-hd")))
+
+    def parts(page: Page) -> dict:
+        info = next((e for some in page.named.values() for e in some if (e.get("id") or "").strip() == "info"), None)
+        ebooks = page.find("a", has("span", "buy-info"), has("li", "ebook"), has(id="buyinfo-printed"))
+        covers = page.find("img", has("a", "nbg"), has(id="mainpic"))
+        scripts = (page.inside(s) for s in page.named["script"])
+        return {
+            "title": first_text(page, page.find("span", has("h1"))[:1]),
+            "cover": next((e.get("src") for e in covers if e.get("src") is not None), None),
+            "score": first_text(page, page.find("strong", token="rating_num")[:1]),
+            "raters": first_text(page, page.find("span", has("a", "rating_people"))),
+            "rating_sum": first_text(page, page.find("span", has("div", "rating_sum"))),
+            # The closing tag ends the last line of the block.
+            "info": None if info is None else f"{page.inside(info)}</{info.name}>",
+            "authors": linked_names(page, profile.author_label, same_line),
+            "translators": linked_names(page, profile.translator_label, same_line),
+            "script": next((s for s in scripts if "criteria" in s), None),
+            "comments": counted(page, "comments"),
+            "reviews": counted(page, "reviews"),
+            "ebook_text": first_text(page, ebooks),
+            "ebook_href": next((e.get("href") for e in ebooks if e.get("href") is not None), None),
+        }
+
+    return parts
 
 
 def book_ids(url: Column, profile: SiteProfile = BOOK_SITE) -> Column:
@@ -55,29 +79,24 @@ def book_ids(url: Column, profile: SiteProfile = BOOK_SITE) -> Column:
     return fallback_book_id(url, "unknown_", profile)
 
 
-def title_cover(html: Column, profile: SiteProfile = BOOK_SITE) -> list[Column]:
-    title = ustrip(decode_entities(first_match(html, _TITLE)))
-    cover_tag = first_match(html, _COVER, 0)
-    cover = F.when(cover_tag != "", decode_entities(attribute_value(cover_tag, _SRC_VALUE)))
+def title_cover(profile: SiteProfile = BOOK_SITE) -> list[Column]:
     return [
-        F.coalesce(F.nullif(title, F.lit("")), F.lit(profile.unknown_title)).alias("title"),
-        F.coalesce(cover, F.lit("")).alias("cover_url"),
+        F.coalesce(F.nullif(ustrip(F.col("found.title")), F.lit("")), F.lit(profile.unknown_title)).alias("title"),
+        F.coalesce("found.cover", F.lit("")).alias("cover_url"),
     ]
 
 
-def ratings(html: Column) -> list[Column]:
+def ratings() -> list[Column]:
     """Score as text (NULL when blank) and raters.
 
     Raters come from the span in ``a.rating_people`` when it has text, which
     must then be an integer or both values reset to (NULL, 0); otherwise from
     the first digit run of the first span text in ``div.rating_sum``.
     """
-    score_text = ustrip(decode_entities(first_match(html, _SCORE)))
-    score = F.nullif(score_text, F.lit(""))
-    primary = first_match(html, _RATERS_SPAN)
-    has_primary = F.coalesce(primary, F.lit("")) != ""
-    primary_value = parse_int(decode_entities(primary))
-    fallback_text = digits_to_ascii(ustrip(decode_entities(first_match(body_of(html, _RATING_SUM, "div"), _SPAN_TEXT))))
+    score = F.nullif(ustrip(F.col("found.score")), F.lit(""))
+    has_primary = F.coalesce("found.raters", F.lit("")) != ""
+    primary_value = parse_int(F.col("found.raters"))
+    fallback_text = digits_to_ascii(ustrip(F.col("found.rating_sum")))
     fallback = F.coalesce(F.regexp_extract(fallback_text, r"([0-9]+)", 1).try_cast("long"), F.lit(0))
     broken = has_primary & primary_value.isNull()
     return [
@@ -90,13 +109,6 @@ def ratings(html: Column) -> list[Column]:
     ]
 
 
-def info_scope(html: Column) -> Column:
-    """HTML of the ``#info`` element as served, with '&nbsp;' read as U+00A0."""
-    # The closing tag ends the last line of the block.
-    info = F.concat(F.coalesce(body_of(html, _INFO, "div"), F.lit("")), F.lit("</div>"))
-    return F.replace(info, F.lit("&nbsp;"), F.lit("\u00a0"))
-
-
 def labelled(info: Column, label: str, stop: str = "<br") -> Column:
     """Shortest text after '<label>:</span>' up to ``stop``, stripped; NULL when the label is missing."""
     return ustrip(first_match(info, r"(?s)" + re.escape(label) + r":</span>(.*?)(?:" + stop + r")"))
@@ -127,77 +139,48 @@ def _clean_names(names: Column) -> Column:
     return F.transform(kept, remove_spaces)
 
 
-def people(info: Column, label: str, default: str, same_line: bool = False) -> Column:
-    """Names for one label (author or translator), joined by ' / '.
+def names_in_line(info: Column, label: str) -> Column:
+    """Contents of the anchors after 'label:</span>' up to a line break or the next label, else that text without tags."""
+    line = ustrip(first_match(info, r"(?s)" + re.escape(label) + r':</span>(.*?)(?:<br|<span class="pl">)'))
 
-    Method 1: text of the ``<a>`` siblings that follow the ``span.pl`` holding
-    the label.  Sibling scope: the text after that span with complete
-    innermost ``<span>`` pairs deleted twice (so anchors nested in later
-    wrapped lines drop out), cut at the parent's closing ``</span>`` or
-    ``</div>`` (and at ``<br`` when ``same_line``).  Method 2, used when
-    method 1 finds no name: the shortest text after 'label:</span>' up to
-    '<br' or the next label span; its anchors' contents, else the text with
-    tags removed.
-    """
-    label_re = re.escape(label)
-    after = first_match(info, r"(?s)" + open_tag("span", has_class("pl")) + r"[^<]*" + label_re + r"[^<]*</(?i:span)\s*>(.*)")
-    pruned = F.regexp_replace(F.regexp_replace(after, _INNERMOST_SPAN, ""), _INNERMOST_SPAN, "")
-    stop = r"</(?i:span)\s*>|</(?i:div)\s*>" + (r"|<(?i:br)(?=[\s>/])" if same_line else "")
-    siblings = F.regexp_extract(pruned, r"(?s)^(.*?)(?:" + stop + r"|$)", 1)
-    method1 = _clean_names(F.transform(F.regexp_extract_all(siblings, F.lit(_ANCHOR_TEXT), F.lit(1)), decode_entities))
-
-    stretch = ustrip(first_match(info, r"(?s)" + label_re + r':</span>(.*?)(?:<br|<span class="pl">)'))
-
-    def from_stretch(st: Column) -> Column:
-        anchors = F.regexp_extract_all(st, F.lit(r"<a[^>]*>(.*?)</a>"), F.lit(1))
-        return bind(
-            anchors,
-            lambda an: F.when(F.coalesce(st, F.lit("")) == "", F.array().cast("array<string>"))
-            .when(F.size(an) > 0, an)
-            .otherwise(F.array(ustrip(strip_tags(st)))),
-        )
-
-    method2 = _clean_names(bind(stretch, from_stretch))
-    # Kept names are never empty, so an empty join means "no names".
-    joined1 = F.nullif(F.array_join(method1, " / "), F.lit(""))
-    joined2 = F.nullif(F.array_join(method2, " / "), F.lit(""))
-    return F.coalesce(joined1, joined2, F.lit(default))
-
-
-def people_fields(info: Column, profile: SiteProfile = BOOK_SITE, same_line: bool = False) -> list[Column]:
+    def names(text: Column) -> Column:
+        anchors = F.regexp_extract_all(text, F.lit(r"<a[^>]*>(.*?)</a>"), F.lit(1))
+        return F.when(F.size(anchors) > 0, anchors).otherwise(F.array(ustrip(strip_tags(text))))
+
+    return bind(F.coalesce(line, F.lit("")), names)
+
+
+def people(linked: Column, info: Column, label: str, default: str) -> Column:
+    """Names for one label joined by ' / ': the ``linked`` ones, or when all are blank those in the label's line."""
+    joined = lambda names: F.nullif(F.array_join(_clean_names(names), " / "), F.lit(""))
+    return F.coalesce(joined(linked), joined(names_in_line(info, label)), F.lit(default))
+
+
+def people_fields(info: Column, profile: SiteProfile = BOOK_SITE) -> list[Column]:
     return [
-        people(info, profile.author_label, profile.unknown_person, same_line).alias("author"),
-        people(info, profile.translator_label, "", same_line).alias("translator"),
+        people(F.col("found.authors"), info, profile.author_label, profile.unknown_person).alias("author"),
+        people(F.col("found.translators"), info, profile.translator_label, "").alias("translator"),
     ]
 
 
-def tags(html: Column) -> Column:
+def tags() -> Column:
     """Tags from the first script mentioning 'criteria': pieces with ':' not starting '3:/', text after the last ':'."""
-    script = F.get(F.filter(F.regexp_extract_all(html, F.lit(_SCRIPT), F.lit(0)), lambda s: F.regexp_extract(s, _SCRIPT, 1).contains("criteria")), 0)
-    value = F.nullif(first_match(script, _CRITERIA), F.lit(""))
+    value = F.nullif(first_match(F.col("found.script"), _CRITERIA), F.lit(""))
     pieces = F.filter(F.split(value, r"\|"), lambda p: (F.instr(p, ":") > 0) & ~p.startswith("3:/"))
     picked = F.transform(pieces, lambda p: F.substring_index(p, ":", -1))
     return F.coalesce(picked, F.array().cast("array<string>")).alias("js_tags")
 
 
-def engagement(html: Column) -> list[Column]:
-    heads = F.array_join(bodies_of(html, _SECTION_HEAD, "div"), "\n")
-
-    def count_of(needle: str) -> Column:
-        text = digits_to_ascii(decode_entities(first_match(heads, _engagement_pattern(needle))))
-        return F.nullif(first_match(text, r"全部([0-9]+)条"), F.lit("")).try_cast("long")
+def engagement() -> list[Column]:
+    def count_of(text: Column) -> Column:
+        return F.nullif(first_match(digits_to_ascii(text), r"全部([0-9]+)条"), F.lit("")).try_cast("long")
 
-    return [count_of("comments").alias("comments_count"), count_of("reviews").alias("reviews_count")]
+    return [count_of(F.col("found.comments")).alias("comments_count"), count_of(F.col("found.reviews")).alias("reviews_count")]
 
 
-def ebook(html: Column) -> list[Column]:
-    scope_html = F.array_join(bodies_of(body_of(html, _PRINTED, "div"), _EBOOK_ITEM, "li"), "\n")
-    anchor_tag = first_match(scope_html, _EBOOK_ANCHOR, 1)
-    anchor_text = decode_entities(first_match(scope_html, _EBOOK_ANCHOR, 2))
-    price = F.nullif(first_match(anchor_text, _EBOOK_PRICE), F.lit(""))
-    href_tag = first_match(anchor_tag, r"(?is)\shref\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", 0)
-    href = F.when(href_tag != "", decode_entities(attribute_value(href_tag, _HREF_IN_TAG + "$")))
-    return [price.alias("ebook_price"), href.alias("ebook_url")]
+def ebook() -> list[Column]:
+    price = F.nullif(first_match(F.col("found.ebook_text"), _EBOOK_PRICE), F.lit(""))
+    return [price.alias("ebook_price"), F.col("found.ebook_href").alias("ebook_url")]
 
 
 BOOK_RECORD_COLUMNS = [
@@ -215,52 +198,56 @@ def detail_pages(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataF
     )
 
 
-def book_record_columns(profile: SiteProfile = BOOK_SITE, same_line: bool = False) -> list[Column]:
-    """Every catalogue field of a detail page, from columns ``seq``, ``url``, ``html``, ``fetched_at``, ``info``."""
-    html, info = F.col("html"), F.col("info")
+def book_record_columns(profile: SiteProfile = BOOK_SITE) -> list[Column]:
+    """Every catalogue field of a detail page, from the columns of ``with_parts``."""
+    info = F.col("info")
     return [
         F.col("seq"),
         book_ids(F.col("url"), profile).alias("book_id"),
         F.col("url"),
-        *title_cover(html, profile),
-        *ratings(html),
+        *title_cover(profile),
+        *ratings(),
         *info_fields(info, profile),
         publisher(info, profile),
-        *people_fields(info, profile, same_line),
+        *people_fields(info, profile),
         series(info, profile),
-        tags(html),
-        *engagement(html),
-        *ebook(html),
+        tags(),
+        *engagement(),
+        *ebook(),
         crawl_time_of(F.col("fetched_at")).alias("crawl_time"),
         F.lit(None).cast("string").alias("error_info"),
         F.lit("ok").alias("record_kind"),
     ]
 
 
-def _with_info(pages: DataFrame) -> DataFrame:
-    return pages.select("seq", "url", "fetched_at", "html", info_scope(F.col("html")).alias("info"))
+def with_parts(pages: DataFrame, profile: SiteProfile = BOOK_SITE, same_line: bool = False) -> DataFrame:
+    """Replace ``html`` by the parts of the page (``found``) and the ``info`` block as served, with '&nbsp;' read as U+00A0."""
+    found = read_pages(F.col("html"), record_parts(profile, same_line), _FOUND).alias("found")
+    info = F.replace(F.coalesce("found.info", F.lit("")), F.lit("&nbsp;"), F.lit("\u00a0"))
+    return pages.select("seq", "url", "fetched_at", found).withColumn("info", info)
 
 
 def extract_books(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     """One ``ok`` catalogue record per accepted detail page, keyed by capture ``seq``."""
-    records = _with_info(detail_pages(captures, profile)).select(*book_record_columns(profile))
+    records = with_parts(detail_pages(captures, profile), profile).select(*book_record_columns(profile))
     return records.distinct().select(*BOOK_RECORD_COLUMNS)
 
 
-def _project(captures: DataFrame, cols: list[Column], profile: SiteProfile = BOOK_SITE) -> DataFrame:
-    return _with_info(detail_pages(captures, profile)).select(F.col("seq"), *cols).distinct()
+def _project(captures: DataFrame, cols: list[Column], profile: SiteProfile = BOOK_SITE, same_line: bool = False) -> DataFrame:
+    return with_parts(detail_pages(captures, profile), profile, same_line).select(F.col("seq"), *cols).distinct()
 
 
 def extract_book_ids(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
-    return _project(captures, [F.col("url"), book_ids(F.col("url"), profile).alias("book_id")], profile)
+    pages = detail_pages(captures, profile)
+    return pages.select("seq", "url", book_ids(F.col("url"), profile).alias("book_id")).distinct()
 
 
 def extract_title_cover(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
-    return _project(captures, title_cover(F.col("html"), profile), profile)
+    return _project(captures, title_cover(profile), profile)
 
 
 def extract_ratings(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
-    return _project(captures, ratings(F.col("html")), profile)
+    return _project(captures, ratings(), profile)
 
 
 def extract_info_fields(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
@@ -272,7 +259,7 @@ def extract_publisher(captures: DataFrame, profile: SiteProfile = BOOK_SITE) ->
 
 
 def extract_people(captures: DataFrame, profile: SiteProfile = BOOK_SITE, same_line: bool = False) -> DataFrame:
-    return _project(captures, people_fields(F.col("info"), profile, same_line), profile)
+    return _project(captures, people_fields(F.col("info"), profile), profile, same_line)
 
 
 def extract_series(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
@@ -280,12 +267,12 @@ def extract_series(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> Dat
 
 
 def extract_tags(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
-    return _project(captures, [tags(F.col("html"))], profile)
+    return _project(captures, [tags()], profile)
 
 
 def extract_engagement(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
-    return _project(captures, engagement(F.col("html")), profile)
+    return _project(captures, engagement(), profile)
 
 
 def extract_ebook(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
-    return _project(captures, ebook(F.col("html")), profile)
+    return _project(captures, ebook(), profile)

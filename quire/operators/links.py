@@ -15,19 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.html import (
-    anchor_hrefs,
-    base_href,
-    bodies_of,
-    body_of,
-    element_body,
-    first_href,
-    has_class,
-    open_tag,
-    scopes,
-    without_code,
-    without_comments,
-)
+from quire.functions.elements import Page, has, read_pages, values
 from quire.functions.text import ustrip
 from quire.functions.urls import fingerprint, resolve_many, url_parts, with_canonical, with_resolved
 from quire.operators.triage import routed_rows
@@ -35,46 +23,43 @@ from quire.profile import BOOK_SITE, SiteProfile
 
 LINK_COLUMNS = ["src_seq", "pos", "href", "url", "kind", "priority", "dont_filter"]
 
-_TAG_TABLES = element_body("table", has_class("tagCol"))
-_ARTICLES = open_tag("div", has_class("article"))
-_ANY_TABLE = element_body("table")
-_CELLS = element_body("td")
-_INFO = open_tag("div", has_class("info"))
-_HEADING = element_body("h2")
-_NEXT_SPAN = open_tag("span", has_class("next"))
-# Elements other than anchors, whose anchors are no children of the heading.
-_WRAPPED = r"(?is)<(?!a[\s>/])([a-z][a-z0-9]*)(?=[\s>/])[^>]*>.*?</\1\s*>"
+_FOUND = "base string, anchors array<string>, tags array<string>, books array<string>, next string"
+_EMPTY = "array<string>"
 
 
-def _cells_hrefs(tables: Column) -> Column:
-    cells = F.flatten(F.transform(tables, lambda t: F.regexp_extract_all(t, F.lit(_CELLS), F.lit(1))))
-    return F.flatten(F.transform(cells, anchor_hrefs))
+def base_href(page: Page) -> str | None:
+    """Href of the page's first ``base`` element that has one."""
+    return next(iter(values(page.named["base"], "href")), None)
 
 
-def tag_hrefs(html: Column) -> Column:
-    """Hrefs in ``table.tagCol td a``; when there are none, in ``div.article table td a``."""
-    html = without_comments(html)
-    primary = _cells_hrefs(scopes(html, _TAG_TABLES))
-    article_tables = F.flatten(F.transform(bodies_of(html, _ARTICLES, "div"), lambda d: F.regexp_extract_all(d, F.lit(_ANY_TABLE), F.lit(1))))
-    fallback = _cells_hrefs(article_tables)
-    return F.when(F.size(primary) > 0, primary).otherwise(fallback)
+def all_links(page: Page) -> dict:
+    return {"base": base_href(page), "anchors": values(page.named["a"], "href")}
 
 
-def book_hrefs(html: Column) -> Column:
-    """Hrefs of the anchors that are children of an ``h2`` in ``div.info``, document order, repeats kept."""
-    headings = F.flatten(F.transform(bodies_of(without_comments(html), _INFO, "div"), lambda d: scopes(d, _HEADING)))
-    return F.flatten(F.transform(headings, lambda h: anchor_hrefs(F.regexp_replace(h, _WRAPPED, ""))))
+def crawl_links(page: Page) -> dict:
+    """Hrefs to follow, in document order, repeats kept.
 
+    ``tags``: anchors in cells of ``table.tagCol``, or when there are none of any table in
+    ``div.article``.  ``books``: anchors that are children of an ``h2`` in ``div.info``.
+    ``next``: the first one in ``span.next``.
+    """
+    cell, table = has("td"), has("table")
+    tags = values(page.find("a", cell, has("table", "tagCol")), "href")
+    if not tags:
+        tags = values(page.find("a", cell, table, has("div", "article")), "href")
+    in_heading = [a for a in page.find("a", has("h2"), has("div", "info")) if a.parent.name == "h2"]
+    following = values(page.find("a", has("span", "next")), "href")
+    return {"base": base_href(page), "tags": tags, "books": values(in_heading, "href"), "next": next(iter(following), None)}
 
-def next_href(html: Column) -> Column:
-    """First href inside ``span.next``, or NULL."""
-    return first_href(body_of(without_comments(html), _NEXT_SPAN, "span"))
 
+def with_links(pages: DataFrame, read=crawl_links) -> DataFrame:
+    """Replace ``html`` by ``found``, the links that ``read`` picks, and ``_base``, the URL they resolve against.
 
-def with_page_base(pages: DataFrame) -> DataFrame:
-    """Add ``_base``, the URL hrefs resolve against: the first ``<base href>`` (itself resolved), else ``url``."""
-    d = pages.withColumn("_base_href", base_href(F.col("html")))
-    d = with_resolved(d, "_base_href", "url", "_base_abs")
+    That is the first ``<base href>`` (itself resolved), else the page's ``url``.
+    Each page is parsed once.
+    """
+    d = pages.select("*", read_pages(F.col("html"), read, _FOUND).alias("found")).drop("html")
+    d = with_resolved(d.withColumn("_base_href", F.col("found.base")), "_base_href", "url", "_base_abs")
     return d.withColumn(
         "_base", F.when(F.col("_base_href").isNotNull(), F.col("_base_abs")).otherwise(F.col("url"))
     ).drop("_base_href", "_base_abs")
@@ -104,23 +89,21 @@ def parsed_pages(captures: DataFrame, kind: str, profile: SiteProfile = BOOK_SIT
     rows = routed_rows(captures, profile).filter(
         (F.col("kind") == kind) & (F.col("outcome") == "parse") & F.col("html").isNotNull()
     )
-    return with_page_base(rows.select("seq", "url", "html"))
+    return with_links(rows.select("seq", "url", "html"))
 
 
 def tag_links_of(pages: DataFrame) -> DataFrame:
-    return _request_rows(pages, tag_hrefs(F.col("html")), "list", 0, True)
+    return _request_rows(pages, F.col("found.tags"), "list", 0, True)
 
 
 def book_links_of(pages: DataFrame) -> DataFrame:
-    return _request_rows(pages, book_hrefs(F.col("html")), "detail", 1, False)
+    return _request_rows(pages, F.col("found.books"), "detail", 1, False)
 
 
 def next_links_of(pages: DataFrame) -> DataFrame:
     """The next-page link of pages that list at least one book."""
-    html = F.col("html")
-    nxt = next_href(html)
-    rows = pages.filter((F.size(book_hrefs(html)) > 0) & nxt.isNotNull()).withColumn("_next", F.array(nxt))
-    return _request_rows(rows, F.col("_next"), "list", 0, False).withColumn("pos", F.lit(None).cast("int"))
+    followed = (F.size("found.books") > 0) & F.col("found.next").isNotNull()
+    return _request_rows(pages.filter(followed), F.array("found.next"), "list", 0, False).withColumn("pos", F.lit(None).cast("int"))
 
 
 def extract_tag_links(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
@@ -138,9 +121,6 @@ def extract_next_page(captures: DataFrame, profile: SiteProfile = BOOK_SITE) ->
     return next_links_of(parsed_pages(captures, "list", profile)).select(*LINK_COLUMNS).drop("pos").distinct()
 
 
-_EMPTY = "array<string>"
-
-
 def _requests(resolved: Column, kind: str, priority: int, dont_filter: bool, numbered: bool, via: str) -> Column:
     def row(x: Column, i: Column) -> Column:
         return F.struct(
@@ -164,19 +144,15 @@ def page_requests(pages: DataFrame, as_index: Column, as_list: Column) -> DataFr
     lists a book).  Output: src_seq, referer, pos, href, url, kind, priority,
     dont_filter, via (the request type the page was read as).
     """
-    html = F.col("html")
-    empty = F.array().cast(_EMPTY)
-    based = pages.withColumn("_bp", url_parts(F.col("_base"))).withColumn(
-        "_books", F.when(as_list, book_hrefs(html)).otherwise(empty)
-    )
-    nxt = next_href(html)
-    arrays = based.select(
+    found, empty = F.col("found"), F.array().cast(_EMPTY)
+    followed = as_list & (F.size(found["books"]) > 0) & found["next"].isNotNull()
+    arrays = pages.select(
         "seq",
         "url",
-        "_bp",
-        "_books",
-        F.when(as_index, tag_hrefs(html)).otherwise(empty).alias("_tags"),
-        F.when(as_list & (F.size("_books") > 0) & nxt.isNotNull(), F.array(nxt)).otherwise(empty).alias("_next"),
+        url_parts(F.col("_base")).alias("_bp"),
+        F.when(as_list, found["books"]).otherwise(empty).alias("_books"),
+        F.when(as_index, found["tags"]).otherwise(empty).alias("_tags"),
+        F.when(followed, F.array(found["next"])).otherwise(empty).alias("_next"),
     )
     bp = F.col("_bp")
     every = F.concat(
@@ -198,7 +174,7 @@ def request_rows(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataF
     rows = routed_rows(captures, profile).filter(
         F.col("kind").isin("index", "list") & (F.col("outcome") == "parse") & F.col("html").isNotNull()
     )
-    pages = with_page_base(rows.select("seq", "url", "kind", "html"))
+    pages = with_links(rows.select("seq", "url", "kind", "html"))
     found = page_requests(pages, F.col("kind") == "index", F.col("kind") == "list")
     return found.select(*LINK_COLUMNS, "referer")
 
@@ -269,11 +245,11 @@ def link_yield(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFra
     rows = routed_rows(captures, profile).filter(
         F.col("kind").isin("index", "list") & (F.col("outcome") == "parse")
     )
-    html = F.col("html")
-    n_tag = F.coalesce(F.size(tag_hrefs(html)), F.lit(0))
-    n_book = F.coalesce(F.size(book_hrefs(html)), F.lit(0))
-    has_next = F.when(html.isNotNull() & (n_book > 0) & next_href(html).isNotNull(), 1).otherwise(0)
-    links = F.when(html.isNull(), F.lit(0)).when(F.col("kind") == "index", n_tag).otherwise(n_book + has_next)
+    rows = rows.withColumn("found", read_pages(F.col("html"), crawl_links, _FOUND))
+    found = F.col("found")
+    n_book = F.size(found["books"])
+    has_next = F.when((n_book > 0) & found["next"].isNotNull(), 1).otherwise(0)
+    links = F.when(found.isNull(), F.lit(0)).when(F.col("kind") == "index", F.size(found["tags"])).otherwise(n_book + has_next)
     return rows.select(
         "seq",
         "url",
@@ -287,9 +263,8 @@ def link_yield(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFra
 def resolve_links(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     """Every ``<a href>`` of every parsed page, made absolute against the page URL or its base."""
     rows = routed_rows(captures, profile).filter((F.col("outcome") == "parse") & F.col("html").isNotNull())
-    pages = with_page_base(rows.select("seq", "url", "html")).withColumn("_bp", url_parts(F.col("_base")))
-    hrefs = anchor_hrefs(without_code(F.col("html")))
-    exploded = pages.select("seq", F.posexplode(resolve_many(hrefs, F.col("_bp"))).alias("pos", "link"))
+    pages = with_links(rows.select("seq", "url", "html"), all_links).withColumn("_bp", url_parts(F.col("_base")))
+    exploded = pages.select("seq", F.posexplode(resolve_many(F.col("found.anchors"), F.col("_bp"))).alias("pos", "link"))
     return exploded.select(
         "seq", F.col("pos").cast("int").alias("pos"), F.col("link.href").alias("href"), F.col("link.url").alias("url")
     ).distinct()
