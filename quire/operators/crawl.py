@@ -1,6 +1,6 @@
 """The crawl over captured pages: start URLs, tag index, list pages, next pages, detail pages.
 
-The loop is breadth-first over canonical URLs.  Two tables are built once:
+Two tables are built once:
 
 * ``answers``: per canonical URL, the routing signals of its latest capture
   (greatest fetched_at, then seq), chosen by a partial ``max`` aggregate;
@@ -8,16 +8,20 @@ The loop is breadth-first over canonical URLs.  Two tables are built once:
   is followed from (tag links from index pages; book and next-page links
   from list pages), already filtered to the site.
 
-Each round joins the new requests with ``answers``, routes them with their
-own kind and dedupe flag, follows the edges of parsed pages and removes
-what was visited before.  Rounds are as many as the longest link chain;
-each round's state is checkpointed to the shared checkpoint folder, which
-cuts the lineage and survives executor loss.  Every canonical URL is
-visited once, so cycles end.
+Start URLs have depth 0 and the lists they link depth 1.  From there a list page
+leads to one next page at most, so next-page links are paths, and they are
+followed by doubling: round k carries what is known of each page 2**k pages
+further.  A chain of n pages takes about log2(n) rounds, cycles included.  Books
+come last, one hop after the list that is nearest.
+
+Each round's state is a table written once to the shared folder, which cuts
+the lineage and survives executor loss.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,64 +105,120 @@ def _pick_per_url(targets: DataFrame) -> DataFrame:
     return best.select("canonical_url", "m.kind", "m.dont_filter", "m.depth", "m.chain")
 
 
+def _nearest(pages: DataFrame) -> DataFrame:
+    """Per URL the fewest hops, with the smallest chain among equals."""
+    best = pages.groupBy("canonical_url").agg(F.min(F.struct("depth", "chain")).alias("m"))
+    return best.select("canonical_url", "m.*")
+
+
+def follow_paths(starts: DataFrame, steps: DataFrame, work: str) -> DataFrame:
+    """Fewest hops to every page on the paths from ``starts`` (canonical_url, depth, chain).
+
+    ``steps`` has one row per page that is followed, with its next page (``target``).
+    When a round brings no page nearer, none further on can come nearer either.
+    """
+    known, jumps, length = write_table(_nearest(starts), f"{work}/known-1"), steps, 1
+    while True:
+        carried = known.join(jumps, "canonical_url").select(
+            F.col("target").alias("canonical_url"), (F.col("depth") + length).cast("int").alias("depth"), "chain"
+        )
+        old = known.select("canonical_url", F.struct("depth", "chain").alias("old"))
+        length *= 2
+        merged = _nearest(known.union(carried)).join(old, "canonical_url", "left")
+        moved = F.col("old").isNull() | (F.struct("depth", "chain") < F.col("old"))
+        known = write_table(merged.select("canonical_url", "depth", "chain", moved.alias("moved")), f"{work}/known-{length}")
+        if known.where("moved").isEmpty():
+            return known.drop("moved")
+        known = known.drop("moved")
+        onward = jumps.select(F.col("canonical_url").alias("target"), F.col("target").alias("beyond"))
+        jumps = write_table(
+            jumps.join(onward, "target").select("canonical_url", F.col("beyond").alias("target")), f"{work}/jumps-{length}"
+        )
+
+
+def _as_next_pages(known: DataFrame) -> DataFrame:
+    return known.select(
+        "canonical_url", F.lit("list").alias("kind"), F.lit(False).alias("dont_filter"), "depth", "chain"
+    )
+
+
 def crawl_visits(
     start_urls: DataFrame,
     captures: DataFrame,
     profile: SiteProfile = BOOK_SITE,
-    max_rounds: int | None = None,
     work_dir: str | None = None,
     signals: DataFrame | None = None,
 ) -> DataFrame:
     """Every canonical URL the crawl reaches: kind, depth, outcome, answering capture and pagination chain.
 
     ``chain`` is the first list page (reached from an index page) of the
-    next-page chain a list or detail page was reached through.  Each round
-    writes only its own visits and next requests, once, to ``work_dir``
-    (a new folder under the shared checkpoint folder by default); the
-    visited set is read back as the folder of all rounds so far.
-    ``signals`` may pass in ``capture_signals`` rows already computed.
+    next-page chain a list or detail page was reached through.  All tables
+    are written to ``work_dir`` (a new folder under the shared checkpoint
+    folder by default).  ``signals`` may pass in ``capture_signals`` rows
+    already computed.
+
+    A URL linked both as a book and as a next page is what it is reached as first.
     """
     spark = start_urls.sparkSession
     work = (work_dir or new_run_dir(spark, "crawl")).rstrip("/")
     answered = write_table(answers(captures, profile, signals), f"{work}/answers")
     followed = captures.join(answered.select("seq"), "seq", "left_semi")
     links = write_table(edges(followed, profile), f"{work}/edges")
+
+    def linked(visits: DataFrame, from_kind: str, to_kind: str) -> DataFrame:
+        """Visits that the parsed ones lead to, one row per URL."""
+        parsed = visits.where((F.col("outcome") == "parse") & (F.col("kind") == from_kind)).select(
+            F.col("seq").alias("src_seq"), (F.col("depth") + 1).cast("int").alias("depth"), "chain"
+        )
+        wanted = links.where((F.col("via") == from_kind) & (F.col("target_kind") == to_kind))
+        found = parsed.join(wanted, "src_seq").select(
+            F.col("target").alias("canonical_url"), "depth", F.col("chain" if from_kind == "list" else "target").alias("chain")
+        )
+        return _nearest(found).select(
+            "canonical_url", F.lit(to_kind).alias("kind"), F.lit(from_kind == "index").alias("dont_filter"), "depth", "chain"
+        )
+
     seeds = with_canonical(seed_crawl_queue(start_urls)).select(
-        "canonical_url",
-        "kind",
-        "dont_filter",
-        "depth",
-        F.lit(None).cast("string").alias("chain"),
+        "canonical_url", "kind", "dont_filter", "depth", F.lit(None).cast("string").alias("chain")
     )
-    frontier = _pick_per_url(seeds)
-    rounds = 0
-    while True:
-        # One write per round: the round's visits, which computes its requests on the way.
-        routed = write_table(_route(frontier, answered, profile), f"{work}/visits/round={rounds}")
-        rounds += 1
-        if routed.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+    first = write_table(_route(_pick_per_url(seeds), answered, profile), f"{work}/visits-0")
+    lists = linked(first, "index", "list").join(first.select("canonical_url"), "canonical_url", "left_anti")
+    lists = write_table(_route(lists, answered, profile), f"{work}/visits-1")
+    near = first.union(lists)
+
+    # Next pages that are no nearer another way, and where each leads if it parses.
+    following = links.where("is_next").select(F.col("src_seq").alias("seq"), F.col("target"))
+    following = following.join(near.select(F.col("canonical_url").alias("target")), "target", "left_anti")
+    starts = lists.where("outcome = 'parse'").join(following, "seq").select(
+        F.col("target").alias("canonical_url"), (F.col("depth") + 1).cast("int").alias("depth"), "chain"
+    )
+    nowhere = _as_next_pages(answered.select("canonical_url", F.lit(0).alias("depth"), F.lit("").alias("chain")))
+    parsed = _route(nowhere, answered, profile).where("outcome = 'parse'")
+    steps = write_table(parsed.join(following, "seq").select("canonical_url", "target"), f"{work}/steps")
+
+    books_first = None
+    for attempt in itertools.count():
+        known = follow_paths(starts, steps, f"{work}/paths-{attempt}")
+        if books_first is not None:
+            known = known.join(books_first, "canonical_url", "left_anti")
+        pages = write_table(_route(_as_next_pages(known), answered, profile), f"{work}/pages-{attempt}")
+        books = write_table(linked(lists.union(pages), "list", "detail"), f"{work}/books-{attempt}")
+        # A page that is nearer as a book leads nowhere.  Only the nearest such pages are certain.
+        nearer = books.join(pages.select("canonical_url", F.col("depth").alias("as_list")), "canonical_url").where("depth < as_list")
+        least = nearer.agg(F.min("depth")).first()[0]
+        if least is None:
             break
-        visited = spark.read.parquet(f"{work}/visits")
-        parsed = routed.filter(F.col("outcome") == "parse").select(
-            F.col("seq").alias("src_seq"), F.col("kind").alias("via"), "depth", F.col("chain").alias("parent_chain")
-        )
-        reached = parsed.join(links, ["src_seq", "via"]).select(
-            F.col("target").alias("canonical_url"),
-            F.col("target_kind").alias("kind"),
-            F.col("target_dont_filter").alias("dont_filter"),
-            (F.col("depth") + 1).cast("int").alias("depth"),
-            F.when((F.col("via") == "index") & (F.col("target_kind") == "list"), F.col("target"))
-            .otherwise(F.col("parent_chain"))
-            .alias("chain"),
-        )
-        # One row per URL first, so a URL linked from everywhere meets the visited ones once.
-        frontier = _pick_per_url(reached).join(visited.select("canonical_url"), "canonical_url", "left_anti")
-    return spark.read.parquet(f"{work}/visits").drop("round")
+        found = nearer.where(F.col("depth") == least).select("canonical_url")
+        books_first = write_table(found if books_first is None else found.union(books_first), f"{work}/books-first-{attempt}")
+        steps = steps.join(books_first, "canonical_url", "left_anti")
+    near = near.union(pages)
+    books = books.join(near.select("canonical_url"), "canonical_url", "left_anti")
+    return write_table(near.union(_route(books, answered, profile)), f"{work}/visits")
 
 
-def crawl(start_urls: DataFrame, captures: DataFrame, profile: SiteProfile = BOOK_SITE, max_rounds: int | None = None):
+def crawl(start_urls: DataFrame, captures: DataFrame, profile: SiteProfile = BOOK_SITE):
     """One row per canonical URL reached: kind, depth (fewest hops), outcome ('pending' without capture), seq."""
-    return crawl_visits(start_urls, captures, profile, max_rounds).select("canonical_url", "kind", "depth", "outcome", "seq")
+    return crawl_visits(start_urls, captures, profile).select("canonical_url", "kind", "depth", "outcome", "seq")
 
 
 def pagination_depth(start_urls: DataFrame, captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:

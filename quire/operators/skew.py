@@ -1,4 +1,4 @@
-"""Per-key numbering that does not put a hot key into one task.
+"""Per-key numbering, running values and joins that do not put a hot key into one task.
 
 ``row_number() OVER (PARTITION BY key ORDER BY ...)`` sends every row of a
 key to one task; when one URL or host holds a third of the rows, that task
@@ -11,7 +11,7 @@ sizes, a table of at most keys + partitions rows, give each slice its offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,48 @@ def number_within_key(
     )
 
 
+
+def running_last(
+    df: DataFrame, key: str, order: list[str], fields: dict[str, Column], num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``now``, a struct with the last non-null value of each of ``fields`` up to each row, and ``before``.
+
+    Rows of a key follow one another in ascending ``order`` (a total order); ``before``
+    is ``now`` of the row before, NULL at a key's first row.  A hot key is
+    split over many partitions.  Each one fills its own rows, and the state at
+    its end is carried to the next: only one key can go on from a partition
+    to the next, so the table of carried states is never longer than their number.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marked = df.select("*", F.struct(*[value.alias(name) for name, value in fields.items()]).alias("_set"))
+    ranged = marked.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    rows = Window.partitionBy(key, "_slice").orderBy(*order)
+    filled = F.struct(*[F.last(F.col("_set")[name], ignorenulls=True).over(rows).alias(name) for name in fields])
+    local = (
+        ranged.withColumn("_now", filled)
+        .withColumns({"_before": F.lag("_now").over(rows), "_ends": F.lead(F.lit(1)).over(rows).isNull()})
+        .drop("_set")
+    )
+    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        local.where("_ends")
+        .select(F.col(key).alias("_key"), "_slice", "_now")
+        .withColumn("_goes_on", F.count(F.lit(1)).over(earlier) > 0)
+        .withColumn("_carried", F.struct(*[F.last(F.col("_now")[f], ignorenulls=True).over(earlier).alias(f) for f in fields]))
+        .where("_goes_on")
+        .select("_key", F.col("_slice").alias("_to"), "_carried")
+    )
+    joined = local.join(
+        F.broadcast(carried), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_slice") == F.col("_to")), "left"
+    )
+
+    def state(own: str) -> Column:
+        return F.struct(*[F.coalesce(F.col(own)[f], F.col("_carried")[f]).alias(f) for f in fields])
+
+    first = F.col("_before").isNull() & F.col("_carried").isNull()
+    return joined.select(*df.columns, state("_now").alias("now"), F.when(~first, state("_before")).alias("before"))
+
+
 # Keys that may be broadcast at once, as each holds more than this share of all rows.
 HOT_KEYS = 2000
 

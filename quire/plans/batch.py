@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import catalog, crawl as crawl_ops, extract, frontier as fr, links, merge, similar, triage, typed
+from quire.operators import catalog, crawl as crawl_ops, extract, frontier as fr, history, links, merge, similar, triage, typed
 from quire.sources import snapshots, tables
 from quire.sources.schemas import BOOK_COLUMNS, BOOKS, CAPTURES, FRONTIER
 from quire.functions.urls import with_canonical
@@ -118,6 +118,11 @@ def fetch_success_rate(spark: SparkSession, tables_dir: str, by: str = "node") -
     return triage.fetch_success_rate(tables.captures(spark, tables_dir), by)
 
 
+def block_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the site blocked each worker, the fetches lost and when it got through again."""
+    return history.block_periods(tables.captures(spark, tables_dir))
+
+
 def capture_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily crawl health: captures and bytes per day, page kind and routing outcome."""
     return triage.capture_outcome_daily(tables.captures(spark, tables_dir))
@@ -496,6 +501,11 @@ def repair_failed_records(
     return repaired.where("repaired").select("book_id", "title", restored.alias("title_restored"), "removed_error")
 
 
+def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every written record, with the time from and to which the catalogue said so."""
+    return history.record_history(tables.book_writes(spark, tables_dir))
+
+
 def upsert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For one merge of the write log: operations, keys inserted, keys actually modified and keys left unchanged."""
     return merge.upsert_stats(tables.books(spark, tables_dir), tables.book_writes(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 
 from quire.operators import crawl as C
 from quire.operators import frontier as fr
@@ -46,6 +47,43 @@ def test_crawl_reaches_every_linked_page_once(spark):
     }
 
 
+def page(next_url: str, *books: str) -> str:
+    """Made-up list page with book links and a next link."""
+    items = "".join(f'<h2><a href="{b}">B</a></h2>' for b in books)
+    return f'<div class="info">{items}</div><span class="next"><a href="{next_url}">next</a></span>'
+
+
+def test_long_chain_takes_few_rounds(spark, scratch):
+    url = lambda i: f"https://books.example.com/tag/novel{f'?start={i}' if i else ''}"
+    rows = [capture(0, INDEX_URL, INDEX, kind="index", dont_filter=True)]
+    rows += [capture(i + 1, url(i), page(url(i + 1), f"/subject/{i // 2}/"), kind="list", dont_filter=not i) for i in range(1000)]
+    starts = spark.createDataFrame([(INDEX_URL,)], "url string")
+    got = {r.canonical_url: r for r in C.crawl_visits(starts, captures_df(spark, rows), PROFILE, work_dir=f"{scratch}/crawl").collect()}
+    assert all(got[url(i)].depth == i + 1 and got[url(i)].chain == url(0) for i in range(1001))
+    assert got[url(1000)].outcome == "pending"
+    assert all(got[f"https://books.example.com/subject/{i}/"].depth == 2 * i + 2 for i in range(500))
+    assert sum(name.startswith("known-") for name in os.listdir(f"{scratch}/crawl/paths-0")) < 15
+
+
+def test_page_that_is_first_reached_as_a_book_is_no_list(spark):
+    url = lambda name: f"https://books.example.com/tag/{name}"
+    rows = [
+        capture(1, INDEX_URL, INDEX, kind="index", dont_filter=True),
+        # "x" is a book of the first page and also the next page of the second one.
+        capture(2, url("novel"), page("/tag/b", "/tag/x"), kind="list", dont_filter=True),
+        capture(3, url("b"), page("/tag/c", "/tag/k1"), kind="list"),
+        capture(4, url("c"), page("/tag/x", "/tag/k2"), kind="list"),
+        capture(5, url("x"), page("/tag/y", "/tag/k3") + " " * 1000, kind="list"),
+        capture(6, url("y"), page("/tag/novel", "/tag/k4"), kind="list"),
+    ]
+    starts = spark.createDataFrame([(INDEX_URL,)], "url string")
+    got = {r.canonical_url.rsplit("/", 1)[1]: (r.kind, r.depth) for r in C.crawl(starts, captures_df(spark, rows), PROFILE).collect()}
+    assert got == {
+        "": ("index", 0), "novel": ("list", 1), "history": ("list", 1), "b": ("list", 2), "x": ("detail", 2),
+        "c": ("list", 3), "k1": ("detail", 3), "k2": ("detail", 4),
+    }
+
+
 def test_pagination_chains(spark):
     starts, caps = site(spark)
     got = {r.first_page: (r.pages, r.books) for r in C.pagination_depth(starts, caps, PROFILE).collect()}
