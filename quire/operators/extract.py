@@ -9,8 +9,11 @@ bodies.
 
 from __future__ import annotations
 
+import codecs
 import re
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -220,11 +223,13 @@ def book_record_columns(profile: SiteProfile = BOOK_SITE) -> list[Column]:
     ]
 
 
-def with_parts(pages: DataFrame, profile: SiteProfile = BOOK_SITE, same_line: bool = False) -> DataFrame:
+def with_parts(
+    pages: DataFrame, profile: SiteProfile = BOOK_SITE, same_line: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Replace ``html`` by the parts of the page (``found``) and the ``info`` block as served, with '&nbsp;' read as U+00A0."""
     found = read_pages(F.col("html"), record_parts(profile, same_line), _FOUND).alias("found")
     info = F.replace(F.coalesce("found.info", F.lit("")), F.lit("&nbsp;"), F.lit("\u00a0"))
-    return pages.select("seq", "url", "fetched_at", found).withColumn("info", info)
+    return pages.select("seq", "url", "fetched_at", *keep, found).withColumn("info", info)
 
 
 def extract_books(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
@@ -276,3 +281,50 @@ def extract_engagement(captures: DataFrame, profile: SiteProfile = BOOK_SITE) ->
 
 def extract_ebook(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     return _project(captures, ebook(), profile)
+
+
+_CHARSET = re.compile(r"""charset\s*=\s*["']?\s*([^\s"';>]+)""", re.I)
+# Survives every encoding that pages name and that holds ASCII, but no escape or transfer coding.
+_PLAIN = rb"plain \x41 +AGE- ~{!!~} =41"
+
+
+def decoded_whole(body: bytes, encoding: str) -> str | None:
+    """The text when all of it is valid in a known encoding; an unfinished character at the very end is dropped."""
+    try:
+        if _PLAIN.decode(encoding) != _PLAIN.decode("ascii"):
+            return None
+        return codecs.getincrementaldecoder(encoding)("strict").decode(body)
+    except (LookupError, ValueError):
+        return None
+
+
+def named_encoding(body: bytes) -> str | None:
+    """The character set that the page's first ``meta`` element with one names, in lower case."""
+    for meta in Page(body.decode("latin-1")).named["meta"]:
+        content = _CHARSET.search(meta.get("content") or "")
+        name = meta.get("charset") or (content and content[1])
+        if name:
+            return name.strip().lower()
+    return None
+
+
+def read_in_any_encoding(bodies: pa.Array) -> pa.Array:
+    """``encoding, html`` in the first that fits: UTF-8, the one the page names, GB18030; null when none does."""
+    found = []
+    for body in (b.as_py() for b in bodies):
+        texts = ((name, decoded_whole(body, name)) for name in ("utf-8", named_encoding(body), "gb18030") if name)
+        encoding, html = next(((name, text) for name, text in texts if text is not None), (None, None))
+        found.append({"encoding": encoding, "html": html})
+    return pa.array(found, pa.struct([("encoding", pa.string()), ("html", pa.string())]))
+
+
+def recover_misencoded_pages(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
+    """Catalogue records of accepted detail pages that are not valid UTF-8, with the ``encoding`` they were read in.
+
+    Pages that no encoding fits whole stay parse errors and give no row.
+    """
+    bad = routed_rows(captures, profile).where("kind = 'detail' AND outcome = 'parse' AND bad_encoding")
+    read = F.arrow_udf(read_in_any_encoding, "encoding string, html string").asNondeterministic()
+    pages = bad.select("seq", "url", "fetched_at", read(F.col("body")).alias("text")).where("text.html IS NOT NULL")
+    parts = with_parts(pages.select("seq", "url", "fetched_at", "text.html", "text.encoding"), profile, keep=["encoding"])
+    return parts.select("encoding", *book_record_columns(profile)).distinct().select("seq", "encoding", *BOOK_RECORD_COLUMNS[1:])

@@ -128,6 +128,7 @@ def routed_rows(captures: DataFrame, profile: SiteProfile = BOOK_SITE, strict: b
     rows = captures.select(
         *CAPTURE_COLUMNS,
         *signal_columns(profile),
+        "body",
         F.when(body.isNotNull() & valid, body.cast("string")).alias("html"),
     )
     return with_outcome(rows, profile, strict)

@@ -35,11 +35,11 @@ def scan_captures(spark: SparkSession, tables_dir: str, quarantine_dir: str | No
     raw = tables.captures(spark, tables_dir)
     decoded = triage.decode_captures(raw)
     target = quarantine_dir or new_run_dir(spark, "capture_quarantine")
-    decoded.filter("bad_encoding").select(*CAPTURES.fieldNames()).distinct().write.mode("errorifexists").parquet(target)
+    decoded.filter("bad_encoding").select(*CAPTURES.fieldNames()).dropDuplicates(["seq"]).write.mode("errorifexists").parquet(target)
     return decoded.select(
         "seq", "url", "final_url", "status", "html", "body_bytes", "bad_encoding", "fetched_at", "node",
         "error_kind", "error_message", "kind", "dont_filter",
-    ).distinct()
+    ).dropDuplicates(["seq"])
 
 
 def archive_pages(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
@@ -191,6 +191,11 @@ def extract_ebook(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.extract_ebook(tables.captures(spark, tables_dir))
 
 
+def recover_misencoded_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of detail pages that are not UTF-8, read in the encoding that fits."""
+    return extract.recover_misencoded_pages(tables.captures(spark, tables_dir))
+
+
 def field_fill_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily share of detail pages on which each record field was found, to notice layout changes early."""
     return typed.field_fill_daily(extract.extract_books(tables.captures(spark, tables_dir)))
