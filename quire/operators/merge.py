@@ -100,13 +100,13 @@ def presents(field: str) -> Column:
     return value.isNotNull()
 
 
-def latest_fields(writes: DataFrame) -> DataFrame:
-    """Per ``book_id``, per field, the (crawl_time, seq, value) of the last write presenting it."""
+def latest_fields(writes: DataFrame, *more: Column) -> DataFrame:
+    """Per ``book_id``, per field, the (crawl_time, seq, value) of the last write presenting it; ``more`` adds aggregates."""
     aggs = [
         F.max(F.when(presents(f), F.struct(F.col("crawl_time").alias("t"), F.col("seq").alias("s"), F.col(f).alias("v")))).alias(f)
         for f in MERGED_FIELDS
     ]
-    return writes.groupBy("book_id").agg(*aggs)
+    return writes.groupBy("book_id").agg(*aggs, *more)
 
 
 def combine_latest(*states: DataFrame) -> DataFrame:
@@ -117,16 +117,18 @@ def combine_latest(*states: DataFrame) -> DataFrame:
     return union.groupBy("book_id").agg(*[F.max(f).alias(f) for f in MERGED_FIELDS])
 
 
+def before_and_after(books: DataFrame, latest: DataFrame) -> DataFrame:
+    """``old`` and ``new`` record of every book (``old`` is NULL for a new one), with the columns of ``latest`` as ``written``."""
+    latest = latest.select("book_id", F.struct(*[c for c in latest.columns if c != "book_id"]).alias("written"))
+    stored = books.select("book_id", F.struct(*BOOK_COLUMNS).alias("old"))
+    written = F.col("written")
+    fields = [F.when(written[f].isNotNull(), written[f]["v"]).otherwise(F.col("old")[f]).alias(f) for f in MERGED_FIELDS]
+    return stored.join(latest, "book_id", "full_outer").select("old", F.struct("book_id", *fields).alias("new"), "written")
+
+
 def apply_latest(books: DataFrame, latest: DataFrame) -> DataFrame:
     """The catalogue after applying a per-key field state to ``books``."""
-    latest = latest.alias("w")
-    stored = books.select(*BOOK_COLUMNS).alias("b")
-    joined = stored.join(latest, F.col("b.book_id") == F.col("w.book_id"), "full_outer")
-    cols = [F.coalesce(F.col("b.book_id"), F.col("w.book_id")).alias("book_id")]
-    for f in MERGED_FIELDS:
-        w = F.col(f"w.{f}")
-        cols.append(F.when(w.isNotNull(), w.getField("v")).otherwise(F.col(f"b.{f}")).alias(f))
-    return joined.select(*cols)
+    return before_and_after(books, latest).select("new.*")
 
 
 def merge_books(books: DataFrame, writes: DataFrame) -> DataFrame:
@@ -145,61 +147,26 @@ def load_book_writes(books: DataFrame, writes: DataFrame, run_time=None, stages:
     return merge_books(books, prepare_writes(writes, run_time, stages))
 
 
-def _row_struct(prefix: str) -> Column:
-    return F.struct(*[F.col(f"{prefix}.{c}").alias(c) for c in BOOK_COLUMNS])
-
-
-def compared(books: DataFrame, merged: DataFrame) -> DataFrame:
-    """Stored and merged rows side by side for keys present in both."""
-    return books.select(*BOOK_COLUMNS).alias("b").join(
-        merged.alias("m"), F.col("b.book_id") == F.col("m.book_id"), "inner"
-    )
-
-
 def upsert_stats(books: DataFrame, writes: DataFrame, run_time=None) -> DataFrame:
     """Operations applied, keys inserted, keys actually modified and keys written but unchanged."""
-    prepared = prepare_writes(writes, run_time)
-    merged = merge_books(books, prepared)
-    written_keys = prepared.select("book_id").distinct()
-    stored_keys = books.select("book_id").distinct()
-    existing_written = written_keys.join(stored_keys, "book_id", "left_semi")
-    pairs = compared(books, merged.join(existing_written, "book_id", "left_semi"))
-    changed = ~_row_struct("b").eqNullSafe(_row_struct("m"))
-    # One aggregation over tagged rows gives all four counts in a single row.
-    tagged = (
-        prepared.select(F.lit("op").alias("tag"), "seq", F.lit(False).alias("changed"))
-        .unionByName(
-            written_keys.join(stored_keys, "book_id", "left_anti").select(
-                F.lit("new").alias("tag"), F.lit(None).cast("long").alias("seq"), F.lit(False).alias("changed")
-            )
-        )
-        .unionByName(pairs.select(F.lit("old").alias("tag"), F.lit(None).cast("long").alias("seq"), changed.alias("changed")))
-    )
-    counts = tagged.agg(
-        F.count_distinct(F.when(F.col("tag") == "op", F.col("seq"))).alias("operations"),
-        F.count_if(F.col("tag") == "new").alias("inserted"),
-        F.count_if((F.col("tag") == "old") & F.col("changed")).alias("modified"),
-        F.count_if(F.col("tag") == "old").alias("existing_written"),
-    )
-    return counts.select(
-        "operations",
-        "inserted",
-        "modified",
-        (F.col("existing_written") - F.col("modified")).alias("unchanged"),
+    latest = latest_fields(prepare_writes(writes, run_time), F.count(F.lit(1)).alias("writes"))
+    written, stored = F.col("written").isNotNull(), F.col("old").isNotNull()
+    same = F.col("old").eqNullSafe(F.col("new"))
+    return before_and_after(books, latest).agg(
+        F.coalesce(F.sum("written.writes"), F.lit(0)).alias("operations"),
+        F.count_if(written & ~stored).alias("inserted"),
+        F.count_if(written & stored & ~same).alias("modified"),
+        F.count_if(written & stored & same).alias("unchanged"),
     )
 
 
 def catalogue_changes(books: DataFrame, writes: DataFrame, run_time=None) -> DataFrame:
     """For each existing record the merge changed, the sorted names of the changed fields."""
-    merged = load_book_writes(books, writes, run_time)
-    pairs = compared(books, merged)
-    names = F.array(
-        *[F.when(~F.col(f"b.{c}").eqNullSafe(F.col(f"m.{c}")), F.lit(c)) for c in BOOK_COLUMNS]
-    )
+    old, new = F.col("old"), F.col("new")
+    names = F.array(*[F.when(~old[c].eqNullSafe(new[c]), F.lit(c)) for c in BOOK_COLUMNS])
     changed = F.array_sort(F.filter(names, lambda x: x.isNotNull()))
-    return pairs.select(F.col("b.book_id").alias("book_id"), changed.alias("changed_fields")).filter(
-        F.size("changed_fields") > 0
-    )
+    pairs = before_and_after(books, latest_fields(prepare_writes(writes, run_time))).where(old.isNotNull())
+    return pairs.select("old.book_id", changed.alias("changed_fields")).filter(F.size("changed_fields") > 0)
 
 
 def repaired_books(books: DataFrame, writes: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:

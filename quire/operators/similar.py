@@ -5,13 +5,14 @@
    5-grams; Spark ML hashes the 5-gram set (``HashingTF``) and computes a
    MinHash signature (``MinHashLSH``), all inside the JVM.
 2. Each book id keeps the signature of its latest page.
-3. Locality-sensitive banding: the signature is cut into bands; two pages
-   sharing a band are candidates.  Instead of pairing every member of a
-   band bucket with every other, each member is linked to the bucket's
-   smallest book id, and the link is kept only when the signatures agree
-   on at least ``threshold`` of their positions (an estimate of the 5-gram
-   Jaccard similarity).  So a bucket of m pages gives m - 1 links, never
-   m * (m - 1) / 2, however large a group of copies is.
+3. Locality-sensitive banding: the signature is cut into bands; pages sharing a
+   band are a bucket.  Its head, picked at random per band, is compared with
+   every other member, and the link is kept when the signatures agree on at
+   least ``threshold`` of their positions (an estimate of the 5-gram Jaccard
+   similarity).  Members that no head resembles stay for another round with
+   a head of their own.  So a group of m copies gives about m links per band,
+   never m * (m - 1) / 2, and as heads differ from band to band, pages that
+   resemble some member but not the first one are found as well.
 4. Connected components over the kept links, by label propagation (each
    round a join and a ``min`` aggregate, checkpointed), give clusters.
 
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import decode_entities, ustrip
 from quire.operators.extract import book_ids, detail_pages
+from quire.operators.skew import join_counted
 from quire.profile import BOOK_SITE, SiteProfile
 from quire.sources.workspace import new_run_dir, write_table
 
@@ -41,7 +43,7 @@ def visible_text(html):
 
 
 def page_signatures(
-    captures: DataFrame, work: str, num_hashes: int = 64, ngram: int = 5, features: int = 1 << 20, seed: int = 7,
+    captures: DataFrame, work: str, num_hashes: int = 128, ngram: int = 5, features: int = 1 << 20, seed: int = 7,
     profile: SiteProfile = BOOK_SITE,
 ) -> DataFrame:
     """book_id, seq and MinHash signature (array of ``num_hashes`` doubles) of each book id's latest page."""
@@ -96,10 +98,37 @@ def _components(edges: DataFrame, nodes: DataFrame, work: str) -> DataFrame:
             return labels
 
 
+def bucket_links(bands: DataFrame, signatures: DataFrame, threshold: float, num_hashes: int, work: str) -> DataFrame:
+    """``a, b``: members of buckets (``book_id, band, key``) and the heads they resemble.
+
+    A bucket may hold a large share of all pages, so joins keep hot buckets and heads apart.
+    """
+    spark, rounds, waiting = bands.sparkSession, 0, bands
+    while True:
+        order = F.struct(F.xxhash64("band", "book_id"), "book_id")
+        heads = waiting.groupBy("band", "key").agg(F.min_by("book_id", order).alias("head"), F.count(F.lit(1)).alias("members"))
+        heads = write_table(heads.where("members > 1"), f"{work}/heads/{rounds}")
+        if heads.isEmpty():
+            if not rounds:
+                return bands.select(F.col("book_id").alias("a"), F.col("book_id").alias("b")).limit(0)
+            return spark.read.parquet(f"{work}/compared").where("alike").select("a", "b").distinct()
+        pairs = join_counted(waiting, heads, ["band", "key"], "members").where("book_id <> head")
+        pairs = pairs.join(signatures.select("book_id", "signature"), "book_id")
+        used = heads.groupBy("head").agg(F.sum("members").alias("uses"))
+        shown = signatures.select(F.col("book_id").alias("head"), F.col("signature").alias("shown")).join(used, "head")
+        alike = agreement(F.col("signature"), F.col("shown"), num_hashes) >= threshold
+        compared = join_counted(pairs, shown, ["head"], "uses").select(
+            F.col("book_id").alias("a"), F.col("head").alias("b"), "band", "key", alike.alias("alike")
+        )
+        compared = write_table(compared, f"{work}/compared/round={rounds}")
+        waiting = compared.where("NOT alike").select(F.col("a").alias("book_id"), "band", "key")
+        rounds += 1
+
+
 def near_duplicate_detail_pages(
     captures: DataFrame,
     threshold: float = 0.8,
-    num_hashes: int = 64,
+    num_hashes: int = 128,
     band_size: int = 4,
     profile: SiteProfile = BOOK_SITE,
     work_dir: str | None = None,
@@ -120,18 +149,8 @@ def near_duplicate_detail_pages(
             )
         ).alias("bk"),
     ).select("book_id", "bk.band", "bk.key")
-    heads = bands.groupBy("band", "key").agg(F.min("book_id").alias("head"), F.count(F.lit(1)).alias("members"))
-    pairs = (
-        bands.join(heads.filter(F.col("members") > 1), ["band", "key"])
-        .filter(F.col("book_id") != F.col("head"))
-        .select(F.col("book_id").alias("a"), F.col("head").alias("b"))
-        .distinct()
-    )
-    left = sigs.select(F.col("book_id").alias("a"), F.col("signature").alias("sa"))
-    right = sigs.select(F.col("book_id").alias("b"), F.col("signature").alias("sb"))
-    edges = (
-        pairs.join(left, "a").join(right, "b").filter(agreement(F.col("sa"), F.col("sb"), num_hashes) >= threshold).select("a", "b")
-    )
+    bands = write_table(bands, f"{work}/bands")
+    edges = write_table(bucket_links(bands, sigs, threshold, num_hashes, work), f"{work}/edges")
     nodes = edges.select(F.col("a").alias("book_id")).unionByName(edges.select(F.col("b").alias("book_id"))).distinct()
     labels = _components(edges, nodes, work)
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))

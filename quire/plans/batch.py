@@ -209,6 +209,11 @@ def near_duplicate_detail_pages(spark: SparkSession, tables_dir: str) -> DataFra
 # ---------------------------------------------------------------- links
 
 
+def edition_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books of the editions harvest whose pages are nearly the same: editions and mirrored records of one work."""
+    return similar.near_duplicate_detail_pages(tables.read_table(spark, tables_dir, "edition_captures"))
+
+
 def extract_tag_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag-list links of parsed index pages; each becomes a list request exempt from dedupe."""
     return links.extract_tag_links(tables.captures(spark, tables_dir))

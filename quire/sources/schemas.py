@@ -81,6 +81,7 @@ SEEN_REQUESTS = T.StructType(
 TABLES = {
     "start_urls": START_URLS,
     "captures": CAPTURES,
+    "edition_captures": CAPTURES,
     "books": BOOKS,
     "book_writes": BOOK_WRITES,
     "frontier": FRONTIER,

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+from collections import defaultdict
 
-from quire.operators.similar import near_duplicate_detail_pages
+from quire.operators.extract import book_ids, detail_pages
+from quire.operators.similar import near_duplicate_detail_pages, visible_text
+from quire.sources import tables
 from tests.pages import capture, captures_df
 
 random.seed(11)
@@ -29,3 +33,29 @@ def test_copies_cluster_and_distinct_pages_stay_apart(spark):
     ]
     got = {r.book_id: (r.cluster, r.cluster_size) for r in near_duplicate_detail_pages(captures_df(spark, rows)).collect()}
     assert got == {"11": ("11", 3), "12": ("11", 3), "13": ("11", 3)}
+
+
+def test_editions_equal_an_exact_comparison(spark, medium):
+    captures = tables.read_table(spark, medium, "edition_captures")
+    pages = detail_pages(captures)
+    rows = pages.select("fetched_at", "seq", book_ids(pages.url).alias("book"), visible_text(pages.html).alias("text")).collect()
+    latest = {r.book: r.text for r in sorted(rows, key=lambda r: (r.fetched_at, r.seq))}
+    grams = {book: {text[i : i + 5] for i in range(len(text) - 4)} for book, text in latest.items()}
+    root = {book: book for book in grams}
+
+    def top(book):
+        return book if root[book] == book else top(root[book])
+
+    for a, b in itertools.combinations(sorted(grams), 2):
+        if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b]):
+            root[top(b)] = top(a)
+    groups = defaultdict(set)
+    for book in grams:
+        groups[top(book)].add(book)
+    pairs = lambda groups: {p for g in groups for p in itertools.combinations(sorted(g), 2)}
+    want = pairs(groups.values())
+    found = defaultdict(set)
+    for r in near_duplicate_detail_pages(captures).collect():
+        found[r.cluster].add(r.book_id)
+    got = pairs(found.values())
+    assert want and len(got & want) >= 0.9 * len(want) and len(got & want) >= 0.9 * len(got)
