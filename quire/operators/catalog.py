@@ -7,7 +7,9 @@ catalogue.  Counting queries aggregate partially before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import ustrip
@@ -88,6 +90,41 @@ def search_books(books: DataFrame, keyword: str) -> DataFrame:
     return books.filter(F.col("title").rlike("(?iu)" + keyword)).select(*cols, tags)
 
 
+def folded(text: Column) -> Column:
+    """Text in which letters that a search without case takes for equal are the same."""
+    return F.translate(F.lower(F.upper(text)), "ς", "σ")
+
+
+def title_index(books: DataFrame) -> DataFrame:
+    """``piece, book_id``: every three characters that stand together in a title, folded."""
+    title = folded(F.col("title"))
+    starts = F.sequence(F.lit(1), F.length(title) - 2)
+    pieces = F.when(F.length(title) > 2, F.transform(starts, lambda i: F.substring(title, i, F.lit(3))))
+    return books.select(F.explode(F.array_distinct(pieces)).alias("piece"), "book_id")
+
+
+def fixed_text(keyword: str) -> list[str]:
+    """Runs of characters that every match of a pattern holds; none where groups, choices or escapes leave it open."""
+    if re.search(r"[|()\[\]{}\\]", keyword):
+        return []
+    # A character before ? or * may be missing; one before + may repeat, which ends the run.
+    return [run for run in re.split(r"(?s).[?*][+?]?|(?<=.)\+[+?]?|[.^$]", keyword) if run]
+
+
+def search_with_index(books: DataFrame, index: DataFrame, keyword: str) -> DataFrame:
+    """``search_books`` that reads only the titles holding all three-character pieces of the keyword's fixed text.
+
+    ``index`` is a stored ``title_index`` of the same books.  Keywords without such a
+    piece are searched in all titles.
+    """
+    runs = books.sparkSession.createDataFrame([(run,) for run in fixed_text(keyword)], "title string")
+    wanted = [r["piece"] for r in title_index(runs.withColumn("book_id", F.lit(""))).select("piece").distinct().collect()]
+    if wanted:
+        holders = index.where(F.col("piece").isin(wanted)).groupBy("book_id").agg(F.count_distinct("piece").alias("n"))
+        books = books.join(holders.where(F.col("n") == len(wanted)), "book_id", "left_semi")
+    return search_books(books, keyword)
+
+
 def error_summary(books: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     """Records per distinct failure message, and how many of them lost their title to it."""
     damaged = F.col("title").isin(profile.fetch_error_title, profile.parse_error_title)

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import ustrip
@@ -199,6 +199,36 @@ def repaired_books(books: DataFrame, writes: DataFrame, profile: SiteProfile = B
     ).select(*BOOK_COLUMNS, "repaired", "merged_title", "removed_error")
 
 
+# A detail page's path holds the book's number, whatever else the URL says.
+_NUMBER_IN_URL = r"/subject/([0-9]+)(?:[/?#]|\z)"
+
+
+def reunited_books(books: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
+    """Merge records under fallback ids (aliases) into the record of the book whose number their URL holds.
+
+    One row per book with an alias: the merged record and ``aliases``, their ids in
+    order.  Good records come before failures, later ones before earlier ones; each
+    field is the first that is not NULL, but ``error_info`` is that of the first record.
+    """
+    number = F.regexp_extract("url", _NUMBER_IN_URL, 1)
+    alias = ~F.col("book_id").rlike(r"^[0-9]+\z") & (F.coalesce(number, F.lit("")) != "")
+    marked = books.select(*BOOK_COLUMNS, F.coalesce(alias, F.lit(False)).alias("alias"))
+    marked = marked.withColumn("book", F.when(F.col("alias"), number).otherwise(F.col("book_id")))
+    concerned = marked.join(marked.where("alias").select("book").distinct(), "book", "left_semi")
+    failed = F.coalesce(F.col("title").isin(profile.fetch_error_title, profile.parse_error_title), F.lit(False))
+    # A book has as many records as its URL has spellings, so these groups are small.
+    best = Window.partitionBy("book").orderBy(failed, F.desc_nulls_last("crawl_time"), "book_id")
+    ranked = concerned.withColumn("place", F.row_number().over(best))
+    fields = [
+        F.min_by(f, F.col("place") if f == "error_info" else F.when(F.col(f).isNotNull(), F.col("place"))).alias(f)
+        for f in MERGED_FIELDS
+    ]
+    merged = ranked.groupBy(F.col("book").alias("book_id")).agg(
+        *fields, F.array_sort(F.collect_set(F.when(F.col("alias"), F.struct("book_id")))).alias("found")
+    )
+    return merged.select(*BOOK_COLUMNS, F.col("found.book_id").alias("aliases"))
+
+
 def duplicate_ids(books: DataFrame) -> DataFrame:
     """Book ids that occur more than once (exact text)."""
     return books.groupBy("book_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)

@@ -17,6 +17,7 @@ from quire.sources import snapshots, tables
 from quire.sources.schemas import BOOK_COLUMNS, BOOKS, CAPTURES, FRONTIER
 from quire.functions.urls import with_canonical
 from quire.sources.workspace import new_run_dir, write_table
+from quire.streaming.jobs import capture_writes
 
 # ---------------------------------------------------------------- scans
 
@@ -511,6 +512,21 @@ def repair_failed_records(
     return repaired.where("repaired").select("book_id", "title", restored.alias("title_restored"), "removed_error")
 
 
+def reunite_book_records(spark: SparkSession, tables_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    """Merge records that a book has under fallback ids into its own and publish the catalogue without them.
+
+    The catalogue is the stored one with the records of all captures.  Returns the merged records.
+    """
+    writes = capture_writes(tables.captures(spark, tables_dir))
+    work = new_run_dir(spark, "reunite")
+    books = write_table(merge.load_book_writes(tables.books(spark, tables_dir), writes), f"{work}/books")
+    merged = write_table(merge.reunited_books(books), f"{work}/merged")
+    replaced = merged.select(F.explode(F.array_append("aliases", F.col("book_id"))).alias("book_id"))
+    others = books.join(replaced, "book_id", "left_anti").select(*BOOK_COLUMNS)
+    publish_catalogue(spark, others.unionByName(merged.select(*BOOK_COLUMNS)), catalogue_dir or new_run_dir(spark, "catalogue"))
+    return merged
+
+
 def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every written record, with the time from and to which the catalogue said so."""
     return history.record_history(tables.book_writes(spark, tables_dir))
@@ -563,6 +579,18 @@ def search_books(spark: SparkSession, tables_dir: str, keyword: str = SAMPLE_KEY
     return catalog.search_books(tables.books(spark, tables_dir), keyword)
 
 
+def search_books_indexed(
+    spark: SparkSession, tables_dir: str, keyword: str = SAMPLE_KEYWORD, index_dir: str | None = None
+) -> DataFrame:
+    """``search_books`` through an index of title pieces, which is built on the first search with ``index_dir``."""
+    books, target = tables.books(spark, tables_dir), index_dir or new_run_dir(spark, "title_index")
+    built = snapshots.complete_snapshots(spark, target)
+    if not built:
+        pieces = catalog.title_index(books).repartitionByRange("piece", "book_id").sortWithinPartitions("piece")
+        built = [snapshots.write_snapshot(pieces, target)]
+    return catalog.search_with_index(books, spark.read.parquet(built[-1]), keyword)
+
+
 def typed_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prices, years, page counts, ISBNs and authors of the catalogue as typed columns."""
     return typed.typed_catalogue(tables.books(spark, tables_dir))
