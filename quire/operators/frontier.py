@@ -116,6 +116,29 @@ def finished_identities(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -
     return with_canonical(done.select("url")).select("canonical_url").distinct()
 
 
+def number_sets(numbers: DataFrame) -> DataFrame:
+    """``block, members``: the column ``seq`` as bitmaps of 32,768 numbers, so a set takes about a bit per number."""
+    block = F.bitmap_bucket_number("seq").alias("block")
+    return numbers.groupBy(block).agg(F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("members"))
+
+
+def joined_sets(*sets: DataFrame) -> DataFrame:
+    union = sets[0]
+    for more in sets[1:]:
+        union = union.unionByName(more)
+    return union.groupBy("block").agg(F.bitmap_or_agg("members").alias("members"))
+
+
+def outside_sets(numbers: DataFrame, sets: DataFrame) -> DataFrame:
+    """Distinct ``seq`` values that ``sets`` do not hold."""
+    position = F.bitmap_bit_position("seq")
+    byte = F.conv(F.hex(F.substring("members", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.pmod(position, F.lit(8)).cast("int")
+    held = F.call_function("shiftright", byte, bit).bitwiseAND(F.lit(1)) == 1
+    distinct = numbers.select("seq", F.bitmap_bucket_number("seq").alias("block")).distinct()
+    return distinct.join(sets, "block", "left").where(F.col("members").isNull() | ~held).select("seq")
+
+
 def new_requests(captures: DataFrame, seen_requests: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     """Requests extracted from the captures, kept on site and not seen before (``drop_seen`` rows)."""
     return L.drop_seen(L.filter_onsite(L.request_rows(captures, profile), profile=profile), seen_requests)
@@ -154,6 +177,7 @@ def advance_frontier(
     flush: bool = False,
     profile: SiteProfile = BOOK_SITE,
     found: DataFrame | None = None,
+    finished: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Remove finished requests, add newly found ones and grow the seen set.
 
@@ -162,7 +186,8 @@ def advance_frontier(
     least depth (NULL last), then smallest URL; ``seen_after`` tells whether
     the identity is in the grown seen set.  With ``flush`` the stored
     frontier and seen set are treated as empty.  ``found`` may pass in the
-    already computed ``new_requests`` so both outputs share one extraction.
+    already computed ``new_requests`` so both outputs share one extraction, and
+    ``finished`` the canonical URLs that all captures so far have finished.
     """
     stored = empty_like(frontier) if flush else frontier
     seen = empty_like(seen_requests) if flush else seen_requests
@@ -175,7 +200,7 @@ def advance_frontier(
     )
     # Reduced to one row per URL first, so a hot URL meets the finished ones once.
     best = best_requests(stored_rows.unionByName(found_rows)).join(
-        finished_identities(captures, profile), "canonical_url", "left_anti"
+        finished if finished is not None else finished_identities(captures, profile), "canonical_url", "left_anti"
     )
     new_seen = found.filter("new_seen").select("canonical_url", "url", "kind")
     seen_ids = L.seen_identities(seen).unionByName(new_seen.select("canonical_url")).distinct()

@@ -306,14 +306,17 @@ def match_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_frontier_state(
     spark: SparkSession, state_dir: str, tables_dir: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The newest saved frontier, seen set and followed captures; the tables' own when nothing was saved yet."""
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The newest saved frontier, seen set, followed captures (as number sets) and finished URLs.
+
+    When nothing was saved yet: the tables' own frontier and seen set, nothing followed or finished.
+    """
     saved = snapshots.latest_snapshot(spark, state_dir)
     if saved is None:
-        followed = spark.createDataFrame([], "seq long")
-        return tables.frontier(spark, tables_dir), tables.seen_requests(spark, tables_dir), followed
-    frontier, seen, followed = (spark.read.parquet(f"{saved}/{name}") for name in ("frontier", "seen", "followed"))
-    return frontier.select(*FRONTIER.fieldNames()), seen, followed
+        nothing = (spark.createDataFrame([], schema) for schema in ("block long, members binary", "canonical_url string"))
+        return tables.frontier(spark, tables_dir), tables.seen_requests(spark, tables_dir), *nothing
+    frontier, *others = (spark.read.parquet(f"{saved}/{name}") for name in ("frontier", "seen", "followed", "finished"))
+    return frontier.select(*FRONTIER.fieldNames()), *others
 
 
 def advance_frontier(spark: SparkSession, tables_dir: str, state_dir: str | None = None, flush: bool = False) -> DataFrame:
@@ -327,29 +330,48 @@ def advance_frontier(spark: SparkSession, tables_dir: str, state_dir: str | None
 def _advance(spark: SparkSession, tables_dir: str, target: str, flush: bool) -> DataFrame:
     """One frontier step from the saved state (or the tables), saved back; returns the new frontier.
 
-    Only captures that no earlier step has followed are parsed for links.
+    Only captures that no earlier step has followed are read: for links, and
+    for the requests they finish.
     """
-    stored_f, stored_s, followed = load_frontier_state(spark, target, tables_dir)
-    caps = tables.captures(spark, tables_dir)
-    seqs = caps.select("seq").distinct()
-    fresh = caps if flush else caps.join(seqs.join(followed, "seq", "left_anti"), "seq", "left_semi")
+    stored_f, stored_s, followed, finished = load_frontier_state(spark, target, tables_dir)
+    fresh = fresh_captures(tables.captures(spark, tables_dir), followed.limit(0) if flush else followed)
     seen = stored_s.limit(0) if flush else stored_s
     found = write_table(fr.new_requests(fresh, seen), snapshots.new_snapshot_path(target + "/found", "run"))
-    nxt, next_seen = fr.advance_frontier(stored_f, stored_s, caps, flush, found=found)
-    path = snapshots.write_together(spark, target, frontier=nxt, seen=next_seen, followed=seqs)
+    done = fr.finished_identities(fresh) if flush else fr.finished_identities(fresh).unionByName(finished).distinct()
+    done = write_table(done, snapshots.new_snapshot_path(target + "/done", "run"))
+    nxt, next_seen = fr.advance_frontier(stored_f, stored_s, fresh, flush, found=found, finished=done)
+    sets = fr.joined_sets(followed, fr.number_sets(fresh.select("seq")))
+    path = snapshots.write_together(spark, target, frontier=nxt, seen=next_seen, followed=sets, finished=done)
     return spark.read.parquet(path + "/frontier")
 
 
-def resume_crawl(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Restart a stopped crawl from its saved frontier and seen set and save the next ones.
+def fresh_captures(captures: DataFrame, followed: DataFrame) -> DataFrame:
+    """Captures whose numbers are not in the sets of ``followed``; files that hold none of them are skipped."""
+    fresh = write_table(fr.outside_sets(captures, followed), new_run_dir(captures.sparkSession, "fresh"))
+    first, last = fresh.agg(F.min("seq"), F.max("seq")).first()
+    return captures.where(F.col("seq").between(first, last)).join(fresh, "seq", "left_semi")
+
+
+def resume_crawl(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, catalogue_dir: str | None = None
+) -> DataFrame:
+    """Restart a stopped crawl from its saved frontier and seen set, load the records of new captures and save all three.
 
-    Returns the next frontier: the requests still waiting, each with the
+    The catalogue is published under ``catalogue_dir`` (by default beside
+    the state's folder) and goes on from the newest one there, or from the stored
+    one.  Returns the next frontier: the requests still waiting, each with the
     capture that will answer it if one exists, for an external fetcher.
     """
     target = state_dir or new_run_dir(spark, "frontier_state")
+    records = catalogue_dir or f"{target}-catalogue"
+    captures = tables.captures(spark, tables_dir)
+    followed = load_frontier_state(spark, target, tables_dir)[2]
+    books = snapshots.read_latest(spark, records, BOOKS)
+    books = tables.books(spark, tables_dir) if books is None else books
+    # Records first: a run that stops in between merges the same captures again, which changes nothing.
+    publish_catalogue(spark, merge.load_book_writes(books, capture_writes(fresh_captures(captures, followed))), records)
     saved_f = _advance(spark, tables_dir, target, False)
-    latest = fr.latest_captures(tables.captures(spark, tables_dir))
-    return saved_f.join(latest, "canonical_url", "left").select(
+    return saved_f.join(fr.latest_captures(captures), "canonical_url", "left").select(
         "canonical_url", "url", "kind", "priority", "depth", "dont_filter", "seen_after",
         F.col("seq").alias("latest_seq"), F.col("seq").isNull().alias("pending"),
     )
@@ -416,7 +438,7 @@ def crawl_and_load(
     catalogue = publish_catalogue(spark, merged, catalogue_dir or new_run_dir(spark, "catalogue"))
 
     state = state_dir or new_run_dir(spark, "frontier_state")
-    stored_f, stored_s, followed = load_frontier_state(spark, state, tables_dir)
+    stored_f, stored_s, followed, finished = load_frontier_state(spark, state, tables_dir)
     now = F.localtimestamp()
     waiting = visits.filter(F.col("outcome").isin("pending", "retry")).select(
         "canonical_url", F.col("canonical_url").alias("url"), "kind",
@@ -436,7 +458,8 @@ def crawl_and_load(
         state,
         frontier=known.join(over, "canonical_url", "left_anti"),
         seen=stored_s.select("url", "kind", "seen_at").unionByName(new_seen),
-        followed=followed.unionByName(visits.select("seq").dropna()).distinct(),
+        followed=fr.joined_sets(followed, fr.number_sets(visits.select("seq").dropna())),
+        finished=finished.unionByName(visits.where("outcome IN ('parse', 'fail')").select("canonical_url")).distinct(),
     )
     return catalogue
 

@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from quire.operators import frontier
 from quire.plans import batch
-from quire.sources import snapshots
+from quire.sources import snapshots, tables
 
 
 def test_archive_rerun_adds_no_duplicate_seq(spark, small, scratch):
@@ -34,7 +35,7 @@ def test_archive_without_pages_and_after_a_broken_batch(spark, small, scratch):
 
 def saved_state(spark, state):
     path = snapshots.latest_snapshot(spark, state)
-    return [sorted(map(repr, spark.read.parquet(f"{path}/{t}").collect())) for t in ("frontier", "seen", "followed")]
+    return [sorted(map(repr, spark.read.parquet(f"{path}/{t}").collect())) for t in ("frontier", "seen", "followed", "finished")]
 
 
 def test_repeated_worker_run_leaves_the_saved_state_unchanged(spark, small, scratch):
@@ -56,6 +57,33 @@ def test_repeated_restart_leaves_the_saved_state_unchanged(spark, small, scratch
     assert saved_state(spark, state) == saved
 
 
+def test_number_sets(spark):
+    numbers = lambda some: spark.createDataFrame([(i,) for i in some], "seq long")
+    held = [*range(0, 9000, 7), 32_767, 32_768, 32_769, 10**12 + 5]
+    sets = frontier.joined_sets(frontier.number_sets(numbers(held[:500])), frontier.number_sets(numbers(held[400:])))
+    asked = {*range(0, 9000), *range(32_760, 32_780), 10**12 + 5, 10**12 + 6}
+    assert {r.seq for r in frontier.outside_sets(numbers([*asked, 1, 1]), sets).collect()} == asked - set(held)
+    # Blocks start at 1, 32,769 and so on.
+    assert sets.count() == 4
+
+
+def test_restart_follows_new_captures_and_loads_their_records(spark, small, scratch):
+    tables_dir, state = f"{scratch}/tables", f"{scratch}/state"
+    for name in ("books", "frontier", "seen_requests"):
+        os.makedirs(tables_dir, exist_ok=True)
+        os.symlink(os.path.join(small, f"{name}.parquet"), f"{tables_dir}/{name}.parquet")
+    captures = tables.captures(spark, small)
+    middle = captures.approxQuantile("seq", [0.5], 0)[0]
+    for part in (captures.where(F.col("seq") <= middle), captures.where(F.col("seq") > middle)):
+        part.write.mode("append").parquet(f"{tables_dir}/captures.parquet")
+        got = batch.resume_crawl(spark, tables_dir, state, f"{scratch}/books")
+    at_once = batch.resume_crawl(spark, small, f"{scratch}/other", f"{scratch}/other-books")
+    key = lambda frame: {(r.canonical_url, r.kind, r.latest_seq) for r in frame.collect()}
+    assert key(got) == key(at_once)
+    load = lambda folder: spark.read.parquet(snapshots.latest_snapshot(spark, folder))
+    assert load(f"{scratch}/books").exceptAll(load(f"{scratch}/other-books")).isEmpty()
+
+
 def test_seeding_replaces_earlier_start_requests(spark, small, scratch):
     target = os.path.join(scratch, "queue")
     first = sorted(tuple(r) for r in batch.seed_crawl_queue(spark, small, target).collect())
