@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.arrays import gather, ragged, slices
+from quire.llm.arrays import gather, slices
 from quire.llm.fingerprints import ascii_words, grams, joined, smallest, word_hashes
 from quire.llm.stored import stored
 
