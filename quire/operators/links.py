@@ -240,6 +240,18 @@ def drop_seen(links: DataFrame, seen_requests: DataFrame) -> DataFrame:
     return unseen(first_requests(links), seen_requests)
 
 
+def grown_seen(seen: DataFrame, first: DataFrame) -> DataFrame:
+    """The seen set with the requests of ``first_requests`` added: ``request_key`` and, for those added just now, ``request``.
+
+    Exempt requests are among them until the next growth, as the set does not hold them.
+    """
+    held = seen.where("request IS NULL OR NOT request.dont_filter").select("request_key", F.lit(True).alias("held"))
+    request = F.struct(*[c for c in first.columns if c != "request_key"])
+    return held.join(first, "request_key", "full_outer").select(
+        "request_key", F.when(F.col("held").isNull(), request).alias("request")
+    )
+
+
 def link_yield(captures: DataFrame, profile: SiteProfile = BOOK_SITE) -> DataFrame:
     """Links found per parsed index or list page, with size and status, to spot layout changes."""
     rows = routed_rows(captures, profile).filter(

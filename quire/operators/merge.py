@@ -117,6 +117,28 @@ def combine_latest(*states: DataFrame) -> DataFrame:
     return union.groupBy("book_id").agg(*[F.max(f).alias(f) for f in MERGED_FIELDS])
 
 
+def stored_fields(books: DataFrame) -> DataFrame:
+    """The catalogue as a field state that every write comes after."""
+    never = [F.lit(None).cast("string").alias("t"), F.lit(None).cast("long").alias("s")]
+    return books.select("book_id", *[F.struct(*never, F.col(f).alias("v")).alias(f) for f in MERGED_FIELDS])
+
+
+def grown_fields(state: DataFrame, latest: DataFrame) -> DataFrame:
+    """A field state with one row per book after further writes, themselves reduced to one row per book.
+
+    The later write wins in every field, whichever state holds it, so writes may come late.
+    """
+    a, b = state.alias("a"), latest.alias("b")
+    fields = [F.greatest(F.col(f"a.{f}"), F.col(f"b.{f}")).alias(f) for f in MERGED_FIELDS]
+    key = F.coalesce("a.book_id", "b.book_id").alias("book_id")
+    return a.join(b, F.col("a.book_id") == F.col("b.book_id"), "full_outer").select(key, *fields)
+
+
+def books_of(state: DataFrame) -> DataFrame:
+    """The catalogue that a field state stands for."""
+    return state.select(*["book_id" if f == "book_id" else F.col(f)["v"].alias(f) for f in BOOK_COLUMNS])
+
+
 def before_and_after(books: DataFrame, latest: DataFrame) -> DataFrame:
     """``old`` and ``new`` record of every book (``old`` is NULL for a new one), with the columns of ``latest`` as ``written``."""
     latest = latest.select("book_id", F.struct(*[c for c in latest.columns if c != "book_id"]).alias("written"))

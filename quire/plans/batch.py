@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quire.operators import catalog, crawl as crawl_ops, extract, frontier as fr, history, links, merge, similar, triage, typed
-from quire.sources import snapshots, tables
+from quire.sources import buckets, snapshots, tables
 from quire.sources.schemas import BOOK_COLUMNS, BOOKS, CAPTURES, FRONTIER
 from quire.functions.urls import with_canonical
 from quire.sources.workspace import new_run_dir, write_table
@@ -248,6 +249,30 @@ def drop_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("canonical_url", "url", "kind", "priority", "dont_filter", "src_seq", "pos", "new_seen")
 
 
+def claim_requests(spark: SparkSession, tables_dir: str, seen_dir: str | None = None) -> DataFrame:
+    """Extracted requests that no earlier run has handed out, recorded as seen before they are returned.
+
+    The seen set in ``seen_dir`` lies in buckets of the canonical URL and starts from
+    the stored one, so a run moves only the requests it found.  Exempt requests
+    pass unrecorded.
+    """
+    target = seen_dir or new_run_dir(spark, "claimed")
+    saved, path = snapshots.latest_snapshot(spark, target), snapshots.new_snapshot_path(target)
+    key = "request_key"
+    found = links.first_requests(links.filter_onsite(links.request_rows(tables.captures(spark, tables_dir))))
+    if saved is None:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        known = links.seen_identities(tables.seen_requests(spark, tables_dir)).withColumnRenamed("canonical_url", key)
+        no_request = F.lit(None).cast(T.StructType([f for f in found.schema if f.name != key])).alias("request")
+        seen = buckets.write_buckets(buckets.to_buckets(known.select(key, no_request), key, n), f"{path}/start", key, n)
+    else:
+        n, seen = buckets.bucket_count(spark, f"{saved}/seen"), buckets.read_buckets(spark, f"{saved}/seen")
+    grown = buckets.write_buckets(links.grown_seen(seen, buckets.to_buckets(found, key, n)), f"{path}/seen", key, n)
+    snapshots.mark_complete(spark, path)
+    columns = ["canonical_url", "url", "kind", "priority", "dont_filter", "src_seq", "pos"]
+    return grown.where("request IS NOT NULL").select("request.*").select(*columns, (~F.col("dont_filter")).alias("new_seen"))
+
+
 def link_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links found per parsed index or list page, with size and status, to spot layout changes."""
     return links.link_yield(tables.captures(spark, tables_dir))
@@ -521,6 +546,33 @@ def load_book_writes(
     return publish_catalogue(spark, merged, catalogue_dir or new_run_dir(spark, "catalogue"))
 
 
+def load_new_writes(spark: SparkSession, tables_dir: str, state_dir: str | None = None, run_time=None) -> DataFrame:
+    """Merge the writes that no earlier run has loaded into a catalogue kept in buckets; returns the catalogue.
+
+    The state in ``state_dir`` holds, for every field, the time of the write it came
+    from, so writes may arrive late and in any order.  It is dealt out by ``book_id``
+    once, when it starts from the stored catalogue; afterwards a run moves new writes only.
+    """
+    target = state_dir or new_run_dir(spark, "catalogue_state")
+    writes, saved = tables.book_writes(spark, tables_dir), snapshots.latest_snapshot(spark, target)
+    path = snapshots.new_snapshot_path(target)
+    if saved is None:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        start = merge.stored_fields(tables.books(spark, tables_dir))
+        fields = buckets.write_buckets(buckets.to_buckets(start, "book_id", n), f"{path}/start", "book_id", n)
+        loaded = fr.number_sets(writes.limit(0))
+    else:
+        n, fields = buckets.bucket_count(spark, f"{saved}/fields"), buckets.read_buckets(spark, f"{saved}/fields")
+        loaded = spark.read.parquet(f"{saved}/loaded")
+    fresh = write_table(fr.outside_sets(writes, loaded), f"{path}/fresh")
+    latest = merge.latest_fields(merge.prepare_writes(writes.join(fresh, "seq", "left_semi"), run_time))
+    grown = merge.grown_fields(fields, buckets.to_buckets(latest, "book_id", n))
+    grown = buckets.write_buckets(grown, f"{path}/fields", "book_id", n)
+    fr.joined_sets(loaded, fr.number_sets(fresh)).write.parquet(f"{path}/loaded")
+    snapshots.mark_complete(spark, path)
+    return merge.books_of(grown)
+
+
 def repair_failed_records(
     spark: SparkSession, tables_dir: str, catalogue_dir: str | None = None, run_time=None
 ) -> DataFrame:

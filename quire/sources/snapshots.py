@@ -26,6 +26,12 @@ def new_snapshot_path(root: str, label: str = "snap") -> str:
     return f"{root.rstrip('/')}/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders in ``path``."""
+    p, fs = _fs(spark, path)
+    return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
     """Paths of complete snapshots under ``root``, oldest first."""
     p, fs = _fs(spark, root)
@@ -58,9 +64,14 @@ def write_together(spark: SparkSession, root: str, **tables: DataFrame) -> str:
     path = new_snapshot_path(root)
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    mark_complete(spark, path)
+    return path
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Let readers see the snapshot at ``path``, all of whose tables are written."""
     _, fs = _fs(spark, path)
     fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")).close()
-    return path
 
 
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
