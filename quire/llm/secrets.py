@@ -134,21 +134,20 @@ class Language:
     def features(self, candidate: str, before: str, after: str, path: str) -> list[float]:
         lower, n = candidate.lower(), len(candidate)
         kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else "-" for c in candidate]
-        near = (before.rsplit("\n", 1)[-1][-24:] + " " + after.split("\n", 1)[0][:12]).lower()
+        line, rest = before.rsplit("\n", 1)[-1][-24:], after.split("\n", 1)[0][:12]
+        near, place = (line + " " + rest).lower(), line.rstrip(" \t\"'")
         counts = Counter(candidate).values()
-        word = re.search(SHORT_WORD, candidate) and re.search(r":\s+$", before) and re.search(IN_SENTENCE, after)
         return [
-            float(bool(re.search(NAMED_PLACE, before))),
-            float(bool(re.search(ADDRESS_PLACE, before)) and after.startswith("@")),
-            float(bool(re.search(KEY_PREFIX, candidate))),
-            float(bool(word or re.search(UNSET, candidate))),
             float(n),
             sum(self.pairs.get(a + b, self.unseen) for a, b in zip(lower, lower[1:], strict=False)) / n,
             sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / n,
             *(kinds.count(k) / n for k in "0Aa-"),
             -sum(c / n * math.log2(c / n) for c in counts),
             sum(len(m.group()) for m in self.words.finditer(lower)) / n,
-            float(before.rstrip(" \"'").endswith(("=", ":"))),
+            *(float(place.endswith(c)) for c in ("=", ":", ">")),
+            *(float(line.endswith(c)) for c in (" ", '"', "'")),
+            *(float(rest.startswith(c)) for c in (" ", "@", '"', "'")),
+            float("://" in line),
             *(float(w in near) for w in KEY_NAMES + OTHER_NAMES),
             *(float(w in path.lower()) for w in PATH_WORDS),
         ]
@@ -177,7 +176,8 @@ def fit(reviewed: DataFrame, language: Language, max_findings: int = 5000) -> Ra
     sample = stored(kinds[0].unionByName(kinds[1]), "labelled-findings")
     if sample.select("label").distinct().count() < 2:
         return None
-    forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=5, featuresCol="features", labelCol="label")
+    # Rare forms of credentials have few examples, so every tree learns from all; they differ in the features they may use.
+    forest = RandomForestClassifier(numTrees=30, maxDepth=12, seed=5, featuresCol="features", labelCol="label", bootstrap=False)
     return forest.fit(with_features(sample, language))
 
 

@@ -42,3 +42,28 @@ def test_language_counts_all_texts(spark):
     language = secrets.Language(secrets.word_counts(docs))
     assert language.words.pattern.startswith("plain|words|") and "finding" in language.words.pattern
     assert language.pairs["pl"] > language.pairs["nd"] > language.unseen and "xq" not in language.pairs
+
+
+# Values that stand where credentials do but open nothing.
+HARMLESS = ["changeme", "your-password-here", "example-token", "placeholder_value", "insert_key_here", "get_password()"]
+HARMLESS += ["settings.api_secret", "read_from_config", "default-password", "not_a_real_secret", "form.password.data"]
+HARMLESS += ["enter-your-token", "replace_this_value", "sample_password", "user_input_value", "os.environ.secret"]
+
+
+def test_forest_removes_what_the_rules_accept(spark):
+    rng = random.Random(4)
+    letters = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+    real = ["".join(rng.choice(letters) for _ in range(rng.randint(10, 30))) for _ in range(80)]
+    forms = ["password={}", "api_key: {}", "set token = {} first", "client_secret={}"]
+
+    def documents(values):
+        return spark.createDataFrame([(i, rng.choice(forms).format(v)) for i, v in enumerate(values)], "doc_id long, text string")
+
+    known = documents(HARMLESS[::2] * 5 + real[:40])
+    reviewed = secrets.findings(known)
+    reviewed = reviewed.withColumn("label", (~reviewed.candidate.isin(HARMLESS)).cast("double"))
+    unknown = documents(HARMLESS[1::2] + real[40:])
+    assert secrets.labelled(secrets.findings(unknown)).where("label = 0").count() == 0
+    scanned = {r.candidate: r.secret for r in secrets.scan(unknown, reviewed=reviewed).collect()}
+    assert sum(scanned[v] for v in HARMLESS[1::2]) <= 2
+    assert sum(scanned[v] for v in real[40:]) >= 38
