@@ -172,6 +172,7 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 1024) -> DataFram
     32-bit numbers), ``doc_tokens, sequence_id, offset`` (tokens before it in
     its sequence).  A document's ids are those of its text, nothing for a
     null or empty one, and a closing id 0.  An empty table gives no rows.
+    Rows with equal or null ids are documents of their own.
     Only ``doc_id`` and ``text`` are read.
     """
     pieces = stored(token_pieces(docs, tokenizer_json, capacity), "token-pieces")
@@ -195,6 +196,7 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 1024) -> DataFram
     full = pieces.where(~partial).select(
         "*", (2 * F.monotonically_increasing_id() + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(cells)).alias("cell")
+    # By row, as many rows may have the same id or none.
+    cell = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(cells)).alias("cell")
     schema = PIECES + ", sequence_id long, offset long"
     return pieces.where(partial).select("*", cell).groupBy("cell").applyInPandas(deal, schema).unionByName(full)
