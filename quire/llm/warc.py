@@ -24,6 +24,7 @@ from quire.llm.stored import stored
 
 VERSION = "WARC/1.1\r\n"
 SEGMENT = 1 << 20
+FREQUENT = 2000
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -42,19 +43,30 @@ def segments(payload: Column, size: int) -> Column:
 
 
 def with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Adds ``payload, digest`` and, where an earlier page has the same payload, its id as ``original``."""
+    """Adds ``payload, digest`` and, where an earlier page has the same payload, its id as ``original``.
+
+    Payloads that more than 1 in ``FREQUENT`` of all copies have, such as a site's
+    error page, are fewer than that, so their originals are broadcast and
+    their copies spread over the tasks.
+    """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    first = (
+    copied = (
         rows.where(F.octet_length("payload") >= min_bytes)
         .groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
-        .drop("n")
-    )
-    return rows.join(first, "digest", "left").withColumn(
-        "original", F.when(F.col("original") < F.col("page_id"), F.col("original"))
     )
+    copied = stored(copied, "copied-payloads")
+    frequent = F.col("n") * FREQUENT > (copied.agg(F.sum("n")).first()[0] or 0)
+    hot = copied.where(frequent).select("digest", F.col("original").alias("hot"))
+    rare = copied.where(~frequent).select(F.col("digest").alias("key"), "original")
+    # Keys with a blank match no digest.
+    spread = F.concat_ws(" ", F.lit(""), F.monotonically_increasing_id())
+    rows = rows.join(F.broadcast(hot), "digest", "left").withColumn("key", F.when(F.col("hot").isNull(), F.col("digest")).otherwise(spread))
+    original = F.coalesce("hot", "original")
+    found = rows.join(rare, "key", "left").withColumn("original", F.when(original < F.col("page_id"), original))
+    return found.drop("key", "hot")
 
 
 def page_uri(page_id: Column, *more: Column) -> Column:

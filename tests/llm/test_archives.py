@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from quire.llm import warc
 
 PAGES = "page_id long, url string, html string"
@@ -31,3 +33,18 @@ def test_version_lines_never_arise_at_ends(spark, scratch):
     texts = ["ends in WARC/1.1", "z" * 92 + "WARC/1.1" + "z" * 40, "WARC/", "WARC/1.1\r\n"]
     rows = [(i, "http://host/WARC/1.1", t) for i, t in enumerate(texts)]
     assert restored(spark, scratch + "/archive", rows) == Counter(expected(i, t) for i, t in enumerate(texts))
+
+
+def test_copies_of_a_frequent_page_are_spread(spark):
+    pages = [(i, "a", "an error page " * 20 if i % 3 == 0 else f"page {i // 2} " * 20) for i in range(6000)]
+    found = warc.with_originals(spark.createDataFrame(pages, PAGES).repartition(8), 100)
+    first = {}
+    for i, _, html in pages:
+        first.setdefault(html, i)
+    assert {r.page_id: r.original for r in found.collect()} == {i: first[h] if first[h] < i else None for i, _, h in pages}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sizes = found.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+        assert sizes.max() < 3 * sizes.median()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
