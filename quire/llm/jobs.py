@@ -89,9 +89,8 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number and digest of the SentencePiece ids of every document, and whether they decode to its text."""
-    docs = table(spark, tables_dir, "documents")
-    return pieces.encode_documents(docs, tokenizer_file("piece_bpe_32k.model"), with_ids=False)
+    """The SentencePiece ids of every document, their number and digest, and whether they decode to its text."""
+    return pieces.encode_documents(table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

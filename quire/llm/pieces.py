@@ -16,20 +16,18 @@ from quire.llm.unigram import Unigram, marked_words
 SLICE_BYTES = 6 << 20
 
 
-def encode_documents(docs: DataFrame, model: bytes, with_ids: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, ids, n_pieces, n_byte_pieces, ids_crc32, round_trip`` of every whole text.
 
-    ``ids`` (left out unless ``with_ids``) are the pieces of the most likely
-    segmentation, ``n_byte_pieces`` how many of them are single bytes of
-    characters without a piece, and ``round_trip`` tells that decoding gives
-    back the text.  A null or empty text has no pieces.
+    ``ids`` are the pieces of the most likely segmentation, ``n_byte_pieces``
+    how many of them are single bytes of characters without a piece, and
+    ``round_trip`` tells that decoding gives back the text.  A null or empty text has no pieces.
     """
     unigram = Unigram(model)
     is_byte = np.zeros(len(unigram.text), bool)
     is_byte[unigram.byte_ids] = True
     names = ["doc_id", "ids", "n_pieces", "n_byte_pieces", "ids_crc32", "round_trip"]
     types = ["long", "array<int>", "long", "long", "long", "boolean"]
-    kept = [i for i, name in enumerate(names) if with_ids or name != "ids"]
 
     def encoded(batches):
         for batch in slices(batches, "text", SLICE_BYTES):
@@ -45,6 +43,6 @@ def encode_documents(docs: DataFrame, model: bytes, with_ids: bool = True) -> Da
                 pa.array(crc, pa.int64()),
                 pc.equal(unigram.decode(ids, offsets), pc.fill_null(texts, "")),
             ]
-            yield pa.RecordBatch.from_arrays([columns[i] for i in kept], [names[i] for i in kept])
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.select("doc_id", "text").mapInArrow(encoded, ", ".join(f"{names[i]} {types[i]}" for i in kept))
+    return docs.select("doc_id", "text").mapInArrow(encoded, ", ".join(f"{n} {t}" for n, t in zip(names, types, strict=True)))

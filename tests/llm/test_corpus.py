@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from quire.llm import line_dedup, ngram_join, packing, pieces, secrets, sharding, toxicity, vector_dedup, vector_search, warc
+from quire.llm import jobs, line_dedup, ngram_join, packing, pieces, secrets, sharding, toxicity, vector_dedup, vector_search, warc
 
 DOCS = "doc_id long, text string, id string, key int"
 
@@ -128,6 +128,16 @@ def test_pieces_decode_to_the_text(docs, texts):
     assert len(rows) == len(texts) and all(r.round_trip and len(r.ids) == r.n_pieces for r in rows)
 
 
+def test_encoded_corpus_holds_the_ids_themselves(spark, tmp_path):
+    # Made-up texts for the test.
+    spark.createDataFrame([(1, "one small text"), (2, ""), (3, None)], "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    rows = {r.doc_id: r for r in jobs.encode_pieces(spark, str(tmp_path)).collect()}
+    assert len(rows[1].ids) == rows[1].n_pieces > 0 and rows[2].ids == rows[3].ids == []
+    assert all(zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows.values())
+
+
 def test_archives_give_back_every_payload(spark, scratch):
     long = "é" * 450 + " WARC/1.1\r\nContent-Length: 3\r\n\r\n" + "z" * 200
     pages = {1: None, 2: "", 3: "short", 4: "short", 5: long, 6: long, 7: "x\r\n\r\n" * 50}
