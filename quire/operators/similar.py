@@ -9,12 +9,12 @@
    band are a bucket.  Its head, picked at random per band, is compared with
    every other member, and the link is kept when the signatures agree on at
    least ``threshold`` of their positions (an estimate of the 5-gram Jaccard
-   similarity).  Members that no head resembles stay for another round with
-   a head of their own.  So a group of m copies gives about m links per band,
-   never m * (m - 1) / 2, and as heads differ from band to band, pages that
-   resemble some member but not the first one are found as well.
-4. Connected components over the kept links, by label propagation (each
-   round a join and a ``min`` aggregate, checkpointed), give clusters.
+   similarity).  Of the members that no head resembles, the next is a head too.
+   So a group of m copies gives about m links per band, never m * (m - 1) / 2,
+   and as heads differ from band to band, pages that resemble some member but
+   not the first one are found as well.  A signature travels once to each of its
+   buckets, where all heads are picked and compared in one go.
+4. Connected components over the kept links give clusters.
 
 Output: one row per page in a cluster of two or more book ids, with the
 cluster id (its smallest book id), the cluster size and the estimated
@@ -23,17 +23,26 @@ similarity to the cluster's representative page.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF, MinHashLSH, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import decode_entities, ustrip
+from quire.llm.arrays import ragged
+from quire.llm.links import components, whole_groups
 from quire.operators.extract import book_ids, detail_pages
 from quire.operators.skew import join_counted
 from quire.profile import BOOK_SITE, SiteProfile
 from quire.sources.workspace import new_run_dir, write_table
 
+# Members of a bucket compared in one task.  A larger bucket is cut into blocks of this
+# size, which all meet about HEADS of its members first.
+BLOCK = 8192
+HEADS = 1024
+
 
 def visible_text(html):
     """Page text: scripts and styles dropped, tags removed, entities decoded, white space collapsed."""
@@ -43,23 +52,23 @@ def visible_text(html):
 
 
 def page_signatures(
-    captures: DataFrame, work: str, num_hashes: int = 128, ngram: int = 5, features: int = 1 << 20, seed: int = 7,
+    captures: DataFrame, num_hashes: int = 128, ngram: int = 5, features: int = 1 << 20, seed: int = 7,
     profile: SiteProfile = BOOK_SITE,
 ) -> DataFrame:
-    """book_id, seq and MinHash signature (array of ``num_hashes`` doubles) of each book id's latest page."""
+    """book_id, seq and MinHash signature (array of ``num_hashes`` ints) of each book id's latest page."""
     pages = detail_pages(captures, profile).select(
         "seq", "fetched_at", book_ids(F.col("url"), profile).alias("book_id"), visible_text(F.col("html")).alias("text")
     )
-    pages = pages.filter(F.length("text") >= ngram).withColumn("chars", F.split("text", ""))
+    # MinHash rejects empty sets, and a pushed-down filter may run after it.  So a text
+    # without n-grams, whose row is dropped, is padded to one.
+    text = F.coalesce("text", F.lit(""))
+    padded = F.rpad(text, F.greatest(F.length(text), F.lit(ngram)), F.lit(" "))
+    pages = pages.filter(F.length("text") >= ngram).withColumn("chars", F.split(padded, "")).drop("text")
     grams = NGram(n=ngram, inputCol="chars", outputCol="grams").transform(pages)
     tf = HashingTF(numFeatures=features, binary=True, inputCol="grams", outputCol="features").transform(grams)
-    # MinHash rejects empty sets.  Writing the features first fixes the order:
-    # only pages that passed the filters reach it (a pushed-down filter could
-    # otherwise evaluate the hash on rows the page filters would drop).
-    tf = write_table(tf.select("seq", "fetched_at", "book_id", "features"), f"{work}/features")
     model = MinHashLSH(numHashTables=num_hashes, seed=seed, inputCol="features", outputCol="hashes").fit(tf)
     sig = model.transform(tf).select(
-        "seq", "fetched_at", "book_id", F.transform("hashes", lambda h: vector_to_array(h)[0]).alias("signature")
+        "seq", "fetched_at", "book_id", F.transform("hashes", lambda h: vector_to_array(h)[0].cast("int")).alias("signature")
     )
     latest = sig.groupBy("book_id").agg(F.max(F.struct("fetched_at", "seq", "signature")).alias("m"))
     return latest.select("book_id", F.col("m.seq").alias("seq"), F.col("m.signature").alias("signature"))
@@ -71,57 +80,67 @@ def agreement(a, b, n: int):
     return F.aggregate(same, F.lit(0), lambda acc, v: acc + v) / F.lit(float(n))
 
 
-def _components(edges: DataFrame, nodes: DataFrame, work: str) -> DataFrame:
-    """node -> smallest node id in its connected component (label propagation until stable).
+def compare_with_heads(threshold: float):
+    """Compares the members of each group of equal ``key``, which come in the order of ``place``.
 
-    Each round's labels are written once to ``work``, cutting the lineage.
+    The first member is a head.  Those that resemble it get it as ``head``; the first of the
+    others is the next head, as long as it may ``lead``.  Members that resemble none
+    return without a ``head`` and wait.
     """
-    both = write_table(
-        edges.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
-            edges.select(F.col("b").alias("x"), F.col("a").alias("y"))
-        ),
-        f"{work}/links",
-    )
-    labels = write_table(nodes.select(F.col("book_id").alias("x"), F.col("book_id").alias("label")), f"{work}/labels/0")
-    rounds = 0
-    while True:
-        rounds += 1
-        offered = both.join(labels.withColumnRenamed("x", "y").withColumnRenamed("label", "offer"), "y").select(
-            "x", "offer"
-        )
-        updated = labels.join(offered.groupBy("x").agg(F.min("offer").alias("offer")), "x", "left").select(
-            "x", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved")
-        )
-        updated = write_table(updated, f"{work}/labels/{rounds}")
-        labels = updated.select("x", "label")
-        if updated.filter("moved").isEmpty():
-            return labels
 
-
-def bucket_links(bands: DataFrame, signatures: DataFrame, threshold: float, num_hashes: int, work: str) -> DataFrame:
-    """``a, b``: members of buckets (``book_id, band, key``) and the heads they resemble.
-
-    A bucket may hold a large share of all pages, so joins keep hot buckets and heads apart.
+    def compared(batches):
+        for table in whole_groups(batches):
+            keys, home, lead = (table.column(c).to_numpy() for c in ("key", "home", "lead"))
+            signed = ragged(table.column("signature").chunk(0))[0].reshape(len(keys), -1)
+            head, waits = np.full(len(keys), -1), np.zeros(len(keys), bool)
+            borders = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+            for a, b in zip(borders[:-1], borders[1:], strict=True):
+                left, rows = np.arange(a, b), signed[a:b]
+                while len(left) and lead[left[0]]:
+                    first, left, shown, rows = left[0], left[1:], rows[0], rows[1:]
+                    alike = np.count_nonzero(rows == shown, axis=1) / signed.shape[1] >= threshold
+                    if alike.any():
+                        head[left[alike]] = first
+                        left, rows = left[~alike], rows[~alike]
+                waits[left] = True
+            kept = np.flatnonzero(home & (waits | (head >= 0)))
+            found = table.select(["book_id", "bucket", "place"]).take(pa.array(kept)).combine_chunks()
+            heads = table.column("book_id").take(pa.array(head[kept], mask=head[kept] < 0))
+            yield from found.append_column("head", heads).to_batches()
+
+    return compared
+
+
+def bucket_links(bands: DataFrame, signatures: DataFrame, threshold: float, work: str) -> DataFrame:
+    """``a, b``: members of buckets (``book_id, bucket, place``) and the heads they resemble.
+
+    ``place`` is a random number that gives the order in a bucket.  A bucket may hold a large
+    share of all pages.  Its first ``HEADS`` members then go to all its blocks and only they
+    can lead; what resembles none of them meets again in another round.
     """
     spark, rounds, waiting = bands.sparkSession, 0, bands
     while True:
-        order = F.struct(F.xxhash64("band", "book_id"), "book_id")
-        heads = waiting.groupBy("band", "key").agg(F.min_by("book_id", order).alias("head"), F.count(F.lit(1)).alias("members"))
-        heads = write_table(heads.where("members > 1"), f"{work}/heads/{rounds}")
-        if heads.isEmpty():
-            if not rounds:
-                return bands.select(F.col("book_id").alias("a"), F.col("book_id").alias("b")).limit(0)
-            return spark.read.parquet(f"{work}/compared").where("alike").select("a", "b").distinct()
-        pairs = join_counted(waiting, heads, ["band", "key"], "members").where("book_id <> head")
-        pairs = pairs.join(signatures.select("book_id", "signature"), "book_id")
-        used = heads.groupBy("head").agg(F.sum("members").alias("uses"))
-        shown = signatures.select(F.col("book_id").alias("head"), F.col("signature").alias("shown")).join(used, "head")
-        alike = agreement(F.col("signature"), F.col("shown"), num_hashes) >= threshold
-        compared = join_counted(pairs, shown, ["head"], "uses").select(
-            F.col("book_id").alias("a"), F.col("head").alias("b"), "band", "key", alike.alias("alike")
+        sizes = waiting.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+        sizes = write_table(sizes, f"{work}/sizes/{rounds}")
+        if rounds and sizes.isEmpty():
+            return spark.read.parquet(f"{work}/compared").where("head IS NOT NULL").select(
+                F.col("book_id").alias("a"), F.col("head").alias("b")
+            ).distinct()
+        blocks = F.ceil(F.col("members") / BLOCK)
+        lead = (blocks == 1) | (F.col("place") / 2.0**64 + 0.5 < HEADS / F.col("members"))
+        met = join_counted(waiting, sizes, ["bucket"], "members").select(
+            "book_id", "bucket", "place", blocks.alias("blocks"), lead.alias("lead"), F.pmod("place", blocks).alias("own")
+        )
+        every = F.when(F.col("lead"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("own"))
+        members = met.join(signatures.select("book_id", "signature"), "book_id").withColumn("block", F.explode(every))
+        members = members.select(
+            F.when(F.col("blocks") == 1, F.col("bucket")).otherwise(F.xxhash64("bucket", "block")).alias("key"),
+            "place", "book_id", "bucket", "lead", (F.col("block") == F.col("own")).alias("home"), "signature",
         )
+        grouped = members.repartition("key").sortWithinPartitions("key", "place", "book_id")
+        compared = grouped.mapInArrow(compare_with_heads(threshold), "book_id string, bucket long, place long, head string")
         compared = write_table(compared, f"{work}/compared/round={rounds}")
-        waiting = compared.where("NOT alike").select(F.col("a").alias("book_id"), "band", "key")
+        waiting = compared.where("head IS NULL").select("book_id", "bucket", F.xxhash64("place").alias("place"))
         rounds += 1
 
 
@@ -139,22 +158,19 @@ def near_duplicate_detail_pages(
     checkpoint folder by default).
     """
     work = (work_dir or new_run_dir(captures.sparkSession, "near_duplicates")).rstrip("/")
-    sigs = write_table(page_signatures(captures, work, num_hashes, profile=profile), f"{work}/signatures")
-    bands = sigs.select(
-        "book_id",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(num_hashes // band_size - 1)),
-                lambda b: F.struct(b.alias("band"), F.xxhash64(b, F.slice("signature", b * band_size + 1, band_size)).alias("key")),
-            )
-        ).alias("bk"),
-    ).select("book_id", "bk.band", "bk.key")
-    bands = write_table(bands, f"{work}/bands")
-    edges = write_table(bucket_links(bands, sigs, threshold, num_hashes, work), f"{work}/edges")
-    nodes = edges.select(F.col("a").alias("book_id")).unionByName(edges.select(F.col("b").alias("book_id"))).distinct()
-    labels = _components(edges, nodes, work)
-    sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    clustered = labels.join(sized, "label").withColumnRenamed("x", "book_id").withColumnRenamed("label", "cluster")
+    sigs = write_table(page_signatures(captures, num_hashes, profile=profile), f"{work}/signatures")
+    banded = F.transform(
+        F.sequence(F.lit(0), F.lit(num_hashes // band_size - 1)),
+        lambda b: F.struct(
+            F.xxhash64(b, F.slice("signature", b * band_size + 1, band_size)).alias("bucket"),
+            F.xxhash64(b, "book_id").alias("place"),
+        ),
+    )
+    bands = sigs.select("book_id", F.explode(banded).alias("band")).select("book_id", "band.*")
+    links = bucket_links(bands, sigs, threshold, work)
+    labels = components(links.select(F.col("a").alias("id"), F.col("b").alias("root")))
+    sized = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    clustered = labels.join(sized, "component").withColumnRenamed("id", "book_id").withColumnRenamed("component", "cluster")
     rep = sigs.select(F.col("book_id").alias("cluster"), F.col("signature").alias("rep_sig"))
     out = clustered.join(sigs, "book_id").join(rep, "cluster")
     return out.select(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 from collections import defaultdict
 
+from quire.operators import similar
 from quire.operators.extract import book_ids, detail_pages
 from quire.operators.similar import near_duplicate_detail_pages, visible_text
 from quire.sources import tables
@@ -59,3 +61,19 @@ def test_editions_equal_an_exact_comparison(spark, medium):
         found[r.cluster].add(r.book_id)
     got = pairs(found.values())
     assert want and len(got & want) >= 0.9 * len(want) and len(got & want) >= 0.9 * len(got)
+
+
+def test_unlike_pages_of_a_bucket_are_compared_in_one_round(spark, tmp_path):
+    # Made-up pages for the test: half of each text is the same, so many share a bucket and none is a copy.
+    own = ["".join(random.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(1000)) for _ in range(40)]
+    rows = [capture(i, f"https://shelf.example.com/subject/{i + 100}/", page(TEXTS[0] + text, "A")) for i, text in enumerate(own)]
+    near_duplicate_detail_pages(captures_df(spark, rows), threshold=0.95, work_dir=f"{tmp_path}/work").collect()
+    assert len([name for name in os.listdir(f"{tmp_path}/work/compared") if name.startswith("round=")]) == 1
+
+
+def test_buckets_cut_into_blocks_lose_no_copy(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK", 8)
+    monkeypatch.setattr(similar, "HEADS", 4)
+    rows = [capture(i, f"https://shelf.example.com/subject/{i + 100}/", page(TEXTS[i % 2], "A")) for i in range(60)]
+    got = {r.book_id: (r.cluster, r.cluster_size) for r in near_duplicate_detail_pages(captures_df(spark, rows)).collect()}
+    assert got == {str(i + 100): (str(i % 2 + 100), 30) for i in range(60)}
