@@ -4,7 +4,8 @@
    removed, entities decoded, white space collapsed), cut into character
    5-grams; Spark ML hashes the 5-gram set (``HashingTF``) and computes a
    MinHash signature (``MinHashLSH``), all inside the JVM.
-2. Each book id keeps the signature of its latest page.
+2. Each book id keeps the signature of its latest page.  Of the pages with equal
+   signatures only the one with the smallest book id goes on; the others get its cluster.
 3. Locality-sensitive banding: the signature is cut into bands; pages sharing a
    band are a bucket.  Its head, picked at random per band, is compared with
    every other member, and the link is kept when the signatures agree on at
@@ -111,6 +112,15 @@ def compare_with_heads(threshold: float):
     return compared
 
 
+def with_first_copy(signatures: DataFrame) -> DataFrame:
+    """``book_id, seq, first``: every page and the smallest book id that has the same signature."""
+    # Two independent fingerprints stand for the signature, which need not travel.
+    prints = [F.xxhash64(F.lit(i), "signature").alias(f"print{i}") for i in range(2)]
+    pages = signatures.select("book_id", "seq", *prints)
+    groups = pages.groupBy("print0", "print1").agg(F.min("book_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    return join_counted(pages, groups, ["print0", "print1"], "copies").select("book_id", "seq", "first")
+
+
 def bucket_links(bands: DataFrame, signatures: DataFrame, threshold: float, work: str) -> DataFrame:
     """``a, b``: members of buckets (``book_id, bucket, place``) and the heads they resemble.
 
@@ -159,6 +169,9 @@ def near_duplicate_detail_pages(
     """
     work = (work_dir or new_run_dir(captures.sparkSession, "near_duplicates")).rstrip("/")
     sigs = write_table(page_signatures(captures, num_hashes, profile=profile), f"{work}/signatures")
+    books = write_table(with_first_copy(sigs), f"{work}/copies")
+    firsts = sigs.join(books.where("book_id = first"), "book_id", "left_semi").select("book_id", "signature")
+    firsts = write_table(firsts, f"{work}/firsts")
     banded = F.transform(
         F.sequence(F.lit(0), F.lit(num_hashes // band_size - 1)),
         lambda b: F.struct(
@@ -166,17 +179,18 @@ def near_duplicate_detail_pages(
             F.xxhash64(b, "book_id").alias("place"),
         ),
     )
-    bands = sigs.select("book_id", F.explode(banded).alias("band")).select("book_id", "band.*")
-    links = bucket_links(bands, sigs, threshold, work)
+    bands = firsts.select("book_id", F.explode(banded).alias("band")).select("book_id", "band.*")
+    links = bucket_links(bands, firsts, threshold, work)
     labels = components(links.select(F.col("a").alias("id"), F.col("b").alias("root")))
-    sized = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    clustered = labels.join(sized, "component").withColumnRenamed("id", "book_id").withColumnRenamed("component", "cluster")
-    rep = sigs.select(F.col("book_id").alias("cluster"), F.col("signature").alias("rep_sig"))
-    out = clustered.join(sigs, "book_id").join(rep, "cluster")
-    return out.select(
-        "cluster",
-        "book_id",
-        "seq",
-        "cluster_size",
-        F.round(agreement(F.col("signature"), F.col("rep_sig"), num_hashes), 4).alias("similarity"),
+    labels = labels.select(F.col("id").alias("first"), F.col("component").alias("cluster"))
+    # Copies share the signature of their first, so only firsts are compared with the representative.
+    rep = firsts.select(F.col("book_id").alias("cluster"), F.col("signature").alias("rep_sig"))
+    compared = labels.join(firsts.withColumnRenamed("book_id", "first"), "first").join(rep, "cluster").select(
+        "first", "cluster", F.round(agreement(F.col("signature"), F.col("rep_sig"), num_hashes), 4).alias("similarity")
+    )
+    clustered = books.join(compared, "first", "left").select(
+        F.coalesce("cluster", "first").alias("cluster"), "book_id", "seq", F.coalesce("similarity", F.lit(1.0)).alias("similarity")
     )
+    clustered = write_table(clustered, f"{work}/clustered")
+    sized = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size")).where("cluster_size > 1")
+    return clustered.join(sized, "cluster").select("cluster", "book_id", "seq", "cluster_size", "similarity")

@@ -77,3 +77,21 @@ def test_buckets_cut_into_blocks_lose_no_copy(spark, monkeypatch):
     rows = [capture(i, f"https://shelf.example.com/subject/{i + 100}/", page(TEXTS[i % 2], "A")) for i in range(60)]
     got = {r.book_id: (r.cluster, r.cluster_size) for r in near_duplicate_detail_pages(captures_df(spark, rows)).collect()}
     assert got == {str(i + 100): (str(i % 2 + 100), 30) for i in range(60)}
+
+
+def test_equal_pages_meet_no_other_bucket_member(spark, tmp_path):
+    rows = [capture(i, f"https://shelf.example.com/subject/{i + 100}/", page(TEXTS[i % 2], "A")) for i in range(60)]
+    found = near_duplicate_detail_pages(captures_df(spark, rows), work_dir=f"{tmp_path}/work")
+    assert {(r.book_id, r.cluster, r.cluster_size, r.similarity) for r in found.collect()} == {
+        (str(i + 100), str(i % 2 + 100), 30, 1.0) for i in range(60)
+    }
+    assert spark.read.parquet(f"{tmp_path}/work/compared").isEmpty()
+
+
+def test_near_copies_in_blocks_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK", 8)
+    monkeypatch.setattr(similar, "HEADS", 4)
+    # Made-up endings for the test make every page a little different.
+    rows = [capture(i, f"https://shelf.example.com/subject/{i + 100}/", page(f"{TEXTS[i % 2]} copy {i * 7919}", "A")) for i in range(60)]
+    got = {r.book_id: (r.cluster, r.cluster_size) for r in near_duplicate_detail_pages(captures_df(spark, rows)).collect()}
+    assert got == {str(i + 100): (str(i % 2 + 100), 30) for i in range(60)}
