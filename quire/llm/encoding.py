@@ -18,7 +18,8 @@ from quire.llm.arrays import gather
 # From distinct words to all their ids in a row, and the number of ids of each word.
 Encode = Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]
 
-SLICE_BYTES = 12 << 20
+# Offsets and positions of the words take many times the bytes of the texts.
+SLICE_BYTES = 2 << 20
 
 
 def encode_texts(words: pa.ListArray, encode: Encode) -> tuple[np.ndarray, np.ndarray]:

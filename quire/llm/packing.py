@@ -15,6 +15,7 @@ import functools
 import heapq
 import json
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -109,21 +110,26 @@ def cut(n: int, capacity: int) -> list[int]:
     return [capacity] * full + [p for p in (rest - tail, tail) if p]
 
 
+def cut_documents(batches: Iterator[pa.RecordBatch], encode: Encode, capacity: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of all documents in ``batches`` (``doc_id, text``), encoded slice by slice."""
+    for batch in slices(batches, "text", SLICE_BYTES):
+        ids, offsets = encode_texts(byte_level_words(batch.column("text")), encode)
+        rows = []
+        for doc, a, b in zip(batch.column("doc_id").to_pylist(), offsets[:-1], offsets[1:], strict=True):
+            own = np.append(ids[a:b], END_OF_TEXT).astype("<u4")
+            start = 0
+            for length in cut(len(own), capacity):
+                rows.append((doc, start, length, zlib.crc32(own[start : start + length]), len(own)))
+                start += length
+        columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int) -> DataFrame:
     """``doc_id, start, length, ids_crc32, doc_tokens`` of every piece of every document."""
 
     def pieces(batches):
-        for batch in slices(batches, "text", SLICE_BYTES):
-            ids, offsets = encode_texts(byte_level_words(batch.column("text")), word_encoder(tokenizer_json))
-            rows = []
-            for doc, a, b in zip(batch.column("doc_id").to_pylist(), offsets[:-1], offsets[1:], strict=True):
-                own = np.append(ids[a:b], END_OF_TEXT).astype("<u4")
-                start = 0
-                for length in cut(len(own), capacity):
-                    rows.append((doc, start, length, zlib.crc32(own[start : start + length]), len(own)))
-                    start += length
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        return cut_documents(batches, word_encoder(tokenizer_json), capacity)
 
     return docs.select("doc_id", "text").mapInArrow(pieces, PIECES)
 

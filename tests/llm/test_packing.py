@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from quire.llm import packing
 
@@ -19,3 +23,15 @@ def test_documents_without_ids_spread_over_cells(spark):
     assert sequences.max() <= 64 and sequences.mean() > 58
     # A cell's windows have neighbouring numbers.
     assert pieces.groupby(pieces.sequence_id // (1 << 25)).size().max() < len(pieces) / 10
+
+
+def test_memory_of_encoding_does_not_follow_the_batch():
+    # Made-up words for the test, each one a single token.
+    encode = lambda words: (np.zeros(len(words), np.int32), np.ones(len(words), np.int64))
+    texts = ["some words of a text " * 500] * 1200
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    tracemalloc.start()
+    lengths = [n for pieces in packing.cut_documents([batch], encode, 1024) for n in pieces.column("length").to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(lengths) == len(texts) * (500 * 5 + 2) and peak < 40 << 20, (sum(lengths) / len(texts), peak >> 20)
